@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only when the side is proven to hold at most ``max_rows``.
+
+    The proof is a bounded count (``limit(max_rows + 1)``) over the side
+    itself, which for a dimension is a small job. Beyond the bound the side is
+    returned unhinted, and the planner falls back to a shuffled join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
