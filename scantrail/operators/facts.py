@@ -115,11 +115,14 @@ def scan_fact_columns(salt: str) -> list[Column]:
     ]
 
 
-def fct_parcel_scan(stg_scans: DataFrame, salt: str, begin: dt.date) -> DataFrame:
+def fct_parcel_scan(stg_scans: DataFrame, salt: str, begin: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per staged scan on or after ``begin``, with hashed keys and
     capture lag. Every column depends on its own row only, so the fact is a
-    shuffle-free projection and any event day can be built alone."""
-    return stg_scans.filter(F.col("event_date") >= F.lit(begin)).select(*scan_fact_columns(salt))
+    shuffle-free projection and any event day can be built alone.
+
+    ``keep`` carries staged columns (such as ``location_gln``) beside the
+    fact columns for queries that group by them."""
+    return stg_scans.filter(F.col("event_date") >= F.lit(begin)).select(*scan_fact_columns(salt), *keep)
 
 
 def _first(cond: Column) -> Column:

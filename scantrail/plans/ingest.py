@@ -160,3 +160,20 @@ def load_master_tables(store: TableStore, parcel_feed: DataFrame, location_feed:
     locations = master.parse_location_snapshots(location_feed).withColumn(LANDED_DATE, utc_date("landed_at"))
     merge_into(store, RAW_LOCATIONS, locations, ["gln"], ["landed_at", "name"])
     store.write(REF_STEPS, master.load_step_vocabulary(steps).coalesce(1))
+
+
+def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) -> int:
+    """Upsert the valid records of ``feed_rows`` into the stored raw scans.
+
+    Within the batch the copy with the highest offset wins per event id; it
+    then replaces the stored row whatever the stored row's offset.
+    """
+    classified = contract.classify_feed(feed_rows, with_extras=True)
+    valid = contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")).withColumns(
+        {
+            "load_id": F.lit(load_id).cast("long"),
+            "row_id": _row_id(load_id, "event_id"),
+            LANDED_DATE: utc_date("landed_at"),
+        }
+    )
+    return merge_into(store, RAW_SCANS, _with_promoted_columns(valid), ["event_id"], list(SCAN_ORDER))

@@ -69,6 +69,10 @@ class Model:
         step_vocabulary: DataFrame | None = None,
         raw_scans: DataFrame | None = None,
         scan_fact: DataFrame | None = None,
+        quarantine: DataFrame | None = None,
+        raw_parcels: DataFrame | None = None,
+        raw_locations: DataFrame | None = None,
+        steps: DataFrame | None = None,
     ):
         self.spark = spark
         self.cfg = cfg
@@ -78,6 +82,10 @@ class Model:
         self._step_vocabulary = step_vocabulary
         self._raw_scans = raw_scans
         self._scan_fact = scan_fact
+        self._quarantine = quarantine
+        self._raw_parcels = raw_parcels
+        self._raw_locations = raw_locations
+        self._steps = steps
 
     @classmethod
     def from_sources(cls, sources: Sources, cfg: BuildConfig, **overrides) -> "Model":
@@ -107,18 +115,26 @@ class Model:
 
     @cached_property
     def quarantine(self) -> DataFrame:
+        if self._quarantine is not None:
+            return self._quarantine.select(*contract.QUARANTINE_COLUMNS)
         return contract.build_quarantine_rows(self.classified)
 
     @cached_property
     def raw_parcels(self) -> DataFrame:
+        if self._raw_parcels is not None:
+            return self._raw_parcels.select(*master.RAW_PARCEL_COLUMNS)
         return master.load_parcel_master(self._parcel_feed)
 
     @cached_property
     def raw_locations(self) -> DataFrame:
+        if self._raw_locations is not None:
+            return self._raw_locations.select(*master.RAW_LOCATION_COLUMNS)
         return master.load_location_master(self._location_feed)
 
     @cached_property
     def steps(self) -> DataFrame:
+        if self._steps is not None:
+            return self._steps.select(*master.STEP_COLUMNS)
         return master.load_step_vocabulary(self._step_vocabulary)
 
     # -- staging -------------------------------------------------------
@@ -179,6 +195,13 @@ class Model:
             return self._scan_fact.select(*facts.SCAN_FACT_COLUMNS)
         return facts.fct_parcel_scan(self.stg_scans, self.salt, self.cfg.history_floor)
 
+    @cached_property
+    def scan_fact_wide(self) -> DataFrame:
+        """Fact rows that still carry the staged GLN, step and disposition."""
+        return facts.fct_parcel_scan(
+            self.stg_scans, self.salt, self.cfg.history_floor, keep=("location_gln", "biz_step", "disposition")
+        )
+
     @cached_property
     def milestones_with_hub(self) -> DataFrame:
         return facts.parcel_milestones(
@@ -200,3 +223,22 @@ class Model:
     @cached_property
     def mart(self) -> DataFrame:
         return facts.service_performance_daily(self.journey, self.small_locations, self.salt)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every modelled layer by table name, for the quality checks."""
+        return {
+            "raw_scan_events": self.raw_scans,
+            "raw_scan_events_quarantine": self.quarantine,
+            "stg_scan_events": self.stg_scans,
+            "stg_parcels": self.stg_parcels,
+            "stg_locations": self.stg_locations,
+            "stg_quarantine": self.stg_quarantine,
+            "dim_date": self.dim_date,
+            "dim_location": self.dim_location,
+            "dim_biz_step": self.dim_biz_step,
+            "dim_merchant": self.dim_merchant,
+            "dim_parcel": self.dim_parcel,
+            "fct_parcel_scan": self.scan_fact,
+            "fct_parcel_journey": self.journey,
+            "service_performance_daily": self.mart,
+        }
