@@ -71,7 +71,9 @@ raw AS (
     FROM classified
     WHERE violation IS NULL
     QUALIFY row_number() OVER (
-        PARTITION BY event_id ORDER BY feed_offset DESC, landed_at DESC, record_ts DESC, event_ts DESC) = 1
+        PARTITION BY event_id ORDER BY feed_offset DESC, landed_at DESC, record_ts DESC, event_ts DESC,
+            parcel_id DESC NULLS LAST, biz_step DESC NULLS LAST, disposition DESC NULLS LAST,
+            location_gln DESC NULLS LAST, read_point DESC NULLS LAST) = 1
 )"""
 
 MASTER_CTE = f"""

@@ -127,11 +127,27 @@ def valid_scans(classified: DataFrame, extra_cols: tuple[str, ...] = ()) -> Data
     return _typed_valid(classified, extra_cols)
 
 
+# Winner among copies of one event id: highest feed offset, then the latest
+# landing, then the remaining fields (null lowest) so that copies differing
+# only in an optional field resolve the same way on every run.
+SCAN_ORDER = (
+    "feed_offset",
+    "landed_at",
+    "record_time",
+    "event_time",
+    "parcel_id",
+    "biz_step",
+    "disposition",
+    "location_gln",
+    "read_point",
+)
+
+
 def raw_scans(classified: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per event id among valid records: the copy with the highest
     feed offset, then the latest landing (exact repeats count once)."""
     valid = _typed_valid(classified, extra_cols)
-    return latest_per_key(valid, ["event_id"], ["feed_offset", "landed_at", "record_time", "event_time"])
+    return latest_per_key(valid, ["event_id"], list(SCAN_ORDER))
 
 
 def quarantine_candidates(classified: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ REF_STEPS = "ref_biz_step"
 RAW_TABLES = (RAW_SCANS, RAW_QUARANTINE, RAW_PARCELS, RAW_LOCATIONS)
 
 LANDED_DATE = "landed_date"
-SCAN_ORDER = ("feed_offset", "landed_at", "record_time", "event_time")
+SCAN_ORDER = contract.SCAN_ORDER
 QUARANTINE_ORDER = ("feed_offset", "landed_at", "payload")
 
 

@@ -46,7 +46,7 @@ MART = "service_performance_daily"
 PARCEL_BUCKET = "parcel_bucket"
 BUCKETS = 64
 # Within one micro-batch: the latest landing hour wins, then the highest offset.
-STREAM_SCAN_ORDER = ("landing_hour", "feed_offset", "landed_at", "record_time", "event_time")
+STREAM_SCAN_ORDER = ("landing_hour", *contract.SCAN_ORDER)
 STREAM_QUARANTINE_ORDER = ("landing_hour", "feed_offset", "landed_at", "payload")
 
 
