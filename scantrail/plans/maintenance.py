@@ -171,9 +171,8 @@ def sync_stored_fact(store: TableStore, current_schema: T.StructType, name: str
     is restaged and rewritten once; returns whether a rewrite happened.
     """
     stored = store.read(name, merge_schema=True)
-    if [f.name for f in stored.schema.fields] == [f.name for f in current_schema.fields] and all(
-        stored.schema[f.name].dataType == f.dataType for f in current_schema.fields
-    ):
+    # Compared as sets: a partitioned read lists the partition column last.
+    if {(f.name, f.dataType) for f in stored.schema.fields} == {(f.name, f.dataType) for f in current_schema.fields}:
         return False
     synced = store.stage(sync_fact_schema(stored, current_schema))
     write_partitioned_fact(store, synced, name=name)
