@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+def is_bounded(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
+
+    A ``limit(max_rows + 1)`` count: a narrow scan that stops as soon as the
+    bound is exceeded, so it stays cheap however large the input is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int, proof: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only when the side is proven to hold at most ``max_rows``.
 
-    The proof is a bounded count (``limit(max_rows + 1)``) over the side
-    itself, which for a dimension is a small job. Beyond the bound the side is
-    returned unhinted, and the planner falls back to a shuffled join.
+    ``proof`` is a frame with at least as many rows as ``df`` -- for a
+    dimension, the master table it is reduced from -- so the bound is checked
+    on a plain scan instead of recomputing the dimension. Beyond the bound the
+    side is returned unhinted, and the planner falls back to a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if is_bounded(proof if proof is not None else df, max_rows):
         return F.broadcast(df)
     return df

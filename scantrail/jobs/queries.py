@@ -276,13 +276,16 @@ def check_identifier_leak(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All 81 checks of the build as one (check, model, failures, status) report."""
-    m = model(spark, sf_dir)
-    tables = m.tables()
-    checks = quality.generic_checks(tables) + quality.singular_checks(
-        tables, DEFAULT.history_floor, DEFAULT.max_quarantine_rate, DEFAULT.lost_parcel_days
-    )
-    return quality.quality_report(checks)
+    """All 81 checks of the build as one (check, model, failures, status) report.
+
+    Every check reads one of fourteen layers, so each layer is written once
+    to the shared checkpoint folder (``checkpoint()``) and the report's
+    branches read those copies instead of deriving the layer from the landed
+    feed again; the cut lineage also keeps the report's plan small.
+    """
+    tables = model(spark, sf_dir).materialized().tables()
+    singular = quality.singular_checks(tables, DEFAULT.history_floor, DEFAULT.max_quarantine_rate, DEFAULT.lost_parcel_days)
+    return quality.quality_report(tables, singular)
 
 
 def gate_on_freshness(spark: SparkSession, sf_dir: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:

@@ -242,12 +242,40 @@ def check_identifier_leak(scan_fact: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
+    """One check: its offending rows, or rows carrying a ``rows`` count when
+    ``counted`` (accepted values and relationships report value counts)."""
+
     name: str
     model: str
-    failures: DataFrame  # offending rows, or rows carrying a ``failures`` count when ``counted``
+    failures: DataFrame
     counted: bool = False
 
 
+@dataclass(frozen=True)
+class ColumnCheck:
+    """A declared generic check on one column of one built table."""
+
+    kind: str  # unique | not_null | accepted_values | relationships
+    model: str
+    column: str
+    values: tuple[str, ...] = ()
+    parent: str = ""
+    parent_key: str = ""
+
+    @property
+    def name(self) -> str:
+        suffix = f"__{self.parent}" if self.kind == "relationships" else ""
+        return f"{self.kind}_{self.model}_{self.column}{suffix}"
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union many frames as a balanced tree, so analysis stays n log n."""
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i] for i in range(0, len(frames), 2)]
+    return frames[0]
+
+
 def _count(check: Check) -> DataFrame:
     if check.counted:
         agg = check.failures.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures"))
@@ -256,44 +284,36 @@ def _count(check: Check) -> DataFrame:
     return agg.select(F.lit(check.name).alias("check"), F.lit(check.model).alias("model"), "failures")
 
 
-def generic_checks(tables: dict[str, DataFrame]) -> list[Check]:
-    """The 72 declared column checks over the built tables."""
-    t = tables
-    checks: list[Check] = []
+def declared_checks() -> list[ColumnCheck]:
+    """The 72 declared column checks of the build."""
+    out: list[ColumnCheck] = []
 
     def key(model: str, col: str) -> None:
-        checks.append(Check(f"unique_{model}_{col}", model, check_unique(t[model], col)))
-        checks.append(Check(f"not_null_{model}_{col}", model, check_not_null(t[model], col)))
+        out.append(ColumnCheck("unique", model, col))
+        out.append(ColumnCheck("not_null", model, col))
 
     def nn(model: str, *cols: str) -> None:
-        for c in cols:
-            checks.append(Check(f"not_null_{model}_{c}", model, check_not_null(t[model], c)))
+        out.extend(ColumnCheck("not_null", model, c) for c in cols)
 
     def accepted(model: str, col: str, values) -> None:
-        checks.append(Check(f"accepted_values_{model}_{col}", model, check_accepted_values(t[model], model, col, values), True))
+        out.append(ColumnCheck("accepted_values", model, col, tuple(values)))
 
     def rel(model: str, col: str, parent: str, pkey: str) -> None:
-        checks.append(
-            Check(f"relationships_{model}_{col}__{parent}", model, check_relationships(t[model], model, col, t[parent], pkey), True)
-        )
+        out.append(ColumnCheck("relationships", model, col, parent=parent, parent_key=pkey))
 
     key("stg_scan_events", "event_id")
     nn("stg_scan_events", "parcel_id", "event_ts", "record_ts", "biz_step", "disposition", "location_gln")
     accepted("stg_scan_events", "biz_step", BIZ_STEPS)
     rel("stg_scan_events", "location_gln", "stg_locations", "location_gln")
-
     key("stg_parcels", "parcel_id")
     nn("stg_parcels", "merchant_id", "service_level", "promised_delivery_ts")
     accepted("stg_parcels", "service_level", SERVICE_LEVELS)
-
     key("stg_locations", "location_gln")
     nn("stg_locations", "location_type")
     accepted("stg_locations", "location_type", LOCATION_TYPES)
-
     key("stg_quarantine", "quarantine_key")
     nn("stg_quarantine", "violation")
     accepted("stg_quarantine", "violation", VIOLATIONS)
-
     key("dim_date", "date__sk")
     key("dim_date", "date_day")
     key("dim_location", "location__sk")
@@ -307,24 +327,83 @@ def generic_checks(tables: dict[str, DataFrame]) -> list[Check]:
     nn("dim_parcel", "merchant__fk")
     rel("dim_parcel", "merchant__fk", "dim_merchant", "merchant__sk")
     rel("dim_parcel", "destination_location__fk", "dim_location", "location__sk")
-
     key("fct_parcel_scan", "scan__sk")
     nn("fct_parcel_scan", "parcel__fk", "location__fk", "biz_step__fk", "date__fk", "event_ts", "record_ts")
     rel("fct_parcel_scan", "parcel__fk", "dim_parcel", "parcel__sk")
     rel("fct_parcel_scan", "location__fk", "dim_location", "location__sk")
     rel("fct_parcel_scan", "biz_step__fk", "dim_biz_step", "biz_step__sk")
     rel("fct_parcel_scan", "date__fk", "dim_date", "date__sk")
-
     key("fct_parcel_journey", "journey__sk")
     nn("fct_parcel_journey", "parcel__fk", "delivery_attempts", "is_on_time", "is_first_attempt_success")
     rel("fct_parcel_journey", "parcel__fk", "dim_parcel", "parcel__sk")
     rel("fct_parcel_journey", "delivered_date__fk", "dim_date", "date__sk")
-
     key("service_performance_daily", "service_performance__sk")
     nn("service_performance_daily", "destination_location__fk", "delivered_date", "service_level", "parcels_delivered")
     accepted("service_performance_daily", "service_level", SERVICE_LEVELS)
     rel("service_performance_daily", "destination_location__fk", "dim_location", "location__sk")
-    return checks
+    return out
+
+
+def generic_checks(tables: dict[str, DataFrame]) -> list[Check]:
+    """The declared column checks as individual offending-row frames."""
+    out = []
+    for c in declared_checks():
+        t = tables[c.model]
+        if c.kind == "unique":
+            out.append(Check(c.name, c.model, check_unique(t, c.column)))
+        elif c.kind == "not_null":
+            out.append(Check(c.name, c.model, check_not_null(t, c.column)))
+        elif c.kind == "accepted_values":
+            out.append(Check(c.name, c.model, check_accepted_values(t, c.model, c.column, c.values), True))
+        else:
+            parent = tables[c.parent]
+            out.append(Check(c.name, c.model, check_relationships(t, c.model, c.column, parent, c.parent_key), True))
+    return out
+
+
+def _row_check_counts(tables: dict[str, DataFrame], specs: Sequence[ColumnCheck]) -> list[DataFrame]:
+    """Not-null and accepted-value failures: one fused aggregate per table."""
+    by_model: dict[str, list[ColumnCheck]] = {}
+    for c in specs:
+        if c.kind in ("not_null", "accepted_values"):
+            by_model.setdefault(c.model, []).append(c)
+    frames = []
+    for model, checks in by_model.items():
+        aggs = []
+        for i, c in enumerate(checks):
+            col = F.col(c.column)
+            bad = col.isNull() if c.kind == "not_null" else (col.isNotNull() & ~col.isin(*c.values))
+            aggs.append(F.count_if(bad).cast("long").alias(f"c{i}"))
+        counts = tables[model].agg(*aggs)
+        stacked = ", ".join(f"'{c.name}', c{i}" for i, c in enumerate(checks))
+        frames.append(
+            counts.select(F.expr(f"stack({len(checks)}, {stacked}) as (check, failures)")).select(
+                "check", F.lit(model).alias("model"), "failures"
+            )
+        )
+    return frames
+
+
+def quality_report(
+    tables: dict[str, DataFrame], singular: Sequence[Check], specs: Sequence[ColumnCheck] | None = None
+) -> DataFrame:
+    """(check, model, failures, status) for every check, as one plan.
+
+    Row-level checks are fused per table; uniqueness and relationship checks
+    each need their own shuffle; singular checks contribute their counts.
+    """
+    specs = list(declared_checks() if specs is None else specs)
+    frames = _row_check_counts(tables, specs)
+    for c in specs:
+        t = tables[c.model]
+        if c.kind == "unique":
+            frames.append(_count(Check(c.name, c.model, check_unique(t, c.column))))
+        elif c.kind == "relationships":
+            rel = check_relationships(t, c.model, c.column, tables[c.parent], c.parent_key)
+            frames.append(_count(Check(c.name, c.model, rel, True)))
+    frames.extend(_count(c) for c in singular)
+    report = union_all(frames)
+    return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
 def singular_checks(tables: dict[str, DataFrame], begin: dt.date, max_rate: float, lost_days: int) -> list[Check]:
@@ -349,15 +428,6 @@ def singular_checks(tables: dict[str, DataFrame], begin: dt.date, max_rate: floa
     ]
 
 
-def quality_report(checks: Sequence[Check]) -> DataFrame:
-    """(check, model, failures, status) for every check, as one unioned plan."""
-    counts = None
-    for c in checks:
-        part = _count(c)
-        counts = part if counts is None else counts.unionByName(part)
-    return counts.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
-
-
 class QualityCheckFailed(RuntimeError):
     """Raised when a build's checks fail; carries the failing check names."""
 
@@ -373,41 +443,16 @@ def failed_checks(report: DataFrame) -> list[str]:
 
 def accepted_value_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every accepted-values violation of the build as one table."""
-    specs = [
-        ("stg_scan_events", "biz_step", BIZ_STEPS),
-        ("stg_parcels", "service_level", SERVICE_LEVELS),
-        ("service_performance_daily", "service_level", SERVICE_LEVELS),
-        ("stg_locations", "location_type", LOCATION_TYPES),
-        ("stg_quarantine", "violation", VIOLATIONS),
-        ("dim_biz_step", "step_category", STEP_CATEGORIES),
-        ("dim_merchant", "merchant_tier", MERCHANT_TIERS),
-    ]
-    out = None
-    for model, col, values in specs:
-        part = check_accepted_values(tables[model], model, col, values)
-        out = part if out is None else out.unionByName(part)
-    return out
+    specs = [c for c in declared_checks() if c.kind == "accepted_values"]
+    return union_all([check_accepted_values(tables[c.model], c.model, c.column, c.values) for c in specs])
 
 
 def relationship_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every orphan foreign key of the build as one table."""
-    specs = [
-        ("stg_scan_events", "location_gln", "stg_locations", "location_gln"),
-        ("dim_parcel", "merchant__fk", "dim_merchant", "merchant__sk"),
-        ("dim_parcel", "destination_location__fk", "dim_location", "location__sk"),
-        ("fct_parcel_scan", "location__fk", "dim_location", "location__sk"),
-        ("service_performance_daily", "destination_location__fk", "dim_location", "location__sk"),
-        ("fct_parcel_scan", "parcel__fk", "dim_parcel", "parcel__sk"),
-        ("fct_parcel_journey", "parcel__fk", "dim_parcel", "parcel__sk"),
-        ("fct_parcel_scan", "biz_step__fk", "dim_biz_step", "biz_step__sk"),
-        ("fct_parcel_scan", "date__fk", "dim_date", "date__sk"),
-        ("fct_parcel_journey", "delivered_date__fk", "dim_date", "date__sk"),
-    ]
-    out = None
-    for model, col, parent, key in specs:
-        part = check_relationships(tables[model], model, col, tables[parent], key)
-        out = part if out is None else out.unionByName(part)
-    return out
+    specs = [c for c in declared_checks() if c.kind == "relationships"]
+    return union_all(
+        [check_relationships(tables[c.model], c.model, c.column, tables[c.parent], c.parent_key) for c in specs]
+    )
 
 
 def required_not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -420,8 +465,4 @@ def required_not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
         ("fct_parcel_journey", ("parcel__fk", "delivery_attempts", "is_on_time", "is_first_attempt_success")),
         ("service_performance_daily", ("destination_location__fk", "delivered_date", "service_level", "parcels_delivered")),
     ]
-    out = None
-    for model, cols in specs:
-        part = null_counts(tables[model], model, cols)
-        out = part if out is None else out.unionByName(part)
-    return out.filter(F.col("null_rows") > 0)
+    return union_all([null_counts(tables[model], model, cols) for model, cols in specs]).filter(F.col("null_rows") > 0)

@@ -64,20 +64,20 @@ def merge_into(
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     partition_col: str = LANDED_DATE,
-) -> int:
+) -> None:
     """Upsert ``batch`` into a stored table partitioned by landing day.
 
     The batch is reduced to one winner per key and staged. Only partitions
     that receive a winner or hold a row it replaces are rewritten; a replaced
-    row's old partition is rewritten without it. Returns the winners' count.
+    row's old partition is rewritten without it.
     """
-    winners = store.stage(latest_per_key(batch, keys, order_by))
-    n = winners.count()
-    if n == 0:
-        return 0
     if not store.exists(name):
-        store.write(name, winners, partition_by=[partition_col])
-        return n
+        # First load: the winners are the table.
+        store.write(name, latest_per_key(batch, keys, order_by), partition_by=[partition_col])
+        return
+    winners = store.stage(latest_per_key(batch, keys, order_by))
+    if winners.isEmpty():
+        return
     target = store.read(name, merge_schema=True)
     batch_keys = winners.select(*keys)
     replaced_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi").select(partition_col)
@@ -87,7 +87,6 @@ def merge_into(
     kept = target.filter(F.col(partition_col).isin(*touched)).join(batch_keys, list(keys), "left_anti")
     new_content = store.stage(kept.unionByName(winners, allowMissingColumns=True))
     store.replace_partitions(name, new_content, partition_col, touched)
-    return n
 
 
 def _with_promoted_columns(df: DataFrame) -> DataFrame:
@@ -162,7 +161,7 @@ def load_master_tables(store: TableStore, parcel_feed: DataFrame, location_feed:
     store.write(REF_STEPS, master.load_step_vocabulary(steps).coalesce(1))
 
 
-def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) -> int:
+def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) -> None:
     """Upsert the valid records of ``feed_rows`` into the stored raw scans.
 
     Within the batch the copy with the highest offset wins per event id; it
@@ -176,4 +175,4 @@ def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) ->
             LANDED_DATE: utc_date("landed_at"),
         }
     )
-    return merge_into(store, RAW_SCANS, _with_promoted_columns(valid), ["event_id"], list(SCAN_ORDER))
+    merge_into(store, RAW_SCANS, _with_promoted_columns(valid), ["event_id"], list(SCAN_ORDER))

@@ -175,18 +175,25 @@ class Model:
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark, self.cfg.history_floor, self.cfg.as_of, self.salt)
 
+    def _master(self, given: DataFrame | None, feed: DataFrame | None) -> DataFrame | None:
+        return given if given is not None else feed
+
     @cached_property
     def small_locations(self) -> DataFrame:
-        """Location dimension, broadcast when its size is proven bounded."""
-        return broadcast_if_bounded(self.dim_location, self.cfg.broadcast_max_rows)
+        """Location dimension, broadcast when the location master is proven small."""
+        proof = self._master(self._raw_locations, self._location_feed)
+        return broadcast_if_bounded(self.dim_location, self.cfg.broadcast_max_rows, proof)
 
     @cached_property
     def small_steps(self) -> DataFrame:
-        return broadcast_if_bounded(self.dim_biz_step, self.cfg.broadcast_max_rows)
+        proof = self._master(self._steps, self._step_vocabulary)
+        return broadcast_if_bounded(self.dim_biz_step, self.cfg.broadcast_max_rows, proof)
 
     @cached_property
     def small_merchants(self) -> DataFrame:
-        return broadcast_if_bounded(self.dim_merchant, self.cfg.broadcast_max_rows)
+        """Merchant dimension; the parcel master bounds it (one merchant per parcel at most)."""
+        proof = self._master(self._raw_parcels, self._parcel_feed)
+        return broadcast_if_bounded(self.dim_merchant, self.cfg.broadcast_max_rows, proof)
 
     # -- facts ---------------------------------------------------------
     @cached_property
@@ -242,3 +249,34 @@ class Model:
             "fct_parcel_journey": self.journey,
             "service_performance_daily": self.mart,
         }
+
+    def materialized(self) -> "Model":
+        """The same model with its expensive layers written once to the
+        shared checkpoint folder, each built from the copies before it.
+
+        Raw tables first, then the scan fact, then the journey; staging and
+        dimensions are narrow projections of the raw copies. Later reads see
+        short plans and never re-derive a layer from the landed feed.
+        """
+        raw = Model(
+            self.spark,
+            self.cfg,
+            raw_scans=self.raw_scans.checkpoint(),
+            quarantine=self.quarantine.checkpoint(),
+            raw_parcels=self.raw_parcels.checkpoint(),
+            raw_locations=self.raw_locations.checkpoint(),
+            steps=self.steps.checkpoint(),
+        )
+        done = Model(
+            self.spark,
+            self.cfg,
+            raw_scans=raw.raw_scans,
+            quarantine=raw.quarantine,
+            raw_parcels=raw.raw_parcels,
+            raw_locations=raw.raw_locations,
+            steps=raw.steps,
+            scan_fact=raw.scan_fact.checkpoint(),
+        )
+        done.__dict__["journey"] = done.journey.checkpoint()
+        done.__dict__["mart"] = facts.service_performance_daily(done.journey, done.small_locations, done.salt).checkpoint()
+        return done

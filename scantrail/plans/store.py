@@ -54,6 +54,22 @@ def _literal(value) -> str:
     return str(value)
 
 
+def layout(df: DataFrame, partition_by: Sequence[str] | None, sort_within: Sequence[str] | None) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    The ``rebalance`` hint shuffles rows by the partition columns and lets
+    adaptive execution size the write tasks from runtime statistics: small
+    days are coalesced so a day lands in a few files instead of one per
+    task, and a day holding a third of all rows is split across several
+    tasks instead of one. Rows are then sorted within each task so files are
+    clustered for min/max skipping.
+    """
+    if not partition_by:
+        return df.sortWithinPartitions(*sort_within) if sort_within else df
+    keys = list(partition_by) + list(sort_within or [])
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
+
+
 class TableStore:
     """Read and write the warehouse's Parquet tables."""
 
@@ -91,10 +107,7 @@ class TableStore:
         sort_within: Sequence[str] | None = None,
     ) -> None:
         """Replace the whole table."""
-        if sort_within:
-            keys = list(partition_by or []) + list(sort_within)
-            df = df.sortWithinPartitions(*keys)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = layout(df, partition_by, sort_within).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -127,15 +140,13 @@ class TableStore:
         if not partitions:
             return
         rows = df.filter(F.col(partition_col).isin(*partitions))
-        if sort_within:
-            rows = rows.sortWithinPartitions(partition_col, *sort_within)
         if not self.exists(name):
-            self.write(name, rows, partition_by=[partition_col])
+            self.write(name, rows, partition_by=[partition_col], sort_within=sort_within)
             return
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            partition_col
-        ).parquet(self.path(name))
         filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
+        layout(rows, [partition_col], sort_within).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(partition_col).parquet(self.path(name))
         emptied = [p for p in partitions if p not in filled]
         if emptied:
             self.clear_partitions(name, partition_col, emptied)

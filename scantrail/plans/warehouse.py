@@ -150,10 +150,8 @@ def stored_tables(store: TableStore) -> dict[str, DataFrame]:
 def run_checks(store: TableStore, cfg: BuildConfig) -> tuple[DataFrame, list[str]]:
     """Run all 81 checks over the stored tables; write and return the report."""
     tables = stored_tables(store)
-    checks = quality.generic_checks(tables) + quality.singular_checks(
-        tables, cfg.history_floor, cfg.max_quarantine_rate, cfg.lost_parcel_days
-    )
-    store.write("quality_report", quality.quality_report(checks).coalesce(1))
+    singular = quality.singular_checks(tables, cfg.history_floor, cfg.max_quarantine_rate, cfg.lost_parcel_days)
+    store.write("quality_report", quality.quality_report(tables, singular).coalesce(1))
     report = store.read("quality_report")
     return report, quality.failed_checks(report)
 

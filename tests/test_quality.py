@@ -135,10 +135,14 @@ def test_lost_parcels_use_the_tables_newest_scan(spark):
 
 
 def test_quality_report_has_81_checks(spark, model):
-    tables = model.tables()
-    checks = quality.generic_checks(tables) + quality.singular_checks(tables, FLOOR, 0.01, 14)
+    tables = model.materialized().tables()
+    singular = quality.singular_checks(tables, FLOOR, 0.01, 14)
+    checks = quality.generic_checks(tables) + singular
     assert len(checks) == 81 and len({c.name for c in checks}) == 81
-    report = quality.quality_report(checks).collect()
+    report = quality.quality_report(tables, singular).collect()
+    assert sorted(r.check for r in report) == sorted(c.name for c in checks)
+    separately = {c.name: quality._count(c).first().failures for c in checks}
+    assert {r.check: r.failures for r in report} == separately
     failed = {r.check for r in report if r.status == "fail"}
     assert "relationships_stg_scan_events_location_gln__stg_locations" in failed
     assert "unique_stg_scan_events_event_id" not in failed
