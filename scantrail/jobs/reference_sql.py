@@ -34,6 +34,16 @@ def _utc_date(ts: str) -> str:
 
 FLOOR = "DATE '2026-06-01'"
 
+# Payload: the record as compact JSON of every column but fetched_at, keys
+# sorted, null fields omitted.
+PAYLOAD_COLUMNS = (
+    "action", "biz_location", "biz_step", "disposition", "epc_list", "event_id", "event_time",
+    "event_time_zone_offset", "event_type", "extra_json", "feed_offset", "read_point", "record_time",
+)
+_PAYLOAD = "'{' || concat_ws(',', " + ", ".join(
+    f"CASE WHEN f.{c} IS NOT NULL THEN '\"{c}\":' || to_json(f.{c}) END" for c in PAYLOAD_COLUMNS
+) + ") || '}'"
+
 CLASSIFIED_CTE = f"""
 flat AS (
     SELECT
@@ -48,7 +58,8 @@ flat AS (
         {_tail('f.read_point.id')} AS read_point,
         f.fetched_at AS landed_at,
         TRY_CAST(f.event_time AS TIMESTAMPTZ) AS event_ts,
-        TRY_CAST(f.record_time AS TIMESTAMPTZ) AS record_ts
+        TRY_CAST(f.record_time AS TIMESTAMPTZ) AS record_ts,
+        {_PAYLOAD} AS payload
     FROM scan_feed AS f
 ),
 classified AS (
@@ -76,6 +87,17 @@ raw AS (
             location_gln DESC NULLS LAST, read_point DESC NULLS LAST) = 1
 )"""
 
+QUARANTINE_CTE = """
+quarantine AS (
+    SELECT coalesce(nullif(event_id, ''), sha1(payload)) AS quarantine_key, violation, payload,
+           feed_offset, event_id, event_ts AS event_time, record_ts AS record_time, landed_at
+    FROM classified
+    WHERE violation IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce(nullif(event_id, ''), sha1(payload))
+        ORDER BY feed_offset DESC NULLS LAST, landed_at DESC, payload DESC) = 1
+)"""
+
 MASTER_CTE = f"""
 parcels AS (
     SELECT parcel_id, merchant_id, merchant_name, merchant_segment, merchant_tier, service_level,
@@ -210,7 +232,7 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-_ALL = _with(CLASSIFIED_CTE, MASTER_CTE, MODEL_CTE)
+_ALL = _with(CLASSIFIED_CTE, QUARANTINE_CTE, MASTER_CTE, MODEL_CTE)
 
 FLATTEN_SCAN_RECORDS_SQL = _with(CLASSIFIED_CTE) + """
 SELECT feed_offset, event_id, parcel_id, event_time, record_time, biz_step, disposition, location_gln,
@@ -443,6 +465,114 @@ MASK_JOURNEY_FOR_ANALYSTS_SQL = _ALL + " SELECT * EXCLUDE (hub_gln) REPLACE (CAS
 
 BUILD_WAREHOUSE_SQL = SERVICE_PERFORMANCE_DAILY_SQL
 
+BUILD_QUARANTINE_ROWS_SQL = _with(CLASSIFIED_CTE, QUARANTINE_CTE) + " SELECT * FROM quarantine"
+
+STAGE_QUARANTINE_SQL = _with(CLASSIFIED_CTE, QUARANTINE_CTE) + """
+SELECT quarantine_key, event_id, event_time AS event_ts, violation, payload FROM quarantine"""
+
+QUARANTINE_SHARE_SQL = _ALL + """
+SELECT (SELECT count(*) FROM fact) AS modelled_scans, (SELECT count(*) FROM quarantine) AS quarantined,
+       (SELECT count(*) FROM quarantine) / nullif((SELECT count(*) FROM fact) + (SELECT count(*) FROM quarantine), 0)
+         AS quarantine_share"""
+
+QUARANTINE_VIOLATION_SUMMARY_SQL = _with(CLASSIFIED_CTE, QUARANTINE_CTE) + f"""
+SELECT {_utc_date('landed_at')} AS landed_date, violation, count(*) AS rows FROM quarantine GROUP BY 1, 2"""
+
+CHECK_QUARANTINE_RATE_SQL = _with(CLASSIFIED_CTE, QUARANTINE_CTE) + """
+, landed AS (
+    SELECT date_trunc('hour', timezone('UTC', landed_at)) AS load_hour, 0 AS q FROM raw
+    UNION ALL
+    SELECT date_trunc('hour', timezone('UTC', landed_at)), 1 FROM quarantine
+),
+per_load AS (SELECT load_hour, count(*) AS rows_landed, sum(q) AS rows_quarantined FROM landed GROUP BY load_hour)
+SELECT rows_landed, CAST(rows_quarantined AS BIGINT) AS rows_quarantined FROM per_load
+WHERE load_hour = (SELECT max(load_hour) FROM per_load) AND rows_quarantined > 0.01 * rows_landed"""
+
+_STG_QUARANTINE = "(SELECT quarantine_key, event_id, event_time AS event_ts, violation, payload FROM quarantine)"
+
+
+def _not_null_rows(model: str, source: str, cols: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{model}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {source}"
+        for c in cols
+    )
+
+
+CHECK_REQUIRED_NOT_NULL_SQL = _ALL + " SELECT * FROM (" + " UNION ALL ".join(
+    [
+        _not_null_rows("stg_scan_events", "stg", ("parcel_id", "event_ts", "record_ts", "biz_step", "disposition", "location_gln")),
+        _not_null_rows("stg_parcels", "parcels", ("merchant_id", "service_level", "promised_delivery_ts")),
+        _not_null_rows("stg_quarantine", _STG_QUARANTINE, ("violation",)),
+        _not_null_rows("fct_parcel_scan", "fact", ("parcel__fk", "location__fk", "biz_step__fk", "date__fk", "event_ts", "record_ts")),
+        _not_null_rows("fct_parcel_journey", "journey", ("parcel__fk", "delivery_attempts", "is_on_time", "is_first_attempt_success")),
+        _not_null_rows("service_performance_daily", "mart", ("destination_location__fk", "delivered_date", "service_level", "parcels_delivered")),
+    ]
+) + ") WHERE null_rows > 0"
+
+
+def _accepted(model: str, source: str, col: str, values: tuple[str, ...]) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return (
+        f"SELECT '{model}' AS model, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS rows "
+        f"FROM {source} WHERE {col} IS NOT NULL AND {col} NOT IN ({listed}) GROUP BY {col}"
+    )
+
+
+_VIOLATION_NAMES = tuple(
+    f"missing_{f}" for f in ("feed_offset", "event_id", "parcel_id", "event_time", "record_time", "biz_step", "disposition", "location_gln")
+)
+
+CHECK_ACCEPTED_VALUES_SQL = _ALL + " " + " UNION ALL ".join(
+    [
+        _accepted("stg_scan_events", "stg", "biz_step", ("commissioning", "receiving", "departing", "arriving", "shipping", "holding", "delivering")),
+        _accepted("stg_parcels", "parcels", "service_level", ("express", "standard", "economy")),
+        _accepted("service_performance_daily", "mart", "service_level", ("express", "standard", "economy")),
+        _accepted("stg_locations", "locations", "location_type", ("depot", "hub")),
+        _accepted("stg_quarantine", _STG_QUARANTINE, "violation", _VIOLATION_NAMES),
+        _accepted("dim_biz_step", "dim_biz_step", "step_category", ("origin", "linehaul", "delivery", "exception")),
+        _accepted("dim_merchant", "dim_merchant", "merchant_tier", ("enterprise", "mid_market", "small_business")),
+    ]
+)
+
+
+def _orphans(model: str, source: str, col: str, parent: str, key: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{col}' AS column_name, CAST(c.{col} AS VARCHAR) AS value, count(*) AS rows "
+        f"FROM {source} AS c WHERE c.{col} IS NOT NULL "
+        f"AND NOT EXISTS (SELECT 1 FROM {parent} AS p WHERE p.{key} = c.{col}) GROUP BY c.{col}"
+    )
+
+
+DIM_DATE_CTE = f"""
+dim_date AS (
+    SELECT {_key('d')} AS date__sk, d AS date_day,
+           CAST(year(d) AS BIGINT) AS calendar_year, CAST(quarter(d) AS BIGINT) AS calendar_quarter,
+           CAST(month(d) AS BIGINT) AS calendar_month, CAST(weekofyear(d) AS BIGINT) AS calendar_week,
+           CAST(isodow(d) - 1 AS BIGINT) AS day_of_week, isodow(d) >= 6 AS is_weekend
+    FROM (SELECT CAST(generate_series AS DATE) AS d
+          FROM generate_series(DATE '2026-06-01', DATE '2027-09-01' - INTERVAL 1 DAY, INTERVAL 1 DAY))
+)"""
+
+DIM_DATE_SQL = _with(DIM_DATE_CTE) + " SELECT * FROM dim_date"
+
+CHECK_RELATIONSHIPS_SQL = _with(CLASSIFIED_CTE, QUARANTINE_CTE, MASTER_CTE, MODEL_CTE, DIM_DATE_CTE) + " " + " UNION ALL ".join(
+    [
+        _orphans("stg_scan_events", "stg", "location_gln", "locations", "location_gln"),
+        _orphans("dim_parcel", "dim_parcel", "merchant__fk", "dim_merchant", "merchant__sk"),
+        _orphans("dim_parcel", "dim_parcel", "destination_location__fk", "dim_location", "location__sk"),
+        _orphans("fct_parcel_scan", "fact", "location__fk", "dim_location", "location__sk"),
+        _orphans("service_performance_daily", "mart", "destination_location__fk", "dim_location", "location__sk"),
+        _orphans("fct_parcel_scan", "fact", "parcel__fk", "dim_parcel", "parcel__sk"),
+        _orphans("fct_parcel_journey", "journey", "parcel__fk", "dim_parcel", "parcel__sk"),
+        _orphans("fct_parcel_scan", "fact", "biz_step__fk", "dim_biz_step", "biz_step__sk"),
+        _orphans("fct_parcel_scan", "fact", "date__fk", "dim_date", "date__sk"),
+        _orphans("fct_parcel_journey", "journey", "delivered_date__fk", "dim_date", "date__sk"),
+    ]
+)
+
+READ_FEED_AFTER_CURSOR_SQL = """
+SELECT *, (SELECT coalesce(max(feed_offset), 0) FROM scan_feed) AS next_cursor FROM scan_feed"""
+
 
 # Query name -> reference statement, for every job that has one.
 REFERENCE_SQL = {
@@ -489,4 +619,14 @@ REFERENCE_SQL = {
     "check_raw_covers_history": CHECK_RAW_COVERS_HISTORY_SQL,
     "gate_on_freshness": GATE_ON_FRESHNESS_SQL,
     "mask_journey_for_analysts": MASK_JOURNEY_FOR_ANALYSTS_SQL,
+    "build_quarantine_rows": BUILD_QUARANTINE_ROWS_SQL,
+    "stage_quarantine": STAGE_QUARANTINE_SQL,
+    "quarantine_share": QUARANTINE_SHARE_SQL,
+    "quarantine_violation_summary": QUARANTINE_VIOLATION_SUMMARY_SQL,
+    "check_quarantine_rate": CHECK_QUARANTINE_RATE_SQL,
+    "check_required_not_null": CHECK_REQUIRED_NOT_NULL_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "read_feed_after_cursor": READ_FEED_AFTER_CURSOR_SQL,
 }

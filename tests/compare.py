@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, int):
         return float(v) if abs(v) < 2**53 else v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
