@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scantrail.functions.dedup import latest_per_key
+from scantrail.functions.partitioning import spread
 from scantrail.functions.parsing import parse_instant
 from scantrail.operators.evolve import extras_kinds_column
 from scantrail.operators.flatten import extras_column, flat_columns
@@ -86,8 +87,12 @@ def classify_feed(feed: DataFrame, with_payload: bool = False, with_extras: bool
 
     Adds ``event_ts``/``record_ts`` (parsed instants, null when unparseable)
     and ``violation``. Optionally keeps the JSON payload (for quarantine) and
-    the unmapped-key map (for schema evolution).
+    the unmapped-key map (for schema evolution); that JSON work is the
+    costly part, so the input is first spread over the cluster's cores when
+    it arrives in fewer tasks.
     """
+    if with_payload or with_extras:
+        feed = spread(feed)
     cols = flat_columns(feed)
     if with_payload:
         cols.append(payload_column(feed).alias("payload"))

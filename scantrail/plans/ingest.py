@@ -30,6 +30,7 @@ from scantrail.functions.dedup import latest_per_key
 from scantrail.functions.parsing import utc_date
 from scantrail.operators import contract, master
 from scantrail.operators.evolve import discover_columns, promoted_value
+from scantrail.plans.concurrent import run_all
 from scantrail.plans.store import CursorStore, TableStore
 from scantrail.sources.cursor import feed_after_cursor
 
@@ -124,7 +125,6 @@ def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> Lo
             }
         )
         valid = _with_promoted_columns(valid)
-        merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER))
 
         rejected = contract.quarantine_candidates(classified).withColumns(
             {
@@ -139,7 +139,15 @@ def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> Lo
             positioned = rejected.filter(F.col("feed_offset").isNotNull())
             unpositioned = rejected.filter(F.col("feed_offset").isNull()).join(stored_keys, "quarantine_key", "left_anti")
             rejected = positioned.unionByName(unpositioned)
-        merge_into(store, RAW_QUARANTINE, rejected, ["quarantine_key"], list(QUARANTINE_ORDER))
+        # The two tables are independent: merge them at the same time.
+        run_all(
+            {
+                RAW_SCANS: lambda: merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER)),
+                RAW_QUARANTINE: lambda: merge_into(
+                    store, RAW_QUARANTINE, rejected, ["quarantine_key"], list(QUARANTINE_ORDER)
+                ),
+            }
+        )
     finally:
         classified.unpersist()
 
@@ -155,10 +163,16 @@ def load_master_tables(store: TableStore, parcel_feed: DataFrame, location_feed:
     null required column fails the load before anything is written.
     """
     parcels = master.parse_parcel_snapshots(parcel_feed).withColumn(LANDED_DATE, utc_date("landed_at"))
-    merge_into(store, RAW_PARCELS, parcels, ["parcel_id"], ["landed_at", "promised_delivery_at", "merchant_id"])
     locations = master.parse_location_snapshots(location_feed).withColumn(LANDED_DATE, utc_date("landed_at"))
-    merge_into(store, RAW_LOCATIONS, locations, ["gln"], ["landed_at", "name"])
-    store.write(REF_STEPS, master.load_step_vocabulary(steps).coalesce(1))
+    run_all(
+        {
+            RAW_PARCELS: lambda: merge_into(
+                store, RAW_PARCELS, parcels, ["parcel_id"], ["landed_at", "promised_delivery_at", "merchant_id"]
+            ),
+            RAW_LOCATIONS: lambda: merge_into(store, RAW_LOCATIONS, locations, ["gln"], ["landed_at", "name"]),
+            REF_STEPS: lambda: store.write(REF_STEPS, master.load_step_vocabulary(steps).coalesce(1)),
+        }
+    )
 
 
 def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) -> None:

@@ -20,6 +20,8 @@ from scantrail.config import BuildConfig
 from scantrail.functions.audit import audit_columns
 from scantrail.operators import facts, quality
 from scantrail.plans import ingest
+from scantrail.operators.staging import STG_SCAN_COLUMNS
+from scantrail.plans.concurrent import run_all
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.store import TableStore
 
@@ -80,13 +82,13 @@ def build_models(store: TableStore, cfg: BuildConfig) -> dict[str, DataFrame]:
     """
     m = stored_model(store, cfg)
     out: dict[str, DataFrame] = {}
-    for name, df in (
-        ("stg_scan_events", m.stg_scans),
-        ("stg_parcels", m.stg_parcels),
-        ("stg_locations", m.stg_locations),
-        ("stg_quarantine", m.stg_quarantine),
-    ):
-        out[name] = write_model(store, name, df, cfg)
+    staging_layer = {
+        "stg_scan_events": m.stg_scans,
+        "stg_parcels": m.stg_parcels,
+        "stg_locations": m.stg_locations,
+        "stg_quarantine": m.stg_quarantine,
+    }
+    out.update(run_all({n: (lambda n=n, df=df: write_model(store, n, df, cfg)) for n, df in staging_layer.items()}))
     staged = Model(
         store.spark,
         cfg,
@@ -96,18 +98,18 @@ def build_models(store: TableStore, cfg: BuildConfig) -> dict[str, DataFrame]:
         raw_locations=m.raw_locations,
         steps=m.steps,
     )
-    for name, df in (
-        ("dim_date", staged.dim_date.coalesce(1)),
-        ("dim_location", staged.dim_location),
-        ("dim_biz_step", staged.dim_biz_step.coalesce(1)),
-        ("dim_merchant", staged.dim_merchant),
-        ("dim_parcel", staged.dim_parcel),
-    ):
-        out[name] = write_model(store, name, df, cfg)
-    fact = facts.fct_parcel_scan(out["stg_scan_events"], cfg.key_salt, cfg.history_floor)
-    out["fct_parcel_scan"] = write_model(
-        store, "fct_parcel_scan", fact, cfg, partition_by=[FACT_PARTITION], sort_within=FACT_CLUSTER
-    )
+    fact = facts.fct_parcel_scan(out["stg_scan_events"].select(*STG_SCAN_COLUMNS), cfg.key_salt, cfg.history_floor)
+    model_layer = {
+        "dim_date": lambda: write_model(store, "dim_date", staged.dim_date.coalesce(1), cfg),
+        "dim_location": lambda: write_model(store, "dim_location", staged.dim_location, cfg),
+        "dim_biz_step": lambda: write_model(store, "dim_biz_step", staged.dim_biz_step.coalesce(1), cfg),
+        "dim_merchant": lambda: write_model(store, "dim_merchant", staged.dim_merchant, cfg),
+        "dim_parcel": lambda: write_model(store, "dim_parcel", staged.dim_parcel, cfg),
+        "fct_parcel_scan": lambda: write_model(
+            store, "fct_parcel_scan", fact, cfg, partition_by=[FACT_PARTITION], sort_within=FACT_CLUSTER
+        ),
+    }
+    out.update(run_all(model_layer))
     dims = Model(
         store.spark,
         cfg,
@@ -162,8 +164,14 @@ def build_warehouse(store: TableStore, sources: Sources, cfg: BuildConfig, run_t
     Failing checks mark the run failed by name (``BuildResult.failed``);
     they do not alter the tables already written.
     """
-    ingest.ingest_scan_load(store, sources.scan_feed, cfg)
-    ingest.load_master_tables(store, sources.parcel_feed, sources.location_feed, sources.step_vocabulary)
+    run_all(
+        {
+            "scans": lambda: ingest.ingest_scan_load(store, sources.scan_feed, cfg),
+            "master": lambda: ingest.load_master_tables(
+                store, sources.parcel_feed, sources.location_feed, sources.step_vocabulary
+            ),
+        }
+    )
     build_models(store, cfg)
     if not run_tests:
         return BuildResult(store, None, [])
