@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
 from scantrail.operators import contract, facts, governance, master, quality
-from scantrail.operators.evolve import discover_columns, promoted_value
+from scantrail.operators.evolve import evolved_raw_scans
 from scantrail.functions.parsing import utc_date
 from scantrail.plans import ingest, maintenance, warehouse
 from scantrail.plans.model import Model, Sources
@@ -37,6 +37,25 @@ def ingest_scan_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(ingest.RAW_SCANS, merge_schema=True).select(*contract.RAW_SCAN_COLUMNS)
 
 
+def ingest_feed_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the scan feed from the landed page documents.
+
+    Valid pages are unwrapped into event records, shaped like the row feed
+    and loaded through the same cursor, contract, quarantine and merge.
+    Pages that are not valid JSON contribute nothing (``unwrap_feed_pages``
+    reports them). Returns the raw scans.
+    """
+    from scantrail.sources.pages import page_records_as_scan_feed
+
+    store = new_store(spark)
+    feed = page_records_as_scan_feed(Sources(spark, sf_dir).feed_pages)
+    ingest.ingest_scan_load(store, feed, DEFAULT)
+    store.cleanup()
+    if not store.exists(ingest.RAW_SCANS):
+        return spark.createDataFrame([], contract.RAW_SCAN_SCHEMA)
+    return store.read(ingest.RAW_SCANS, merge_schema=True).select(*contract.RAW_SCAN_COLUMNS)
+
+
 def build_quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored quarantine table after loading the whole feed."""
     store = new_store(spark)
@@ -55,10 +74,7 @@ def evolve_raw_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = new_store(spark)
     ingest.ingest_scan_load(store, Sources(spark, sf_dir).scan_feed, DEFAULT)
     store.cleanup()
-    raw = store.read(ingest.RAW_SCANS, merge_schema=True)
-    columns = discover_columns(raw, "extras_kinds")
-    typed = [promoted_value(keys, typ).alias(name) for name, keys, typ in columns]
-    return raw.select("event_id", *typed)
+    return evolved_raw_scans(store.read(ingest.RAW_SCANS, merge_schema=True))
 
 
 def load_parcel_master(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ RAW_SCAN_COLUMNS = (
     "landed_at",
 )
 
+RAW_SCAN_SCHEMA = (
+    "feed_offset bigint, event_id string, parcel_id string, event_time timestamp, record_time timestamp, "
+    "biz_step string, disposition string, location_gln string, read_point string, landed_at timestamp"
+)
+
 QUARANTINE_COLUMNS = (
     "quarantine_key",
     "violation",

@@ -117,3 +117,11 @@ def evolve_raw_schema(raw: DataFrame, extras_col: str = "extras", kinds_col: str
     columns = discover_columns(raw, kinds_col)
     promoted = [promoted_value(keys, typ, extras_col).alias(name) for name, keys, typ in columns if name not in keep]
     return raw.select(*keep, *promoted)
+
+
+def evolved_raw_scans(raw: DataFrame, keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
+    """Stored raw scans with every promoted payload key typed over the whole
+    table. Loads store promoted keys as text; the types are decided here."""
+    columns = discover_columns(raw, "extras_kinds")
+    typed = [promoted_value(keys, typ).alias(name) for name, keys, typ in columns if name not in keep]
+    return raw.select(*keep, *typed)

@@ -27,16 +27,46 @@ def _share(flag: str) -> Column:
 
 
 # -- service measures (named aggregates usable at any grain) ----------------
+#
+# The measures count distinct journeys, so a fan-out join upstream cannot
+# inflate them. Four conditional distinct counts would make Spark expand
+# every row four times; instead each journey is first collapsed to one row
+# per group (a partial + final aggregate on the group and journey key), and
+# the measures are plain conditional counts over those rows.
+
+MEASURE_COLUMNS = (
+    "journeys",
+    "parcels_delivered",
+    "parcels_on_time",
+    "parcels_first_attempt",
+    "on_time_rate",
+    "first_attempt_rate",
+    "avg_hub_dwell_hours",
+)
+
+
+def per_journey(journeys: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
+    """One row per (group, journey): whether any of its rows carried each flag."""
+    return (
+        journeys.filter(F.col("journey__sk").isNotNull())
+        .groupBy(*by, "journey__sk")
+        .agg(
+            F.bool_or("is_delivered").alias("is_delivered"),
+            F.bool_or("is_on_time").alias("is_on_time"),
+            F.bool_or("is_first_attempt_success").alias("is_first_attempt_success"),
+            F.max("hub_dwell_hours").alias("hub_dwell_hours"),
+        )
+    )
 
 
 def service_measures() -> list[Column]:
-    """Distinct-journey counts, their rates and mean hub dwell over all journeys."""
-    j = F.col("journey__sk")
-    delivered = F.count_distinct(F.when(F.col("is_delivered"), j))
-    on_time = F.count_distinct(F.when(F.col("is_on_time"), j))
-    first = F.count_distinct(F.when(F.col("is_first_attempt_success"), j))
+    """Measures over per-journey rows: counts, rates over deliveries (null
+    when nothing was delivered) and mean hub dwell over all journeys."""
+    delivered = F.count_if("is_delivered")
+    on_time = F.count_if("is_on_time")
+    first = F.count_if("is_first_attempt_success")
     return [
-        F.count_distinct(j).cast("long").alias("journeys"),
+        F.count(F.lit(1)).cast("long").alias("journeys"),
         delivered.cast("long").alias("parcels_delivered"),
         on_time.cast("long").alias("parcels_on_time"),
         first.cast("long").alias("parcels_first_attempt"),
@@ -46,25 +76,14 @@ def service_measures() -> list[Column]:
     ]
 
 
-MEASURE_COLUMNS = (
-    "journeys",
-    "parcels_delivered",
-    "parcels_on_time",
-    "parcels_first_attempt",
-    "on_time_rate",
-    "first_attempt_rate",
-    "avg_hub_dwell_hours",
-)
-
-
-def service_metrics(journeys: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
+def service_metrics(journeys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The delivery measures at any grain (``by`` may be empty)."""
-    return journeys.groupBy(*by).agg(*service_measures())
+    return per_journey(journeys, by).groupBy(*by).agg(*service_measures())
 
 
 def service_metrics_by_merchant(journeys: DataFrame, merchants: DataFrame) -> DataFrame:
     """Measures per merchant key, named from the merchant dimension."""
-    measures = journeys.groupBy("merchant__fk").agg(*service_measures())
+    measures = service_metrics(journeys, ["merchant__fk"])
     names = merchants.select(F.col("merchant__sk").alias("merchant__fk"), "merchant_id", "merchant_name")
     return measures.join(names, "merchant__fk", "left").select(
         "merchant__fk", "merchant_id", "merchant_name", *MEASURE_COLUMNS
@@ -95,14 +114,7 @@ def service_metrics_by_period(journeys: DataFrame, grains: Sequence[str] = PERIO
     grains = list(grains)
     names = [f"p_{g}" for g in grains]
     day = F.col("delivered_date")
-    base = journeys.select(
-        "journey__sk",
-        "is_delivered",
-        "is_on_time",
-        "is_first_attempt_success",
-        "hub_dwell_hours",
-        *[period_start(g, day).alias(n) for g, n in zip(grains, names)],
-    )
+    base = per_journey(journeys.withColumns({n: period_start(g, day) for g, n in zip(grains, names)}), names)
     grouped = base.groupingSets([[n] for n in names], *names).agg(
         F.grouping_id(*names).alias("_gid"), *service_measures()
     )

@@ -88,6 +88,16 @@ def refresh_recent_days(store: TableStore, raw_scans: DataFrame, cfg: BuildConfi
     return refresh_event_days(store, raw_scans, cfg, start, end, name)
 
 
+def backfill_range(
+    store: TableStore, raw_scans: DataFrame, model: Model, cfg: BuildConfig, start: dt.date, end: dt.date
+) -> list[dt.date]:
+    """Rebuild event days in [start, end) of the fact, then milestones,
+    journey and mart in full. No checks run."""
+    days = refresh_event_days(store, raw_scans, cfg, start, end)
+    rebuild_descendants(store, model, cfg)
+    return days
+
+
 def rebuild_descendants(store: TableStore, model: Model, cfg: BuildConfig) -> dict[str, DataFrame]:
     """Rebuild milestones, journey and mart in full from the stored fact."""
     fact = store.read(FACT).select(*facts.SCAN_FACT_COLUMNS)

@@ -48,3 +48,50 @@ def unwrap_feed_pages(pages: DataFrame) -> DataFrame:
         F.when(~F.col("_rejected"), F.col("_pos")).cast("int").alias("position"),
         F.when(~F.col("_rejected"), F.to_json(F.col("_rec"))).alias("record"),
     )
+
+
+# Feed record keys (camelCase, as the transport sends them) -> feed columns.
+EVENT_KEYS = (
+    ("feedOffset", "feed_offset", "bigint"),
+    ("eventID", "event_id", "string"),
+    ("epcList", "epc_list", "array<string>"),
+    ("eventTime", "event_time", "string"),
+    ("recordTime", "record_time", "string"),
+    ("bizStep", "biz_step", "string"),
+    ("disposition", "disposition", "string"),
+    ("bizLocation", "biz_location", "struct<id:string>"),
+    ("readPoint", "read_point", "struct<id:string>"),
+    ("eventType", "event_type", "string"),
+    ("action", "action", "string"),
+    ("eventTimeZoneOffset", "event_time_zone_offset", "string"),
+)
+
+
+def unwrap_with_landing(pages: DataFrame, collection: str) -> DataFrame:
+    """Records of one collection from valid pages, with the page's landing time."""
+    records = unwrap_feed_pages(pages).filter(
+        (F.col("collection") == collection) & F.col("record").isNotNull()
+    )
+    landed = pages.select("page_id", "fetched_at")
+    return records.join(landed, "page_id", "inner")
+
+
+def page_records_as_scan_feed(pages: DataFrame) -> DataFrame:
+    """Event records of the landed pages in the row feed's shape.
+
+    Known keys become the feed's typed columns; every other key is kept in
+    ``extra_json`` (a JSON object, null when there is none), so the records
+    can go through the same contract, quarantine and merge as the row feed.
+    """
+    records = unwrap_with_landing(pages, "events")
+    schema = "struct<" + ",".join(f"{k}:{t}" for k, _, t in EVENT_KEYS) + ">"
+    parsed = F.from_json(F.col("record"), schema)
+    others = F.map_filter(
+        F.from_json(F.col("record"), "map<string,variant>"), lambda k, v: ~k.isin(*[k for k, _, _ in EVENT_KEYS])
+    )
+    extra = F.when(F.cardinality(others) > 0, F.to_json(others))
+    return records.select(
+        *[parsed[k].alias(c) for k, c, _ in EVENT_KEYS],
+        extra.alias("extra_json"),
+        F.col("fetched_at"),
+    )

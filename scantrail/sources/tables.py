@@ -100,3 +100,9 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (no inference)."""
     schema = SOURCE_TABLES[name]
     return spark.read.schema(schema).parquet(source_path(base_dir, name))
+
+
+def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The step vocabulary from a CSV seed with a header, typed by its
+    declared schema (four strings, a boolean, an int) rather than inferred."""
+    return spark.read.csv(path, header=True, schema=STEP_VOCABULARY_SCHEMA, enforceSchema=False)

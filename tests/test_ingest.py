@@ -138,3 +138,16 @@ def test_merge_is_idempotent_and_order_free(spark, batch):
     rows = sorted(tuple(r) for r in once.collect())
     assert rows == sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in reordered.collect())
     assert ("z", 0, "keep") in rows and len({r[0] for r in rows}) == len(rows)
+
+
+def test_seed_csv_reads_with_declared_types(spark, sf_small):
+    import tempfile
+
+    from scantrail.sources.tables import read_seed_csv, read_source
+
+    steps = read_source(spark, sf_small, "step_vocabulary")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/biz_step_reference.csv"
+    steps.toPandas().to_csv(path, index=False)
+    seed = read_seed_csv(spark, path)
+    assert dict(seed.dtypes)["is_terminal"] == "boolean" and dict(seed.dtypes)["step_sequence"] == "int"
+    assert sorted(tuple(r) for r in seed.collect()) == sorted(tuple(r) for r in steps.collect())
