@@ -107,25 +107,53 @@ def period_start(grain: str, day: Column) -> Column:
 def service_metrics_by_period(journeys: DataFrame, grains: Sequence[str] = PERIOD_GRAINS) -> DataFrame:
     """Measures by delivery day, week, month, quarter and year in one result.
 
-    All grains come out of one aggregation with grouping sets, so the
-    journey is scanned and shuffled once. Undelivered journeys form the row
-    with a null period start in each grain.
+    A journey belongs to exactly one delivery day (or to none while
+    undelivered), so once journeys are collapsed to one row each, every
+    measure is additive over days. The journey table is aggregated once to
+    one row per day; the coarser grains roll up that small day table, and
+    the journey rows are never expanded per grain. Undelivered journeys form
+    the row with a null period start in each grain.
     """
-    grains = list(grains)
-    names = [f"p_{g}" for g in grains]
-    day = F.col("delivered_date")
-    base = per_journey(journeys.withColumns({n: period_start(g, day) for g, n in zip(grains, names)}), names)
-    grouped = base.groupingSets([[n] for n in names], *names).agg(
-        F.grouping_id(*names).alias("_gid"), *service_measures()
+    daily = (
+        per_journey(journeys, ["delivered_date"])
+        .groupBy("delivered_date")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("journeys"),
+            F.count_if("is_delivered").cast("long").alias("parcels_delivered"),
+            F.count_if("is_on_time").cast("long").alias("parcels_on_time"),
+            F.count_if("is_first_attempt_success").cast("long").alias("parcels_first_attempt"),
+            F.sum("hub_dwell_hours").alias("dwell_sum"),
+            F.count("hub_dwell_hours").cast("long").alias("dwell_n"),
+        )
+    )
+    frames = []
+    for g in grains:
+        frames.append(
+            daily.groupBy(period_start(g, F.col("delivered_date")).alias("period_start"))
+            .agg(
+                F.sum("journeys").cast("long").alias("journeys"),
+                F.sum("parcels_delivered").cast("long").alias("parcels_delivered"),
+                F.sum("parcels_on_time").cast("long").alias("parcels_on_time"),
+                F.sum("parcels_first_attempt").cast("long").alias("parcels_first_attempt"),
+                F.sum("dwell_sum").alias("dwell_sum"),
+                F.sum("dwell_n").alias("dwell_n"),
+            )
+            .withColumn("grain", F.lit(g))
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select(
+        "grain",
+        "period_start",
+        "journeys",
+        "parcels_delivered",
+        "parcels_on_time",
+        "parcels_first_attempt",
+        _ratio(F.col("parcels_on_time"), F.col("parcels_delivered")).alias("on_time_rate"),
+        _ratio(F.col("parcels_first_attempt"), F.col("parcels_delivered")).alias("first_attempt_rate"),
+        F.try_divide(F.col("dwell_sum"), F.col("dwell_n").cast("double")).alias("avg_hub_dwell_hours"),
     )
-    width = len(names)
-    grain_of = start_of = None
-    for i, (g, n) in enumerate(zip(grains, names)):
-        # In grouping_id the bit of a grouped column is 0, all others 1.
-        cond = F.col("_gid") == ((1 << width) - 1 - (1 << (width - 1 - i)))
-        grain_of = F.when(cond, F.lit(g)) if grain_of is None else grain_of.when(cond, F.lit(g))
-        start_of = F.when(cond, F.col(n)) if start_of is None else start_of.when(cond, F.col(n))
-    return grouped.select(grain_of.alias("grain"), start_of.alias("period_start"), *MEASURE_COLUMNS)
 
 
 # -- notebook reports ---------------------------------------------------------

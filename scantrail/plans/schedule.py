@@ -60,4 +60,6 @@ def scheduled_run(store: TableStore, sources: Sources, cfg: BuildConfig, retries
             raise StaleSource(f"newest accepted scan is too old at {cfg.as_of}: {gate}")
         warehouse.build_models(store, cfg)
         report, failed = warehouse.run_checks(store, cfg)
+        if failed:
+            warehouse.log.warning("scheduled run %s failed checks: %s", cfg.run_id, ", ".join(failed))
         return report.withColumn("gate_status", F.lit(gate.status))

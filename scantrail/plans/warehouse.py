@@ -11,6 +11,7 @@ row groups by min/max.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from scantrail.plans.concurrent import run_all
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.store import TableStore
 
+log = logging.getLogger(__name__)
+
 FACT_PARTITION = "event_date"
 FACT_CLUSTER = ("parcel_id", "biz_step__fk")
 
@@ -158,11 +161,15 @@ def run_checks(store: TableStore, cfg: BuildConfig) -> tuple[DataFrame, list[str
     return report, quality.failed_checks(report)
 
 
-def build_warehouse(store: TableStore, sources: Sources, cfg: BuildConfig, run_tests: bool = True) -> BuildResult:
+def build_warehouse(
+    store: TableStore, sources: Sources, cfg: BuildConfig, run_tests: bool = True, raise_on_failure: bool = False
+) -> BuildResult:
     """Load the raw tables, build every model, then run the checks.
 
-    Failing checks mark the run failed by name (``BuildResult.failed``);
-    they do not alter the tables already written.
+    Failing checks mark the run failed by name (``BuildResult.failed``, and
+    the stored ``quality_report``); they do not alter the tables already
+    written. With ``raise_on_failure`` the run ends with
+    ``QualityCheckFailed`` naming them.
     """
     run_all(
         {
@@ -176,4 +183,8 @@ def build_warehouse(store: TableStore, sources: Sources, cfg: BuildConfig, run_t
     if not run_tests:
         return BuildResult(store, None, [])
     report, failed = run_checks(store, cfg)
+    if failed:
+        log.warning("build %s failed checks: %s", cfg.run_id, ", ".join(failed))
+        if raise_on_failure:
+            raise quality.QualityCheckFailed(failed)
     return BuildResult(store, report, failed)
