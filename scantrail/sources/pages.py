@@ -95,3 +95,36 @@ def page_records_as_scan_feed(pages: DataFrame) -> DataFrame:
         extra.alias("extra_json"),
         F.col("fetched_at"),
     )
+
+
+# Master record fields and types, per page collection.
+MASTER_FIELDS = {
+    "parcels": (
+        ("parcel_id", "string"),
+        ("merchant_id", "string"),
+        ("merchant_name", "string"),
+        ("merchant_segment", "string"),
+        ("merchant_tier", "string"),
+        ("service_level", "string"),
+        ("weight_kg", "double"),
+        ("origin_gln", "string"),
+        ("destination_gln", "string"),
+        ("promised_delivery_at", "string"),
+    ),
+    "locations": (
+        ("gln", "string"),
+        ("name", "string"),
+        ("location_type", "string"),
+        ("city", "string"),
+        ("country", "string"),
+    ),
+}
+
+
+def page_records_as_snapshots(pages: DataFrame, collection: str) -> DataFrame:
+    """Parcel or location records of the landed pages as master snapshots:
+    the typed fields plus ``snapshot_at``, the landing time of their page."""
+    fields = MASTER_FIELDS[collection]
+    records = unwrap_with_landing(pages, collection)
+    parsed = F.from_json(F.col("record"), "struct<" + ",".join(f"{n}:{t}" for n, t in fields) + ">")
+    return records.select(*[parsed[n].alias(n) for n, _ in fields], F.col("fetched_at").alias("snapshot_at"))

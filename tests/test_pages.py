@@ -51,3 +51,17 @@ def test_page_records_round_trip_to_the_row_feed(spark, data_root):
         assert json.loads(r.extra_json) == json.loads(lookup[(r.event_id, r.feed_offset)])
     classified = contract.classify_contract_violations(from_pages)
     assert classified.count() == from_pages.count()
+
+
+def test_master_pages_match_snapshot_tables(spark, data_root):
+    from scantrail.sources.pages import page_records_as_snapshots
+
+    sf = os.path.join(data_root, "sf0.01")
+    feed_pages = read_source(spark, sf, "feed_pages")
+    for collection, table, key in (("parcels", "parcel_feed", "parcel_id"), ("locations", "location_feed", "gln")):
+        snaps = page_records_as_snapshots(feed_pages, collection)
+        landed = read_source(spark, sf, table)
+        cols = [c for c in landed.columns if c != "snapshot_at"]
+        assert snaps.count() > 0
+        assert snaps.select(*cols).subtract(landed.select(*cols)).count() == 0
+        assert snaps.filter(F.col(key).isNull()).count() == 0
