@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
-from scantrail.operators import contract, dimensions, facts, flatten, governance, metrics, quality
+from scantrail.operators import contract, flatten, governance, metrics, quality
 from scantrail.plans.model import Model, Sources
 from scantrail.sources import cursor, pages
 
@@ -302,6 +302,3 @@ def mask_journey_for_analysts(spark: SparkSession, sf_dir: str, role: str = "ana
     """The journey as ``role`` reads it: the tracking number hidden for analysts."""
     return governance.mask_table(model(spark, sf_dir).journey, "fct_parcel_journey", role)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-del dimensions, facts

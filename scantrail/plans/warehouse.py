@@ -15,7 +15,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
 from scantrail.functions.audit import audit_columns
