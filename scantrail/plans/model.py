@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scantrail.config import BuildConfig
 from scantrail.functions.joins import broadcast_if_bounded
 from scantrail.operators import contract, dimensions, facts, master, staging
+from scantrail.plans.store import use_shared_checkpoints
 from scantrail.sources.tables import read_source
 
 
@@ -258,6 +259,7 @@ class Model:
         dimensions are narrow projections of the raw copies. Later reads see
         short plans and never re-derive a layer from the landed feed.
         """
+        use_shared_checkpoints(self.spark)
         raw = Model(
             self.spark,
             self.cfg,

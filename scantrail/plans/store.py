@@ -32,8 +32,9 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings."""
-    value = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or
+    the folder the context was given with ``setCheckpointDir``."""
+    value = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
@@ -41,6 +42,20 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the session's shared folder.
+
+    The context's checkpoint folder is only set from ``spark.checkpoint.dir``
+    when the context starts; a folder named later in the session is applied
+    here, before the first checkpoint.
+    """
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
+
+
 def warehouse_root(spark: SparkSession, name: str | None = None) -> str:
     """A fresh warehouse folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/scantrail/{name or uuid.uuid4().hex}"
