@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
 from scantrail.functions.dedup import latest_per_key
+from scantrail.functions.joins import broadcast_if_bounded
 from scantrail.functions.parsing import utc_date
 from scantrail.operators import contract, master
 from scantrail.operators.evolve import discover_columns, promoted_value
@@ -42,6 +43,8 @@ REF_STEPS = "ref_biz_step"
 RAW_TABLES = (RAW_SCANS, RAW_QUARANTINE, RAW_PARCELS, RAW_LOCATIONS)
 
 LANDED_DATE = "landed_date"
+# Largest batch whose keys are broadcast to the merge's lookup of the stored table.
+BATCH_KEYS_BROADCAST_MAX = 5_000_000
 SCAN_ORDER = contract.SCAN_ORDER
 QUARANTINE_ORDER = ("feed_offset", "landed_at", "payload")
 
@@ -80,7 +83,9 @@ def merge_into(
     if winners.isEmpty():
         return
     target = store.read(name, merge_schema=True)
-    batch_keys = winners.select(*keys)
+    # A load is small next to the stored table: its keys are broadcast (behind
+    # a checked bound) so the lookup never shuffles the stored key column.
+    batch_keys = broadcast_if_bounded(winners.select(*keys), BATCH_KEYS_BROADCAST_MAX)
     replaced_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi").select(partition_col)
     touched = sorted(
         r[0] for r in replaced_parts.union(winners.select(partition_col)).distinct().collect()

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from scantrail.config import BuildConfig
 from scantrail.functions.parsing import utc_date, utc_hour
 from scantrail.functions.dedup import latest_per_key
+from scantrail.functions.joins import broadcast_if_bounded
 from scantrail.operators import contract, facts
 from scantrail.plans import ingest
 from scantrail.plans.model import Model
@@ -118,11 +119,13 @@ class ScanStream:
         replaced scans, the parcel of the stored version."""
         ids = winners.select("parcel_id")
         if self.store.exists(ingest.RAW_SCANS):
+            batch_ids = broadcast_if_bounded(winners.select("event_id"), ingest.BATCH_KEYS_BROADCAST_MAX)
             old = self.store.read(ingest.RAW_SCANS).select("event_id", "parcel_id").join(
-                winners.select("event_id"), "event_id", "left_semi"
+                batch_ids, "event_id", "left_semi"
             )
             ids = ids.unionByName(old.select("parcel_id"))
-        return self.store.stage(ids.distinct())
+        staged = self.store.stage(ids.distinct())
+        return broadcast_if_bounded(staged, ingest.BATCH_KEYS_BROADCAST_MAX)
 
     def _maintain(self, touched: DataFrame) -> None:
         raw = self.store.read(ingest.RAW_SCANS, merge_schema=True).join(touched, "parcel_id", "left_semi")
