@@ -106,7 +106,13 @@ class Model:
     # -- raw layer -----------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        return contract.classify_feed(self._scan_feed, with_payload=True, with_extras=True)
+        """Every feed record flattened, parsed and classified (no JSON work)."""
+        return contract.classify_feed(self._scan_feed)
+
+    @cached_property
+    def classified_with_payload(self) -> DataFrame:
+        """The same with each record's JSON payload, for the quarantine side."""
+        return contract.classify_feed(self._scan_feed, with_payload=True)
 
     @cached_property
     def raw_scans(self) -> DataFrame:
@@ -118,7 +124,7 @@ class Model:
     def quarantine(self) -> DataFrame:
         if self._quarantine is not None:
             return self._quarantine.select(*contract.QUARANTINE_COLUMNS)
-        return contract.build_quarantine_rows(self.classified)
+        return contract.build_quarantine_rows(self.classified_with_payload)
 
     @cached_property
     def raw_parcels(self) -> DataFrame:
