@@ -123,5 +123,8 @@ def evolved_raw_scans(raw: DataFrame, keep: tuple[str, ...] = ("event_id",)) ->
     """Stored raw scans with every promoted payload key typed over the whole
     table. Loads store promoted keys as text; the types are decided here."""
     columns = discover_columns(raw, "extras_kinds")
+    # The unmapped EPCIS fields come first, then other payload keys by name.
+    first = [c for _, c in UNMAPPED_FIELDS]
+    columns = sorted(columns, key=lambda c: (first.index(c[0]) if c[0] in first else len(first), c[0]))
     typed = [promoted_value(keys, typ).alias(name) for name, keys, typ in columns if name not in keep]
     return raw.select(*keep, *typed)
