@@ -25,6 +25,7 @@ REKEY_SALT = "t"
 
 
 def new_store(spark: SparkSession) -> TableStore:
+    """A fresh warehouse folder under the shared checkpoint folder."""
     return TableStore(spark, warehouse_root(spark))
 
 
@@ -143,6 +144,7 @@ RAW_TABLE_NAMES = {
 
 
 def name_of_raw(table: str) -> str:
+    """The raw table's reporting name (scan_events, parcels, ...)."""
     return RAW_TABLE_NAMES[table]
 
 

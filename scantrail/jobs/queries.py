@@ -23,6 +23,7 @@ FRESHNESS_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def model(spark: SparkSession, sf_dir: str, cfg: BuildConfig = DEFAULT) -> Model:
+    """The lazy warehouse over the landed tables in ``sf_dir``."""
     return Model.from_sources(Sources(spark, sf_dir), cfg)
 
 
@@ -62,22 +63,27 @@ def classify_contract_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_step_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The step vocabulary with declared types, one row per (step, disposition) pair."""
     return model(spark, sf_dir).steps
 
 
 def stage_scan_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw scans in the closed staging shape: typed times and the UTC event date."""
     return model(spark, sf_dir).stg_scans
 
 
 def stage_parcels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current parcel master (latest snapshot per parcel) with a typed promise time."""
     return model(spark, sf_dir).stg_parcels
 
 
 def stage_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current location master (latest snapshot per GLN) in the staging shape."""
     return model(spark, sf_dir).stg_locations
 
 
 def stage_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quarantine table: key, event id, typed event time, violation, payload."""
     return model(spark, sf_dir).stg_quarantine
 
 
@@ -85,18 +91,22 @@ def stage_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Location dimension keyed on GLN, with a hub flag."""
     return model(spark, sf_dir).dim_location
 
 
 def dim_biz_step(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Step dimension keyed on the (business step, disposition) pair."""
     return model(spark, sf_dir).dim_biz_step
 
 
 def dim_merchant(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Type 1 merchants: attributes of each merchant's parcel with the latest promise."""
     return model(spark, sf_dir).dim_merchant
 
 
 def dim_parcel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parcel dimension with hashed merchant and route keys and a weight band."""
     return model(spark, sf_dir).dim_parcel
 
 
@@ -106,18 +116,22 @@ def dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fct_parcel_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scan transaction fact: one row per staged scan since the history floor."""
     return model(spark, sf_dir).scan_fact
 
 
 def parcel_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each parcel's milestone times and counts from its surviving scans."""
     return model(spark, sf_dir).milestones
 
 
 def fct_parcel_journey(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journey snapshot: one row per known, scanned parcel with durations and outcomes."""
     return model(spark, sf_dir).journey
 
 
 def service_performance_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily scorecard of delivered parcels by delivery day, destination depot and service level."""
     return model(spark, sf_dir).mart
 
 
@@ -125,83 +139,102 @@ def service_performance_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def service_metrics_by_merchant(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delivered, on-time and first-attempt counts and rates, and mean hub dwell, per merchant."""
     m = model(spark, sf_dir)
     return metrics.service_metrics_by_merchant(m.journey, m.small_merchants)
 
 
 def service_metrics_by_period(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same measures by delivery day, week, month, quarter and year."""
     return metrics.service_metrics_by_period(model(spark, sf_dir).journey)
 
 
 def delivery_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Headline KPIs over delivered parcels, with the exact median hub dwell."""
     return metrics.delivery_kpis(model(spark, sf_dir).journey)
 
 
 def on_time_by_service(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """On-time rate of delivered parcels per service level, in level order."""
     return metrics.on_time_by_service(model(spark, sf_dir).journey)
 
 
 def daily_on_time_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily on-time rate as a ratio of the scorecard's sums, for days with enough deliveries."""
     return metrics.daily_on_time_trend(model(spark, sf_dir).mart, DEFAULT.trend_min_parcels)
 
 
 def hub_dwell_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """On-time rate of delivered express parcels with long versus short hub dwell."""
     return metrics.hub_dwell_effect(model(spark, sf_dir).journey, "express", DEFAULT.long_dwell_hours)
 
 
 def quarantine_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Modelled scans, quarantined records, and the quarantined share of both."""
     m = model(spark, sf_dir)
     return metrics.quarantine_share(m.scan_fact, m.quarantine)
 
 
 def lane_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delivery performance per (origin depot, destination depot) lane."""
     m = model(spark, sf_dir)
     return metrics.lane_performance(m.journey, m.dim_parcel)
 
 
 def hub_dwell_by_hub(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hub dwell statistics per sorting hub, to find hubs that hold parcels too long."""
     m = model(spark, sf_dir)
     return metrics.hub_dwell_by_hub(m.journey_with_hub, m.small_locations, DEFAULT.long_dwell_hours)
 
 
 def approx_dwell_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 hub dwell per hub and service level."""
     return metrics.approx_dwell_percentiles(model(spark, sf_dir).journey_with_hub)
 
 
 def capture_lag_by_location(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each location's scans take to reach the service, per event day."""
     return metrics.capture_lag_by_location(model(spark, sf_dir).scan_fact_wide)
 
 
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw scans per event day and band of landing delay."""
     return metrics.late_arrival_profile(model(spark, sf_dir).raw_scans)
 
 
 def location_daily_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scans and distinct parcels per location, event day and step."""
     return metrics.location_daily_throughput(model(spark, sf_dir).stg_scans, DEFAULT.history_floor)
 
 
 def approx_daily_active_parcels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate distinct parcels scanned per location and day."""
     return metrics.approx_daily_active_parcels(model(spark, sf_dir).scan_fact_wide)
 
 
 def open_parcel_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Open parcels counted by the location and step of their last scan."""
     m = model(spark, sf_dir)
     return metrics.open_parcel_backlog(m.journey, m.stg_scans, DEFAULT.history_floor)
 
 
 def merchant_attribute_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Type 2 history of each merchant's segment and tier, with when each was seen."""
     return metrics.merchant_attribute_versions(Sources(spark, sf_dir).parcel_feed)
 
 
 def scan_volume_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Location-days whose scan count is far from the location's recent norm."""
     return metrics.scan_volume_anomalies(model(spark, sf_dir).scan_fact_wide)
 
 
 def quarantine_violation_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantined records per landing day and violation, for triage."""
     return metrics.quarantine_violation_summary(model(spark, sf_dir).quarantine)
 
 
 def delivery_attempt_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journeys per service level and number of delivery attempts, with outcomes."""
     return metrics.delivery_attempt_distribution(model(spark, sf_dir).journey)
 
 
@@ -228,50 +261,61 @@ def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_required_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Declared non-null columns of the built tables that hold nulls, with counts."""
     return quality.required_not_null_report(model(spark, sf_dir).tables())
 
 
 def check_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Values outside each column's accepted list, with counts."""
     return quality.accepted_value_report(model(spark, sf_dir).tables())
 
 
 def check_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Non-null foreign keys with no parent row, with counts."""
     return quality.relationship_report(model(spark, sf_dir).tables())
 
 
 def check_quarantine_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The newest load's counts when it quarantined more than the allowed share."""
     m = model(spark, sf_dir)
     return quality.check_quarantine_rate(m.raw_scans, m.quarantine, DEFAULT.max_quarantine_rate)
 
 
 def check_raw_covers_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row when raw scans miss an event day between the floor and the fact's last day."""
     m = model(spark, sf_dir)
     return quality.check_raw_covers_history(m.raw_scans, m.scan_fact, DEFAULT.history_floor)
 
 
 def check_scanned_have_journeys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Known parcels that have scans but no journey."""
     m = model(spark, sf_dir)
     return quality.check_scanned_have_journeys(m.stg_parcels, m.scan_fact, m.journey)
 
 
 def check_journey_scan_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parcels whose journey scan count differs from the scan fact."""
     m = model(spark, sf_dir)
     return quality.check_journey_scan_counts(m.scan_fact, m.journey, DEFAULT.history_floor)
 
 
 def check_milestone_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journeys whose milestones are out of order or delivered without collection or dispatch."""
     return quality.check_milestone_order(model(spark, sf_dir).journey)
 
 
 def check_lost_parcels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Open parcels silent for more than 14 days before the table's newest scan."""
     return quality.check_lost_parcels(model(spark, sf_dir).journey, DEFAULT.lost_parcel_days)
 
 
 def check_rate_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scorecard rows with impossible rates or counts."""
     return quality.check_rate_bounds(model(spark, sf_dir).mart)
 
 
 def check_identifier_leak(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scan fact rows from which a tracking number could be recovered."""
     return quality.check_identifier_leak(model(spark, sf_dir).scan_fact)
 
 
