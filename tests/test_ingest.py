@@ -1,4 +1,5 @@
-"""Batch ingestion: cursor, merges, replay, master data and the full build."""
+"""Batch ingestion: cursor, merges, replay, master data and the full build
+(hand-built rows are made up for the tests)."""
 
 from __future__ import annotations
 
@@ -146,7 +147,7 @@ def test_seed_csv_reads_with_declared_types(spark, sf_small):
     from scantrail.sources.tables import read_seed_csv, read_source
 
     steps = read_source(spark, sf_small, "step_vocabulary")
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/biz_step_reference.csv"
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/step_vocabulary.csv"
     steps.toPandas().to_csv(path, index=False)
     seed = read_seed_csv(spark, path)
     assert dict(seed.dtypes)["is_terminal"] == "boolean" and dict(seed.dtypes)["step_sequence"] == "int"

@@ -1,4 +1,5 @@
-"""Metric boundaries on hand-built journeys and mart rows."""
+"""Metric boundaries on hand-built journeys and scorecard rows (made up for
+the tests)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Every check passes where it should and fires on damaged input."""
+"""Every check passes where it should and fires on damaged input (damaged
+and hand-built rows are made up for the tests)."""
 
 from __future__ import annotations
 
