@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scantrail.config import BuildConfig
 from scantrail.functions.joins import broadcast_if_bounded
 from scantrail.operators import contract, dimensions, facts, master, staging
+from scantrail.plans.concurrent import run_all
 from scantrail.plans.store import use_shared_checkpoints
 from scantrail.sources.tables import read_source
 
@@ -266,15 +267,10 @@ class Model:
         short plans and never re-derive a layer from the landed feed.
         """
         use_shared_checkpoints(self.spark)
-        raw = Model(
-            self.spark,
-            self.cfg,
-            raw_scans=self.raw_scans.checkpoint(),
-            quarantine=self.quarantine.checkpoint(),
-            raw_parcels=self.raw_parcels.checkpoint(),
-            raw_locations=self.raw_locations.checkpoint(),
-            steps=self.steps.checkpoint(),
-        )
+        layers = ("raw_scans", "quarantine", "raw_parcels", "raw_locations", "steps")
+        # The raw layers are independent of each other: write them at the same time.
+        copies = run_all({name: (lambda name=name: getattr(self, name).checkpoint()) for name in layers})
+        raw = Model(self.spark, self.cfg, **copies)
         done = Model(
             self.spark,
             self.cfg,
