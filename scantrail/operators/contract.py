@@ -156,7 +156,8 @@ SCAN_ORDER = (
 def raw_scans(classified: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per event id among valid records: the copy with the highest
     feed offset, then the latest landing (exact repeats count once)."""
-    valid = _typed_valid(classified, extra_cols)
+    # The sort-based dedup is the costly step; spread it like the JSON work.
+    valid = spread(_typed_valid(classified, extra_cols))
     return latest_per_key(valid, ["event_id"], list(SCAN_ORDER))
 
 
