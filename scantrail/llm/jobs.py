@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scantrail.llm import token_archive, web_archive, windows
+from scantrail.llm import languages, licenses, token_archive, token_counts, web_archive, windows
 from scantrail.llm.common import read_table, tokenizer_file, work_folder
 
 SUBWORDS = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def tokenized_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,25 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into windows of 2048 ids; one row for each piece."""
     docs = read_table(spark, folder, "documents")
     return windows.pack_windows(docs, tokenizer_file(SUBWORDS)).drop("ids")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, from its text, its declared language and its source."""
+    found = languages.identify_languages(languages.document_rows(read_table(spark, folder, "documents")))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page, from its text, markup, address suffix and host."""
+    found = languages.identify_languages(languages.page_rows(read_table(spark, folder, "pages")))
+    return found.withColumnRenamed("id", "page_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and vocabulary tokens of each document."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file(PIECES))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
