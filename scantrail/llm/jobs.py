@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scantrail.llm import languages, licenses, token_archive, token_counts, web_archive, windows
+from scantrail.llm import (
+    contamination,
+    languages,
+    licenses,
+    neighbours,
+    token_archive,
+    token_counts,
+    web_archive,
+    windows,
+)
 from scantrail.llm.common import read_table, tokenizer_file, work_folder
 
 SUBWORDS = "byte_bpe_50k.json"
@@ -56,3 +65,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the most similar window."""
+    return contamination.find_contamination(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
