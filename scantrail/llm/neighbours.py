@@ -93,7 +93,14 @@ def scan(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray,
         margin = (1 + CERTAINTY / sqrt(done)) ** 2 if done < n else 1
         return partial * (n / done) <= bounds * margin
 
-    rows, columns = np.nonzero(open_still(partial, bounds, done))
+    going = open_still(partial, bounds, done)
+    # While many pairs are open, a matrix product over all is cheaper than picking them.
+    while done < n and going.mean() > 1 / 32:
+        a, b = q[:, done : done + COLUMNS], v[:, done : done + COLUMNS]
+        partial += (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
+        done = min(done + COLUMNS, n)
+        going &= open_still(partial, bounds, done)
+    rows, columns = np.nonzero(going)
     partial, bounds = partial[rows, columns], bounds[rows, columns]
     while done < n and len(rows):
         block = slice(done, min(done + COLUMNS, n))
