@@ -10,6 +10,7 @@ from scantrail.llm import (
     languages,
     licenses,
     neighbours,
+    similar_sets,
     token_archive,
     token_counts,
     web_archive,
@@ -78,3 +79,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word runs."""
+    return similar_sets.group_similar(read_table(spark, folder, "documents"))
