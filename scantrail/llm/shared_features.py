@@ -19,7 +19,17 @@ from scantrail.llm.common import slices
 
 #: Stands for the texts of a step that know already that a feature is shared.
 INFORMED = -(1 << 63)
-SENT = "bucket int, known boolean, features array<long>, docs array<long>"
+PACKED = "bucket int, known boolean, features array<long>, docs array<long>"
+
+
+PACKED_ARROW = pa.schema(
+    [
+        ("bucket", pa.int32()),
+        ("known", pa.bool_()),
+        ("features", pa.list_(pa.int64())),
+        ("docs", pa.list_(pa.int64())),
+    ]
+)
 
 
 def list_array(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -28,11 +38,22 @@ def list_array(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def by_document(docs: np.ndarray, features: np.ndarray) -> pa.Table:
-    """One row for each document with the list of its features."""
-    order = np.argsort(docs, kind="stable")
-    ids, starts = np.unique(docs[order], return_index=True)
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "features": list_array(features[order], starts)})
+def homeward(docs: np.ndarray, features: np.ndarray, buckets: int) -> pa.Table:
+    """Packed rows that take features to where each document's are gathered."""
+    rows = list(_packed(docs % buckets, True, features, docs, buckets))
+    return pa.Table.from_batches(rows, PACKED_ARROW)
+
+
+def by_document(packed: DataFrame) -> DataFrame:
+    """``doc_id`` and all its ``features``, from rows that ``homeward`` packed."""
+
+    def gathered(rows: pa.Table) -> pa.Table:
+        docs, features = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "features"))
+        order = np.argsort(docs, kind="stable")
+        ids, starts = np.unique(docs[order], return_index=True)
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "features": list_array(features[order], starts)})
+
+    return packed.groupBy("bucket").applyInArrow(gathered, "doc_id long, features array<long>")
 
 
 def shared_features(
@@ -41,8 +62,8 @@ def shared_features(
     """The features of ``doc_id`` and ``text`` that other rows hold too.
 
     ``features_of`` gives the features of a column of texts and the row of each; a
-    row names a feature once. Returns ``doc_id`` and ``features``; a document has
-    several such rows, with different features.
+    row names a feature once. Returns ``doc_id`` and ``features``; documents without
+    any have no row.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -76,14 +97,10 @@ def shared_features(
         same = own[1:] == own[:-1]
         shared = np.append(False, same)[: len(own)] | np.append(same, False)[: len(own)]
         found = np.concatenate((order[shared & (docs[order] != INFORMED)], np.flatnonzero(known)))
-        return by_document(docs[found], features[found])
-
-    return (
-        docs.select("doc_id", "text")
-        .mapInArrow(sent, SENT)
-        .groupBy("bucket")
-        .applyInArrow(matched, "doc_id long, features array<long>")
-    )
+        return homeward(docs[found], features[found], buckets)
+
+    packed = docs.select("doc_id", "text").mapInArrow(sent, PACKED)
+    return by_document(packed.groupBy("bucket").applyInArrow(matched, PACKED))
 
 
 def _packed(

@@ -185,7 +185,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     n = F.col("n_shingles")
     # A linked set may be smaller, and its prefix then holds fewer common shingles.
     needed = F.floor(F.floor((LEAST * n + 99) / 100) / 8) + 1
-    met = shared_features(docs, prefixes).groupBy("doc_id").agg(F.sum(F.size("features")).alias("met"))
+    met = shared_features(docs, prefixes).select("doc_id", F.size("features").alias("met"))
     left = (
         classes.withColumnRenamed("first_id", "doc_id")
         .join(met, "doc_id")
