@@ -10,6 +10,7 @@ from scantrail.llm import (
     languages,
     licenses,
     neighbours,
+    repeats,
     similar_sets,
     token_archive,
     token_counts,
@@ -84,3 +85,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     return similar_sets.group_similar(read_table(spark, folder, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")

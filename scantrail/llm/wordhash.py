@@ -40,6 +40,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def hash_runs(data: np.ndarray, n: int) -> np.ndarray:
+    """The hash of each run of ``n`` bytes."""
+    up, down = _power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[1:], out=sums[1:])
+    return mixed((sums[n:] - sums[:-n]) * down[: len(data) + 1 - n])
+
+
 def byte_class(members: bytes) -> np.ndarray:
     """A table that tells for each byte whether it belongs to ``members``."""
     table = np.zeros(256, bool)
