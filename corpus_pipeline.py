@@ -33,10 +33,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one holds. A document of which
-    nothing is left goes; a character of which only a part was cut goes with it."""
+    nothing is left goes."""
     kept = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.decode("kept", "UTF-8"), "�", ""))
-    cut = docs.join(kept, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text"))
+    cut = docs.join(kept, "doc_id", "left").withColumn("text", F.coalesce("kept", "text"))
+    cut = cut.withColumn("n_chars", F.length("text"))
     return cut.where("text != ''").select(*(F.col(c).cast(t) for c, t in docs.dtypes))
 
 

@@ -319,7 +319,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated passages out of ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
-    ``kept_sha256`` and ``kept``, the bytes that are left.
+    ``kept_sha256`` of the bytes that are left, and ``kept``, these as text: a character
+    of which only a part was cut goes with it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,9 +339,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     gone = np.cumsum(depth)[:-1] > 0
                     kept = text[~gone].tobytes()
                     edges = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-                    out.append((doc_id, len(text), len(text) - len(kept), edges, hashlib.sha256(kept).hexdigest(), kept))
+                    out.append((doc_id, len(text), len(text) - len(kept), edges, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
                 names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-                types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+                types = [pa.int64()] * 4 + [pa.string(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     spans = stored(repeated_spans(docs), "spans")
@@ -348,6 +349,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "text")
         .join(spans, "doc_id", "left")
         .mapInArrow(
-            cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+            cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
         )
     )
