@@ -140,7 +140,7 @@ def identify_languages(rows: DataFrame, least: float = 0.5) -> DataFrame:
         return judged.select(
             "id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
             F.lit(None).cast("string").alias("text_language"),
-        )
+        )
     languages = F.array(*map(F.lit, names))
     best = lambda values: F.when(
         values.isNotNull(), F.element_at(languages, F.array_position(values, F.array_max(values)).cast("int"))
