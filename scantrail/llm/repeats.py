@@ -24,14 +24,16 @@ An empty table gives an empty result. Extra columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scantrail.llm.common import slices, stored, text_bytes
+from scantrail.llm.common import slices, text_bytes
 from scantrail.llm.shared_features import PACKED, by_document, homeward, shared_features
 from scantrail.llm.wordhash import hash_runs, mixed
 
@@ -45,7 +47,30 @@ OUTSIDE = 0xFF
 #: Documents from which the bounds of the merge ranges are taken.
 SAMPLE = 300
 NONE = np.iinfo(np.int64).max
-RUNS = "part int, docs array<long>, places array<long>, counts array<long>, shared binary, rest binary"
+RUNS = "part int, piece binary"
+
+
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` for a shuffle, which takes up less than half the space so."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdCompressor()
+        for batch in batches:
+            texts = [codec.compress((t.as_py() or "").encode()) for t in batch.column("text")]
+            ids = batch.column("doc_id").cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(packed, "doc_id long, text binary")
+
+
+def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of compressed documents with their plain texts, some at a time."""
+    codec = zstandard.ZstdDecompressor()
+    at = lambda batch: batch.schema.get_field_index("text")
+    for batch in batches:
+        for part in slices(batch, "text", 1_000_000):
+            texts = pa.array([codec.decompress(t.as_py()) for t in part.column("text")], pa.large_binary())
+            yield part.set_column(at(part), "text", texts)
 
 
 def _sliding(values: np.ndarray, n: int, best) -> np.ndarray:
@@ -208,13 +233,13 @@ def earliest(texts: np.ndarray, shared: np.ndarray, docs: np.ndarray) -> tuple[n
 
 def _merge_range(pieces: pa.Table, parts: int) -> pa.Table:
     """Merge the runs of one range and tell which spans of which documents go."""
-    rows = pieces.to_pylist()
-    spans = [(np.array(r["docs"], np.int64), np.array(r["places"], np.int64)) for r in rows if r["shared"] is None]
-    runs = [r for r in rows if r["shared"] is not None]
+    rows = [pickle.loads(zstandard.decompress(p.as_py())) for p in pieces.column("piece")]
+    spans = [(docs, packed) for docs, packed, _, shared, _ in rows if shared is None]
+    runs = [r for r in rows if r[3] is not None]
     if runs:
         order, shared, texts = [], bytearray(), bytearray()
-        nexts = np.cumsum([0] + [len(r["shared"]) for r in runs]).tolist()
-        for n, run, text in merged([_decoded(r["shared"], r["rest"]) for r in runs]):
+        nexts = np.cumsum([0] + [len(r[3]) for r in runs]).tolist()
+        for n, run, text in merged([_decoded(r[3], r[4]) for r in runs]):
             order.append(nexts[run])
             nexts[run] += 1
             shared.append(n)
@@ -222,9 +247,8 @@ def _merge_range(pieces: pa.Table, parts: int) -> pa.Table:
         order = np.array(order)
         texts = np.frombuffer(bytes(texts), np.uint8).reshape(-1, WIDTH)
         # Each entry stands for one document of its run, at one place or more.
-        docs = np.concatenate([np.array(r["docs"], np.int64) for r in runs])[order]
-        counts = np.concatenate([np.array(r["counts"], np.int64) for r in runs])
-        places = np.concatenate([np.array(r["places"], np.int64) for r in runs])
+        docs, places, counts = (np.concatenate([r[i] for r in runs]) for i in range(3))
+        docs = docs[order]
         first, last = earliest(texts, np.frombuffer(bytes(shared), np.uint8), docs)
         gone = np.flatnonzero(last >= first)
         begins = (np.cumsum(counts) - counts)[order][gone]
@@ -235,9 +259,10 @@ def _merge_range(pieces: pa.Table, parts: int) -> pa.Table:
     return homeward(np.concatenate([s[0] for s in spans]), np.concatenate([s[1] for s in spans]), parts)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: start << 32 | end of bytes that repeat an earlier
-    document, in no order and with overlaps. Documents without any have no row."""
+    document, in no order and with overlaps. Documents without any have no row. ``texts`` are
+    the compressed documents."""
     docs = docs.select("doc_id", "text")
     shared = shared_features(docs, anchor_features, 2_000_000).withColumnRenamed("features", "hashes")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -255,7 +280,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     bounds_of_parts = ordered[np.arange(1, parts) * len(ordered) // parts] if len(ordered) else ordered
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in restored(batches):
             for part in slices(batch, "text", 2_000_000):
                 yield from sorted_run(part)
 
@@ -264,7 +289,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         data, bounds = text_bytes(part.column("text"))
         hashes, rows, at = anchors(part.column("text"))
         lists = part.column("hashes")
-        own = np.repeat(np.arange(len(part)), pa.compute.list_value_length(lists).to_numpy()).astype(np.uint64)
+        own = np.repeat(np.arange(len(part)), pa.compute.list_value_length(lists).fill_null(0).to_numpy()).astype(np.uint64)
         salt = np.uint64(0xD6E8FEB86659FD93)
         wanted = mixed(lists.flatten().to_numpy().view(np.uint64) + own * salt)
         kept = np.isin(mixed(hashes + rows.astype(np.uint64) * salt), wanted)
@@ -297,22 +322,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             own_places = places[ends[a] : ends[b]]
             yield _piece(int(range_of[a]), docs[a:b], own_places, counts[a:b], common[a:b].tobytes(), rest.tobytes())
 
-    pieces = docs.join(shared, "doc_id").mapInArrow(runs, RUNS)
+    pieces = texts.join(shared, "doc_id", "left").mapInArrow(runs, RUNS)
     merges = pieces.groupBy("part").applyInArrow(lambda t: _merge_range(t, parts), PACKED)
     return by_document(merges).withColumnRenamed("features", "spans")
 
 
 def _piece(part: int, docs, places, counts, shared: bytes | None, rest: bytes | None) -> pa.RecordBatch:
-    longs = pa.list_(pa.int64())
-    columns = {
-        "part": pa.array([part], pa.int32()),
-        "docs": pa.array([docs], longs),
-        "places": pa.array([places], longs),
-        "counts": pa.array([counts], longs),
-        "shared": pa.array([shared], pa.binary()),
-        "rest": pa.array([rest], pa.binary()),
-    }
-    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+    """A piece of a run as one compressed value; without strings, spans already known."""
+    arrays = [None if a is None else np.asarray(a, np.int64) for a in (docs, places, counts)]
+    piece = zstandard.compress(pickle.dumps((*arrays, shared, rest)))
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([piece], pa.binary())], names=["part", "piece"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -324,7 +343,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in restored(batches):
             for part in slices(batch, "text"):
                 data, bounds = text_bytes(part.column("text"))
                 out = []
@@ -344,10 +363,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 types = [pa.int64()] * 4 + [pa.string(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    spans = stored(repeated_spans(docs), "spans")
+    # Both joins take the texts by document id, so Spark shuffles them once for both.
+    texts = compressed(docs)
     return (
-        docs.select("doc_id", "text")
-        .join(spans, "doc_id", "left")
+        texts.join(repeated_spans(docs, texts), "doc_id", "left")
         .mapInArrow(
             cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
         )
