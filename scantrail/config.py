@@ -36,9 +36,7 @@ class BuildConfig:
     trend_min_parcels: int = 20
     # Audit identity stamped on every modelled row.
     run_id: str = "local-run"
-    updated_by: str = "@data-eng"
-    # Largest row count a dimension may have and still be broadcast to every task.
-    broadcast_max_rows: int = 2_000_000
+    updated_by: str = "local"
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:

@@ -4,11 +4,9 @@ from scantrail.functions.keys import duration_hours, surrogate_key
 from scantrail.functions.parsing import first_epc, parse_instant, urn_tail, utc_date, utc_hour
 from scantrail.functions.dedup import latest_per_key
 from scantrail.functions.audit import audit_columns
-from scantrail.functions.joins import broadcast_if_bounded
 
 __all__ = [
     "audit_columns",
-    "broadcast_if_bounded",
     "duration_hours",
     "first_epc",
     "latest_per_key",

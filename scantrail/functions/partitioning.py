@@ -1,20 +1,18 @@
-"""Parallelism guard for CPU-heavy per-row work."""
+"""An explicit number of tasks for CPU-heavy per-row work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+FEED_TASKS_CONF = "spark.scantrail.feedTasks"
+
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's default parallelism when the
-    input arrives in fewer tasks than that.
+    """Deal the rows out to as many tasks as ``spark.scantrail.feedTasks`` says.
 
-    A landed file written as a single row group is read by one task; the
-    JSON work of classifying a feed (payload, open keys) would then run on
-    one core. Inputs already split into at least that many tasks are
-    returned unchanged, so large inputs pay no extra shuffle.
+    Set it where feeds land as files of a single row group, each of which one
+    task would read and classify alone. Without the setting, the scan's own
+    tasks do the work and nothing is shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    tasks = df.sparkSession.conf.get(FEED_TASKS_CONF, None)
+    return df.repartition(int(tasks)) if tasks else df

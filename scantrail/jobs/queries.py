@@ -141,7 +141,7 @@ def service_performance_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 def service_metrics_by_merchant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delivered, on-time and first-attempt counts and rates, and mean hub dwell, per merchant."""
     m = model(spark, sf_dir)
-    return metrics.service_metrics_by_merchant(m.journey, m.small_merchants)
+    return metrics.service_metrics_by_merchant(m.journey, m.dim_merchant)
 
 
 def service_metrics_by_period(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def lane_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hub_dwell_by_hub(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hub dwell statistics per sorting hub, to find hubs that hold parcels too long."""
     m = model(spark, sf_dir)
-    return metrics.hub_dwell_by_hub(m.journey_with_hub, m.small_locations, DEFAULT.long_dwell_hours)
+    return metrics.hub_dwell_by_hub(m.journey_with_hub, m.dim_location, DEFAULT.long_dwell_hours)
 
 
 def approx_dwell_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -93,8 +93,8 @@ def classify_feed(feed: DataFrame, with_payload: bool = False, with_extras: bool
     Adds ``event_ts``/``record_ts`` (parsed instants, null when unparseable)
     and ``violation``. Optionally keeps the JSON payload (for quarantine) and
     the unmapped-key map (for schema evolution); that JSON work is the
-    costly part, so the input is first spread over the cluster's cores when
-    it arrives in fewer tasks.
+    costly part, so the input is first dealt out to the number of tasks that
+    the session sets for feeds, if any.
     """
     if with_payload or with_extras:
         feed = spread(feed)

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from scantrail.operators.flatten import UNMAPPED_FIELDS, _is_owned
 
-# Upper bound on promoted columns; a payload with more distinct keys than this
-# is refused rather than silently truncated.
-MAX_PROMOTED_COLUMNS = 500
-
 
 def snake_case(name: str) -> str:
     """sensorTempC -> sensor_temp_c; source_parcelID -> source_parcel_id."""
@@ -84,11 +80,8 @@ def discover_columns(df: DataFrame, kinds_col: str = "extras_kinds") -> list[tup
         per_key.select(snake_case_column(F.col("key")).alias("column"), "key", "kinds")
         .groupBy("column")
         .agg(F.sort_array(F.collect_set("key")).alias("keys"), F.array_distinct(F.flatten(F.collect_list("kinds"))).alias("kinds"))
-        .limit(MAX_PROMOTED_COLUMNS + 1)
         .collect()
     )
-    if len(rows) > MAX_PROMOTED_COLUMNS:
-        raise ValueError(f"more than {MAX_PROMOTED_COLUMNS} distinct payload keys; refusing to promote them all")
     out = []
     for r in sorted(rows, key=lambda r: r.column):
         kinds = set(r.kinds) - {"null"}

@@ -345,12 +345,12 @@ def location_daily_throughput(scans: DataFrame, begin) -> DataFrame:
     )
 
 
-def approx_daily_active_parcels(scan_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct parcels per location and day (HyperLogLog++
-    sketches merged map-side), beside the exact scan count."""
+def approx_daily_active_parcels(scan_rows: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Approximate distinct parcels per location and day, beside the exact scan
+    count. The sketches are merged map-side and nearly exact for small groups."""
     return scan_rows.groupBy("location_gln", "event_date").agg(
         F.count(F.lit(1)).cast("long").alias("scans"),
-        F.approx_count_distinct("parcel_id", rsd).cast("double").alias("approx_parcels"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("parcel_id", lg_registers)).cast("double").alias("approx_parcels"),
     )
 
 

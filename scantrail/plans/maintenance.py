@@ -113,7 +113,7 @@ def rebuild_descendants(store: TableStore, model: Model, cfg: BuildConfig) -> di
     milestones = store.read("parcel_milestones")
     store.write("fct_parcel_journey", facts.fct_parcel_journey(m.dim_parcel, milestones, cfg.key_salt))
     journey = store.read("fct_parcel_journey")
-    store.write("service_performance_daily", facts.service_performance_daily(journey, m.small_locations, cfg.key_salt).coalesce(1))
+    store.write("service_performance_daily", facts.service_performance_daily(journey, m.dim_location, cfg.key_salt).coalesce(1))
     return {
         "parcel_milestones": milestones,
         "fct_parcel_journey": journey,
@@ -167,7 +167,7 @@ def merge_changed_journeys(stored_journey: DataFrame, model: Model, changed: Dat
     keys = changed.select("parcel_id")
     fact = model.scan_fact.join(keys, "parcel_id", "left_semi")
     parcels = model.dim_parcel.join(keys, "parcel_id", "left_semi")
-    milestones = facts.parcel_milestones(fact, model.small_steps, model.small_locations, model.cfg.history_floor)
+    milestones = facts.parcel_milestones(fact, model.dim_biz_step, model.dim_location, model.cfg.history_floor)
     fresh = facts.fct_parcel_journey(parcels, milestones, model.cfg.key_salt)
     kept = stored_journey.join(keys, "parcel_id", "left_anti")
     return kept.unionByName(fresh.select(*stored_journey.columns))

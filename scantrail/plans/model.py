@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from scantrail.config import BuildConfig
-from scantrail.functions.joins import broadcast_if_bounded
 from scantrail.operators import contract, dimensions, facts, master, staging
 from scantrail.plans.concurrent import run_all
 from scantrail.plans.store import use_shared_checkpoints
@@ -183,26 +182,6 @@ class Model:
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark, self.cfg.history_floor, self.cfg.as_of, self.salt)
 
-    def _master(self, given: DataFrame | None, feed: DataFrame | None) -> DataFrame | None:
-        return given if given is not None else feed
-
-    @cached_property
-    def small_locations(self) -> DataFrame:
-        """Location dimension, broadcast when the location master is proven small."""
-        proof = self._master(self._raw_locations, self._location_feed)
-        return broadcast_if_bounded(self.dim_location, self.cfg.broadcast_max_rows, proof)
-
-    @cached_property
-    def small_steps(self) -> DataFrame:
-        proof = self._master(self._steps, self._step_vocabulary)
-        return broadcast_if_bounded(self.dim_biz_step, self.cfg.broadcast_max_rows, proof)
-
-    @cached_property
-    def small_merchants(self) -> DataFrame:
-        """Merchant dimension; the parcel master bounds it (one merchant per parcel at most)."""
-        proof = self._master(self._raw_parcels, self._parcel_feed)
-        return broadcast_if_bounded(self.dim_merchant, self.cfg.broadcast_max_rows, proof)
-
     # -- facts ---------------------------------------------------------
     @cached_property
     def scan_fact(self) -> DataFrame:
@@ -220,12 +199,12 @@ class Model:
     @cached_property
     def milestones_with_hub(self) -> DataFrame:
         return facts.parcel_milestones(
-            self.scan_fact, self.small_steps, self.small_locations, self.cfg.history_floor, include_hub_gln=True
+            self.scan_fact, self.dim_biz_step, self.dim_location, self.cfg.history_floor, include_hub_gln=True
         )
 
     @cached_property
     def milestones(self) -> DataFrame:
-        return facts.parcel_milestones(self.scan_fact, self.small_steps, self.small_locations, self.cfg.history_floor)
+        return facts.parcel_milestones(self.scan_fact, self.dim_biz_step, self.dim_location, self.cfg.history_floor)
 
     @cached_property
     def journey(self) -> DataFrame:
@@ -237,7 +216,7 @@ class Model:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return facts.service_performance_daily(self.journey, self.small_locations, self.salt)
+        return facts.service_performance_daily(self.journey, self.dim_location, self.salt)
 
     def tables(self) -> dict[str, DataFrame]:
         """Every modelled layer by table name, for the quality checks."""
@@ -282,5 +261,5 @@ class Model:
             scan_fact=raw.scan_fact.checkpoint(),
         )
         done.__dict__["journey"] = done.journey.checkpoint()
-        done.__dict__["mart"] = facts.service_performance_daily(done.journey, done.small_locations, done.salt).checkpoint()
+        done.__dict__["mart"] = facts.service_performance_daily(done.journey, done.dim_location, done.salt).checkpoint()
         return done

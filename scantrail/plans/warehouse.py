@@ -123,7 +123,7 @@ def build_models(store: TableStore, cfg: BuildConfig) -> dict[str, DataFrame]:
     journey = facts.fct_parcel_journey(out["dim_parcel"].select(*DIM_PARCEL_COLUMNS), dims.milestones, cfg.key_salt)
     out["fct_parcel_journey"] = write_model(store, "fct_parcel_journey", journey, cfg)
     mart = facts.service_performance_daily(
-        out["fct_parcel_journey"].select(*facts.JOURNEY_COLUMNS), dims.small_locations, cfg.key_salt
+        out["fct_parcel_journey"].select(*facts.JOURNEY_COLUMNS), dims.dim_location, cfg.key_salt
     )
     out["service_performance_daily"] = write_model(store, "service_performance_daily", mart.coalesce(1), cfg)
     return out

@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from scantrail.config import BuildConfig
 from scantrail.functions.parsing import utc_date, utc_hour
 from scantrail.functions.dedup import latest_per_key
-from scantrail.functions.joins import broadcast_if_bounded
 from scantrail.operators import contract, facts
 from scantrail.plans import ingest
 from scantrail.plans.model import Model
@@ -51,12 +50,20 @@ STREAM_SCAN_ORDER = ("landing_hour", *contract.SCAN_ORDER)
 STREAM_QUARANTINE_ORDER = ("landing_hour", "feed_offset", "landed_at", "payload")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any file system that Spark reads is a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
 def scan_feed_stream(spark: SparkSession, base_dir: str, name: str = "scan_feed") -> DataFrame:
-    """Streaming read of a landed feed: ``<base>/<name>/`` (one file per
-    landing) or the single file ``<base>/<name>.parquet``."""
+    """Streaming read of a landed feed: the folder ``<base>/<name>/`` or
+    ``<base>/<name>.parquet/`` (one file per landing), or a single file of the
+    latter name."""
     path = source_path(base_dir, name)
     reader = spark.readStream.schema(SCAN_FEED_SCHEMA).option("maxFilesPerTrigger", 1)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
@@ -119,13 +126,12 @@ class ScanStream:
         replaced scans, the parcel of the stored version."""
         ids = winners.select("parcel_id")
         if self.store.exists(ingest.RAW_SCANS):
-            batch_ids = broadcast_if_bounded(winners.select("event_id"), ingest.BATCH_KEYS_BROADCAST_MAX)
+            batch_ids = winners.select("event_id")
             old = self.store.read(ingest.RAW_SCANS).select("event_id", "parcel_id").join(
                 batch_ids, "event_id", "left_semi"
             )
             ids = ids.unionByName(old.select("parcel_id"))
-        staged = self.store.stage(ids.distinct())
-        return broadcast_if_bounded(staged, ingest.BATCH_KEYS_BROADCAST_MAX)
+        return self.store.stage(ids.distinct())
 
     def _maintain(self, touched: DataFrame) -> None:
         raw = self.store.read(ingest.RAW_SCANS, merge_schema=True).join(touched, "parcel_id", "left_semi")
@@ -151,7 +157,7 @@ class ScanStream:
         if not days:
             return
         affected = self.store.read(JOURNEY).drop(PARCEL_BUCKET).filter(F.col("delivered_date").isin(*days))
-        mart = facts.service_performance_daily(affected, m.small_locations, self.cfg.key_salt)
+        mart = facts.service_performance_daily(affected, m.dim_location, self.cfg.key_salt)
         self.store.replace_partitions(MART, self.store.stage(mart), "delivered_date", days)
 
 
