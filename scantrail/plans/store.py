@@ -20,6 +20,7 @@ from the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -33,8 +34,12 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or
-    the folder the context was given with ``setCheckpointDir``."""
+    the folder the context was given with ``setCheckpointDir``. A local session
+    with neither gets a folder of its own; a cluster session is refused."""
     value = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
