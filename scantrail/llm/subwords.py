@@ -1,54 +1,56 @@
-"""Byte-level BPE ids for whole texts, read from a public vocabulary file.
+"""Byte-level BPE ids for whole texts, by the ``tokenizers`` library.
 
-The file is a ``tokenizers`` JSON file. Its vocabulary is handed to a
-rank-based encoder that gives the same ids several times faster than the
-``tokenizers`` library (tests compare the two); a text on which that encoder
-gives up, such as a million line breaks in a row, goes to the library itself.
+Such a vocabulary never joins letters with the white space or the punctuation
+after them, so a text can be cut there and its parts encoded alone. Texts repeat
+most of their parts, and the library is called once for each distinct one.
 """
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import tiktoken
 from tokenizers import Tokenizer
 
-#: The split pattern of byte-level BPE vocabularies of this family.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_characters() -> dict[str, int]:
-    """The character that such a vocabulary writes for each byte: printable
-    Latin-1 characters stand for themselves, the other bytes follow from U+0100."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    moved = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(moved)}
+#: White space, then letters up to white space or ASCII punctuation (an apostrophe
+#: may begin a contraction), or else all up to the next white space. The control
+#: characters U+001C to U+001F are white space to Python, but not to the library.
+PARTS = re.compile(
+    r"[^\S\x1c-\x1f]*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-&(-/:-@\[-`{-~]|[^\S\x1c-\x1f])|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]+"
+)
 
 
 class SubwordEncoder:
-    """Encodes texts without special tokens; their strings are ordinary text."""
+    """Encodes texts without special tokens; their strings are ordinary text.
+
+    Parts of up to ``longest`` characters are remembered until there are ``most``.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = 400_000, longest: int = 40):
+        # Spark runs one task for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
-        special = {t.content for t in self.library.get_added_tokens_decoder().values()}
-        letters = byte_characters()
-        ranks = {
-            bytes(letters[c] for c in piece): rank
-            for piece, rank in self.library.get_vocab().items()
-            if piece not in special
-        }
-        self.ranked = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of one text as unsigned 32-bit integers; null is empty."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        try:
-            return self.ranked.encode_to_numpy(text, disallowed_special=()).astype(np.uint32, copy=False)
-        except ValueError:
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        self.most, self.longest = most, longest
+        self.known: dict[str, list[int]] = {}
+
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Ids of each text as unsigned 32-bit integers; null is empty."""
+        parts = [PARTS.findall(text or "") for text in texts]
+        new = list(set(chain.from_iterable(parts)).difference(self.known))
+        found = (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False))
+        self.known.update(zip(new, found))
+        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, p)), np.uint32) for p in parts]
+        if len(self.known) > self.most:
+            self.known = {}
+        for part in new:
+            if len(part) > self.longest:
+                self.known.pop(part, None)
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -44,10 +44,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, se
         part, written, coder = TaskContext.get().partitionId(), 0, encoder(tokenizer)
         for batch in batches:
             for rows in slices(batch, "text", segment_bytes):
-                ids = []
-                for text in rows.column("text"):
-                    ids += [coder.encode(text.as_py()), np.array([end_id], np.uint32)]
-                lengths = [len(a) + 1 for a in ids[::2]]
+                ids = [np.append(a, np.uint32(end_id)) for a in coder.encode(rows.column("text").to_pylist())]
+                lengths = [len(a) for a in ids]
                 packed = pack(np.concatenate(ids))
                 yield pa.RecordBatch.from_pylist(
                     [

@@ -98,8 +98,9 @@ def pack_windows(
         whole: list[tuple] = []
         for batch in batches:
             for rows in slices(batch, "text", 1_000_000):
-                for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text")):
-                    ids = np.append(coder.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+                encoded = coder.encode(rows.column("text").to_pylist())
+                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     full = len(ids) // capacity * capacity
                     whole += [(doc_id, s, ids[s : s + capacity], len(ids)) for s in range(0, full, capacity)]
                     start = full

@@ -25,6 +25,7 @@ from scantrail.llm import (
     windows,
 )
 from scantrail.llm.common import tokenizer_file, work_folder
+from scantrail.llm.subwords import SubwordEncoder
 
 COMMON = "the cat sat on a mat and looked at rain falling over quiet hills near old stone walls".split()
 
@@ -80,6 +81,16 @@ def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_texts_cut_in_parts_have_the_ids_of_whole_texts():
+    coder = SubwordEncoder(tokenizer_file("byte_bpe_50k.json"), most=500)
+    rng = np.random.default_rng(7)
+    letters = list(" \n\t\x1c\x85\u00a0ab'sétll!?.,_-09²一\u200b\u0300")
+    odd = ["".join(rng.choice(letters, 40)) for _ in range(2000)] + ["\n" * 200_000, "we'd <|endoftext|>", "", None]
+    for _ in range(2):
+        for text, found in zip(odd, coder.encode(odd)):
+            assert found.tolist() == coder.library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_archive_gives_every_id_back(spark, docs, ids):
     path = work_folder(spark, "test")
     token_archive.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"))
