@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -40,13 +40,18 @@ class SubwordEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null is empty."""
-        parts = [PARTS.findall(text or "") for text in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self.known))
-        found = (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False))
-        self.known.update(zip(new, found))
-        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, p)), np.uint32) for p in parts]
+        return [self._encoded(text) if text else np.zeros(0, np.uint32) for text in texts]
+
+    def _encoded(self, text: str) -> np.ndarray:
+        parts = PARTS.findall(text)
+        new = list(set(parts).difference(self.known))
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            for part, e in zip(some, self.library.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = array("I", e.ids).tobytes()
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
         if len(self.known) > self.most:
-            self.known = {}
+            self.known.clear()
         for part in new:
             if len(part) > self.longest:
                 self.known.pop(part, None)
