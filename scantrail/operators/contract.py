@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from scantrail.functions.dedup import latest_per_key
 from scantrail.functions.partitioning import spread
 from scantrail.functions.parsing import parse_instant
-from scantrail.operators.evolve import extras_kinds_column
-from scantrail.operators.flatten import extras_column, flat_columns
+from scantrail.operators.flatten import extras_column, extras_kinds_column, flat_columns
 
 # Required fields, in the order the contract tests them; the first absent one is named.
 REQUIRED_FIELDS = (

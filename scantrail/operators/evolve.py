@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scantrail.operators.flatten import UNMAPPED_FIELDS, _is_owned
+from scantrail.operators.flatten import UNMAPPED_FIELDS
 
 
 def snake_case(name: str) -> str:
@@ -29,45 +29,6 @@ def snake_case_column(key: Column) -> Column:
     return F.regexp_replace(F.lower(spaced), "_+", "_")
 
 
-def json_kind(v: Column) -> Column:
-    """'number', 'boolean', 'null' or 'text' for a VARIANT value."""
-    t = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | (t == "VOID"), F.lit("null"))
-        .when(t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit("number"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("text"))
-    )
-
-
-def extras_kinds_column() -> Column:
-    """Map of each unmapped key (after owned-name renaming) to its JSON kind.
-
-    Mirrors ``flatten.extras_column`` key for key; the three unmapped EPCIS
-    columns are always text.
-    """
-    parsed = F.from_json(F.col("extra_json"), "map<string,variant>")
-    fixed_names = [k for k, _ in UNMAPPED_FIELDS]
-    parsed = F.map_filter(parsed, lambda k, v: ~k.isin(*fixed_names))
-    renamed = F.transform_keys(
-        parsed, lambda k, v: F.when(_is_owned(k), F.concat(F.lit("source_"), k)).otherwise(k)
-    )
-    kinds = F.transform_values(renamed, lambda k, v: json_kind(v))
-    fixed_entries = F.filter(
-        F.array(
-            *[
-                F.struct(F.lit(k).alias("key"), F.when(F.col(c).isNotNull(), F.lit("text")).alias("value"))
-                for k, c in UNMAPPED_FIELDS
-            ]
-        ),
-        lambda e: e["value"].isNotNull(),
-    )
-    return F.map_concat(
-        F.map_from_entries(fixed_entries),
-        F.coalesce(kinds, F.create_map().cast("map<string,string>")),
-    )
-
-
 def discover_columns(df: DataFrame, kinds_col: str = "extras_kinds") -> list[tuple[str, list[str], str]]:
     """(column, source keys, type) for every key seen in ``kinds_col``.
 

@@ -78,27 +78,71 @@ def _is_owned(key: Column) -> Column:
     return normalised.isin(*OWNED_NAMES)
 
 
-def extras_column() -> Column:
-    """Map of every unmapped payload key to its text.
+# A private-use character that marks numbers and booleans while they are read as text.
+MARK = "\ue0f1"
+JSON_STRINGS = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"]++|"'
+JSON_LITERALS = r"(-?[0-9][0-9.eE+-]*|true|false)"
+
 
-    The three unmapped EPCIS columns come first (when not null), then every
-    key of ``extra_json``: strings as is, numbers and booleans as their JSON
-    text, arrays and objects as compact JSON text. A key that would overwrite
-    a loader-owned column is renamed ``source_<key>``.
+def _extra_entries() -> Column:
+    """The keys of ``extra_json`` with their values as text, literals marked.
+
+    Literals are quoted before parsing, since the parser would write 1.10 as
+    1.1. Text that is no JSON object is kept whole under ``extra_json``.
     """
-    extra = F.from_json(F.col("extra_json"), "map<string,string>")
-    fixed_names = [k for k, _ in UNMAPPED_FIELDS]
-    # The column-derived fields take precedence over a same-named extra key.
-    extra = F.map_filter(extra, lambda k, v: ~k.isin(*fixed_names))
-    renamed = F.transform_keys(
-        extra, lambda k, v: F.when(_is_owned(k), F.concat(F.lit("source_"), k)).otherwise(k)
+    tokens = F.regexp_extract_all("extra_json", F.lit(JSON_STRINGS), F.lit(0))
+    quoted = F.transform(
+        tokens, lambda t: F.when(t.startswith('"'), t).otherwise(F.regexp_replace(t, JSON_LITERALS, f'"{MARK}$1"'))
     )
-    fixed_entries = F.filter(
+    parsed = F.map_entries(F.from_json(F.array_join(quoted, ""), "map<string,string>"))
+    whole = F.array(F.struct(F.lit("extra_json").alias("key"), F.col("extra_json").alias("value")))
+    blank = F.trim(F.coalesce("extra_json", F.lit(""))).isin("", "null")
+    return F.when(blank, F.array().cast("array<struct<key:string,value:string>>")).otherwise(F.coalesce(parsed, whole))
+
+
+def _unmapped_entries() -> Column:
+    """Every unmapped key once, under the name that it is stored by.
+
+    The three EPCIS columns come first and take precedence over a same-named
+    key. Of other keys that share a name, the last one in the text holds.
+    """
+    fixed = F.filter(
         F.array(*[F.struct(F.lit(k).alias("key"), F.col(c).alias("value")) for k, c in UNMAPPED_FIELDS]),
         lambda e: e["value"].isNotNull(),
     )
-    fixed = F.map_from_entries(fixed_entries)
-    return F.map_concat(fixed, F.coalesce(renamed, F.create_map().cast("map<string,string>")))
+    extra = F.transform(
+        F.filter(_extra_entries(), lambda e: ~e["key"].isin(*[k for k, _ in UNMAPPED_FIELDS])),
+        lambda e: F.struct(
+            F.when(_is_owned(e["key"]), F.concat(F.lit("source_"), e["key"])).otherwise(e["key"]).alias("key"),
+            e["value"].alias("value"),
+        ),
+    )
+    names = extra["key"]
+    last = F.filter(extra, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return F.concat(fixed, F.when(F.size(F.array_distinct(names)) == F.size(names), extra).otherwise(last))
+
+
+def extras_column() -> Column:
+    """Map of every unmapped payload key to its text: strings as is, numbers and
+    booleans as they are written, arrays and objects as compact JSON text. A key
+    that would overwrite a loader-owned column is renamed ``source_<key>``.
+    """
+    return F.transform_values(
+        F.map_from_entries(_unmapped_entries()),
+        lambda k, v: F.regexp_replace(F.regexp_replace(v, f'"{MARK}([^"]*)"', "$1"), f"^{MARK}", ""),
+    )
+
+
+def extras_kinds_column() -> Column:
+    """Map of each key of ``extras_column`` to its JSON kind: 'number', 'boolean',
+    'text' or 'null'."""
+    return F.transform_values(
+        F.map_from_entries(_unmapped_entries()),
+        lambda k, v: F.when(v.isNull(), "null")
+        .when(v.isin(f"{MARK}true", f"{MARK}false"), "boolean")
+        .when(v.startswith(MARK), "number")
+        .otherwise("text"),
+    )
 
 
 def passthrough_unknown_fields(feed: DataFrame) -> DataFrame:

@@ -42,7 +42,6 @@ REF_STEPS = "ref_biz_step"
 RAW_TABLES = (RAW_SCANS, RAW_QUARANTINE, RAW_PARCELS, RAW_LOCATIONS)
 
 LANDED_DATE = "landed_date"
-# Largest batch whose keys are broadcast to the merge's lookup of the stored table.
 SCAN_ORDER = contract.SCAN_ORDER
 QUARANTINE_ORDER = ("feed_offset", "landed_at", "payload")
 

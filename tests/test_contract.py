@@ -122,3 +122,22 @@ def test_raw_scans_keep_highest_offset_and_parse_times(spark):
     assert len(raw) == 1 and raw[0].feed_offset == 9
     assert raw[0].event_time.isoformat().startswith("2026-06-01T09:00:00")
     assert raw[0].landed_at is not None
+
+
+def test_extras_of_odd_payloads(spark):
+    """Made-up payloads: repeated and colliding keys, numbers as written, text that is no object."""
+    cases = {
+        '{"a":1,"a":2}': {"a": "2"},
+        '{"landed_at":"x","source_landed_at":"y"}': {"source_landed_at": "y"},
+        '{"n": 1.10, "e": 1e3, "big": 12345678901234567890.50, "t": true, "s": "1.10, \\"2\\": 3"}': {
+            "n": "1.10", "e": "1e3", "big": "12345678901234567890.50", "t": "true", "s": '1.10, "2": 3',
+        },
+        '{"o": {"x": [1.0, "2.0", false, null]}, "z": null}': {"o": '{"x":[1.0,"2.0",false,null]}', "z": None},
+        '{"cut": 1': {"extra_json": '{"cut": 1'},
+        "[1, 2]": {"extra_json": "[1, 2]"},
+        "": {},
+    }
+    rows = [{"feed_offset": i, "extra_json": text, "action": None} for i, text in enumerate(cases)]
+    found = flatten.passthrough_unknown_fields(feed(spark, *rows)).orderBy("feed_offset").collect()
+    fixed = {"eventType", "eventTimeZoneOffset"}
+    assert [{k: v for k, v in r.extras.items() if k not in fixed} for r in found] == list(cases.values())
