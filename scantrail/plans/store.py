@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+# Folder of the columns of tables without rows.
+EMPTY = "_empty"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -109,10 +111,17 @@ class TableStore:
             return False
 
     def read(self, name: str, merge_schema: bool = False) -> DataFrame:
+        """A stored table; one without any rows has the columns it was written with."""
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.path(name) if self.exists(name) else self.path(f"{EMPTY}/{name}"))
+
+    def _keep_columns(self, name: str, schema: T.StructType) -> None:
+        """Partitioned tables have no files, and so no columns, when they have no
+        rows; store the columns beside them."""
+        if not self.exists(name):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(f"{EMPTY}/{name}"))
 
     def read_or_empty(self, name: str, schema: T.StructType, merge_schema: bool = False) -> DataFrame:
         if self.exists(name):
@@ -131,6 +140,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        if partition_by:
+            self._keep_columns(name, df.schema)
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -195,6 +206,7 @@ class TableStore:
                 )
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._keep_columns(name, schema)
 
     def cleanup(self) -> None:
         """Remove the staging folders this store wrote during this run."""

@@ -11,20 +11,23 @@ Each micro-batch is applied with ``foreachBatch``:
 
 1. classify the batch once (persisted: it feeds both outputs);
 2. upsert valid scans into the raw table by ``event_id`` and rejected ones
-   into quarantine by ``quarantine_key``. Within a batch the latest landing
-   hour wins, then the highest feed offset; a later batch replaces the
-   stored row. The load id is the batch id, so a replayed batch rewrites
-   identical rows and changes nothing;
+   into quarantine by ``quarantine_key``. The latest landing hour wins, then
+   the highest feed offset, within a batch and against the stored row, so
+   files of one hour may arrive in any order;
 3. optionally recompute the milestones (and journeys) of the parcels the
    batch touched and merge them by ``parcel_id``, then rebuild the
    scorecard rows of the delivery days those journeys moved in or out of.
 
 State lives in the stored tables, not in a state store, so the stream and a
-batch rebuild read and write the same tables.
+batch rebuild read and write the same tables. The parcels that a batch touches
+and the delivery days they had before are stored before its first write. A
+batch that is replayed after a crash takes them from there, since the tables
+may already have changed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -45,8 +48,9 @@ JOURNEY = "fct_parcel_journey"
 MART = "service_performance_daily"
 PARCEL_BUCKET = "parcel_bucket"
 BUCKETS = 64
-# Within one micro-batch: the latest landing hour wins, then the highest offset.
+# The latest landing hour wins, then the highest offset.
 STREAM_SCAN_ORDER = ("landing_hour", *contract.SCAN_ORDER)
+DELIVERY_DAYS = "parcel_id string, delivered_date date"
 STREAM_QUARANTINE_ORDER = ("landing_hour", "feed_offset", "landed_at", "payload")
 
 
@@ -79,7 +83,9 @@ class ScanStream:
 
     ``maintain``: '' (raw and quarantine only), 'milestones', or 'mart'
     (milestones, journeys and the daily scorecard). ``parcels``,
-    ``locations`` and ``steps`` are the current raw master data.
+    ``locations`` and ``steps`` are the current raw master data. ``changes``
+    is the store's folder for what each batch touches; each stream checkpoint
+    has its own.
     """
 
     store: TableStore
@@ -88,6 +94,7 @@ class ScanStream:
     parcels: DataFrame | None = None
     locations: DataFrame | None = None
     steps: DataFrame | None = None
+    changes: str = "_changes"
     batches: list[int] = field(default_factory=list)
 
     def _tags(self, df: DataFrame, load_id: int, key: str) -> DataFrame:
@@ -108,32 +115,49 @@ class ScanStream:
         try:
             valid = self._tags(contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")), load_id, "event_id")
             valid = ingest._with_promoted_columns(valid)
-            winners = self.store.stage(latest_per_key(valid, ["event_id"], STREAM_SCAN_ORDER).drop("landing_hour"))
-            touched = self._touched_parcels(winners) if self.maintain else None
+            winners = self.store.stage(self._newer_than_stored(latest_per_key(valid, ["event_id"], STREAM_SCAN_ORDER)))
+            touched = self._touched(winners, int(batch_id)) if self.maintain else None
             ingest.merge_into(self.store, ingest.RAW_SCANS, winners, ["event_id"], list(ingest.SCAN_ORDER))
 
             rejected = self._tags(contract.quarantine_candidates(classified), load_id, "quarantine_key")
             q_winners = latest_per_key(rejected, ["quarantine_key"], STREAM_QUARANTINE_ORDER).drop("landing_hour")
             ingest.merge_into(self.store, ingest.RAW_QUARANTINE, q_winners, ["quarantine_key"], list(ingest.QUARANTINE_ORDER))
             if touched is not None:
-                self._maintain(touched)
+                self._maintain(*touched)
         finally:
             classified.unpersist()
         self.batches.append(int(batch_id))
 
-    def _touched_parcels(self, winners: DataFrame) -> DataFrame:
-        """Parcels whose scan set changes: the batch's parcels and, for
-        replaced scans, the parcel of the stored version."""
-        ids = winners.select("parcel_id")
+    def _newer_than_stored(self, scans: DataFrame) -> DataFrame:
+        """Scans whose stored version, if any, is not of a later landing hour or
+        a higher offset of the same hour."""
         if self.store.exists(ingest.RAW_SCANS):
-            batch_ids = winners.select("event_id")
-            old = self.store.read(ingest.RAW_SCANS).select("event_id", "parcel_id").join(
-                batch_ids, "event_id", "left_semi"
+            place = F.struct(utc_hour("landed_at").alias("hour"), "feed_offset")
+            stored = self.store.read(ingest.RAW_SCANS).select("event_id", place.alias("stored_place"))
+            stored = stored.join(scans.select("event_id"), "event_id", "left_semi")
+            scans = scans.join(stored, "event_id", "left").filter(
+                F.col("stored_place").isNull() | (place >= F.col("stored_place"))
             )
-            ids = ids.unionByName(old.select("parcel_id"))
-        return self.store.stage(ids.distinct())
-
-    def _maintain(self, touched: DataFrame) -> None:
+        return scans.drop("landing_hour", "stored_place")
+
+    def _touched(self, winners: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Parcels whose scan set changes, which are the batch's parcels and, for
+        replaced scans, the parcel of the stored version; and the delivery days
+        that these parcels have so far."""
+        parcels, days = (f"{self.changes}/{batch_id}/{name}" for name in ("parcels", "days"))
+        if not self.store.exists(days):
+            ids = winners.select("parcel_id")
+            if self.store.exists(ingest.RAW_SCANS):
+                stored = self.store.read(ingest.RAW_SCANS).select("event_id", "parcel_id")
+                old = stored.join(winners.select("event_id"), "event_id", "left_semi")
+                ids = ids.unionByName(old.select("parcel_id"))
+            self.store.write(parcels, ids.distinct())
+            before = self.store.read_or_empty(JOURNEY, DELIVERY_DAYS).select("parcel_id", "delivered_date")
+            touched = before.join(self.store.read(parcels), "parcel_id", "left_semi")
+            self.store.write(days, touched.select("delivered_date").distinct())
+        return self.store.read(parcels), self.store.read(days)
+
+    def _maintain(self, touched: DataFrame, days_before: DataFrame) -> None:
         raw = self.store.read(ingest.RAW_SCANS, merge_schema=True).join(touched, "parcel_id", "left_semi")
         m = Model(self.store.spark, self.cfg, raw_scans=raw, raw_parcels=self.parcels,
                   raw_locations=self.locations, steps=self.steps)
@@ -142,10 +166,7 @@ class ScanStream:
         _merge_buckets(self.store, MILESTONES, fresh, touched, buckets)
         if self.maintain != "mart":
             return
-        old_days = set()
-        if self.store.exists(JOURNEY):
-            old = self.store.read(JOURNEY).join(touched, "parcel_id", "left_semi")
-            old_days = {r[0] for r in old.select("delivered_date").distinct().collect()}
+        old_days = {r[0] for r in days_before.collect()}
         journeys = self.store.stage(
             facts.fct_parcel_journey(m.dim_parcel, fresh.drop(PARCEL_BUCKET), self.cfg.key_salt).withColumn(
                 PARCEL_BUCKET, _bucket()
@@ -177,6 +198,7 @@ def run_scan_stream(spark: SparkSession, base_dir: str, stream: ScanStream, chec
     ``trigger(availableNow=True)`` processes every file present at start in
     micro-batches and stops; the next run resumes from ``checkpoint``.
     """
+    stream.changes = f"_changes/{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
     query = (
         scan_feed_stream(spark, base_dir)
         .writeStream.foreachBatch(stream.process)

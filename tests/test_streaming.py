@@ -14,7 +14,7 @@ from scantrail.operators import contract, facts
 from scantrail.plans import ingest
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.store import TableStore, warehouse_root
-from scantrail.streaming.scan_stream import MART, MILESTONES, ScanStream, run_scan_stream
+from scantrail.streaming.scan_stream import JOURNEY, MART, MILESTONES, ScanStream, run_scan_stream
 
 CFG = BuildConfig()
 
@@ -60,8 +60,7 @@ def test_stream_equals_batch_and_resumes(spark, sf_small, landed_folder):
     raw = store.read(ingest.RAW_SCANS, merge_schema=True)
     assert rows(raw, contract.RAW_SCAN_COLUMNS) == rows(model.raw_scans, contract.RAW_SCAN_COLUMNS)
     assert rows(store.read(MILESTONES), facts.MILESTONE_COLUMNS) == rows(model.milestones, facts.MILESTONE_COLUMNS)
-    mart_cols = [c for c in facts.MART_COLUMNS if not c.startswith("avg_")]
-    assert rows(store.read(MART), mart_cols) == rows(model.mart, mart_cols)
+    assert rows(store.read(MART), facts.MART_COLUMNS) == rows(model.mart, facts.MART_COLUMNS)
     # A restart from the checkpoint finds nothing new and changes nothing.
     before = rows(raw, contract.RAW_SCAN_COLUMNS)
     run_scan_stream(spark, landed_folder, stream, checkpoint)
@@ -78,3 +77,48 @@ def test_replayed_batch_changes_nothing(spark, sf_small):
     stream.process(batch, 0)
     assert rows(store.read(ingest.RAW_SCANS, merge_schema=True), [*contract.RAW_SCAN_COLUMNS, "load_id"]) == first
     assert rows(store.read(MILESTONES), facts.MILESTONE_COLUMNS) == ms
+
+
+class Crash(Exception):
+    pass
+
+
+@pytest.mark.parametrize("table", [ingest.RAW_SCANS, JOURNEY])
+def test_batch_replayed_after_a_crash_gives_the_batch_result(spark, sf_small, table, monkeypatch):
+    """The second batch moves scans to other parcels and stops after it has written ``table``."""
+    store, stream = _stream_store(spark, sf_small, "mart")
+    epc = F.get("epc_list", F.lit(0))
+    feed = Sources(spark, sf_small).scan_feed.withColumn("epc", epc)
+    few = feed.select("epc").filter("epc is not null").distinct().orderBy("epc").limit(8)
+    feed = feed.join(few, "epc", "left_semi").drop("epc").coalesce(1).checkpoint()
+    stream.process(feed, 0)
+    # Made-up correction: scans of some delivered parcels turn out to belong to one other parcel.
+    later = F.col("fetched_at") + F.expr("interval 30 days")
+    moved = feed.filter("biz_step like '%deliver%' or feed_offset % 5 = 0").withColumns(
+        {"fetched_at": later, "epc_list": F.array(F.lit("urn:epc:id:sscc:QVMOVED"))}
+    )
+    replace = store.replace_partitions
+
+    def stops(name, *args, **kwargs):
+        replace(name, *args, **kwargs)
+        if name == table:
+            raise Crash
+
+    monkeypatch.setattr(store, "replace_partitions", stops)
+    with pytest.raises(Crash):
+        stream.process(moved, 1)
+    monkeypatch.setattr(store, "replace_partitions", replace)
+    stream.process(moved, 1)
+    raw = store.read(ingest.RAW_SCANS, merge_schema=True)
+    model = Model(spark, CFG, raw_scans=raw, raw_parcels=stream.parcels, raw_locations=stream.locations, steps=stream.steps)
+    assert rows(store.read(MILESTONES), facts.MILESTONE_COLUMNS) == rows(model.milestones, facts.MILESTONE_COLUMNS)
+    assert rows(store.read(MART), facts.MART_COLUMNS) == rows(model.mart, facts.MART_COLUMNS)
+
+
+def test_files_of_one_hour_may_arrive_in_any_order(spark, sf_small):
+    store, stream = _stream_store(spark, sf_small, "")
+    scans = contract.valid_scans(contract.classify_feed(Sources(spark, sf_small).scan_feed)).select("feed_offset").limit(1)
+    one = Sources(spark, sf_small).scan_feed.join(scans, "feed_offset", "left_semi").limit(1)
+    for batch, offset in enumerate((9, 4, 11)):
+        stream.process(one.withColumn("feed_offset", F.lit(offset).cast("long")), batch)
+        assert [r.feed_offset for r in store.read(ingest.RAW_SCANS).collect()] == [max(offset, 9)]
