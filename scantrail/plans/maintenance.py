@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scantrail.config import BuildConfig
+from scantrail.functions.audit import audit_columns
 from scantrail.operators import facts, staging
 from scantrail.plans.model import Model
 from scantrail.plans.store import TableStore
+from scantrail.plans.warehouse import write_model
 
 FACT = "fct_parcel_scan"
 FACT_PARTITION = "event_date"
@@ -78,7 +80,8 @@ def refresh_event_days(
     days = day_range(start, end)
     if not days:
         return []
-    write_partitioned_fact(store, fact_rows(raw_scans, cfg, start, end), days, name)
+    rows = audit_columns(fact_rows(raw_scans, cfg, start, end), "core", FACT, cfg)
+    write_partitioned_fact(store, rows, days, name)
     return days
 
 
@@ -111,13 +114,14 @@ def rebuild_descendants(store: TableStore, model: Model, cfg: BuildConfig) -> di
     )
     store.write("parcel_milestones", m.milestones)
     milestones = store.read("parcel_milestones")
-    store.write("fct_parcel_journey", facts.fct_parcel_journey(m.dim_parcel, milestones, cfg.key_salt))
-    journey = store.read("fct_parcel_journey")
-    store.write("service_performance_daily", facts.service_performance_daily(journey, m.dim_location, cfg.key_salt).coalesce(1))
+    journey = write_model(
+        store, "fct_parcel_journey", facts.fct_parcel_journey(m.dim_parcel, milestones, cfg.key_salt), cfg
+    )
+    mart = facts.service_performance_daily(journey.select(*facts.JOURNEY_COLUMNS), m.dim_location, cfg.key_salt)
     return {
         "parcel_milestones": milestones,
         "fct_parcel_journey": journey,
-        "service_performance_daily": store.read("service_performance_daily"),
+        "service_performance_daily": write_model(store, "service_performance_daily", mart.coalesce(1), cfg),
     }
 
 
@@ -203,7 +207,7 @@ def repair_late_scans(store: TableStore, raw_scans: DataFrame, model: Model, cfg
     days = sorted(r[0] for r in missing.select("event_date").distinct().collect())
     if days:
         rows = fact_rows(raw_scans, cfg).filter(F.col(FACT_PARTITION).isin(*days))
-        write_partitioned_fact(store, rows, days)
+        write_partitioned_fact(store, audit_columns(rows, "core", FACT, cfg), days)
         rebuild_descendants(store, model, cfg)
     if check_fact_covers_landed(raw_scans, store.read(FACT), cfg.history_floor).limit(1).count():
         raise RuntimeError("the scan fact still lacks landed scans after the backfill")

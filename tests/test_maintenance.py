@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
+from scantrail.functions.audit import AUDIT_COLUMNS
 from scantrail.operators import facts, governance
 from scantrail.plans import ingest, maintenance, warehouse
 from scantrail.plans.model import Model, Sources
@@ -115,3 +116,17 @@ def test_full_build_twice_gives_the_same_tables(spark, sf_small):
     audit = store.read("dim_location").select("model_path", "invocation_id").distinct().collect()
     assert [tuple(a) for a in audit] == [("dwh:core:dim_location", CFG.run_id)]
     assert "loaded_at" not in store.read("stg_parcels").columns
+    maintenance.rebuild_descendants(store, warehouse.stored_model(store, CFG), CFG)
+    for name in ("fct_parcel_journey", "service_performance_daily"):
+        assert set(AUDIT_COLUMNS) <= set(store.read(name).columns)
+
+
+def test_table_without_rows_keeps_its_columns(spark):
+    store = TableStore(spark, warehouse_root(spark))
+    rows = spark.createDataFrame([("a", 1)], "id string, day int")
+    store.write("clean", rows.limit(0), partition_by=["day"])
+    store.write("expired", rows, partition_by=["day"])
+    store.clear_partitions("expired", "day", [1])
+    for name in ("clean", "expired"):
+        table = store.read(name)
+        assert set(table.columns) == {"id", "day"} and table.count() == 0
