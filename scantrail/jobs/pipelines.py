@@ -1,8 +1,8 @@
 """Jobs that write a warehouse and return the stored result read back.
 
-Each run writes into a fresh folder under the cluster's shared
-``spark.checkpoint.dir`` (see ``plans.store.warehouse_root``), so runs never
-see each other's tables.
+Without a ``warehouse`` folder, a run writes into a fresh one under the
+cluster's shared ``spark.checkpoint.dir`` (see ``plans.store.warehouse_root``).
+Jobs that take one load only what its last run has not read yet.
 """
 
 from __future__ import annotations
@@ -24,14 +24,14 @@ EXPIRY_AS_OF = dt.date(2026, 9, 30)
 REKEY_SALT = "t"
 
 
-def new_store(spark: SparkSession) -> TableStore:
-    """A fresh warehouse folder under the shared checkpoint folder."""
-    return TableStore(spark, warehouse_root(spark))
+def new_store(spark: SparkSession, warehouse: str | None = None) -> TableStore:
+    """The tables in ``warehouse``, or in a fresh folder under the shared checkpoint folder."""
+    return TableStore(spark, warehouse or warehouse_root(spark))
 
 
-def ingest_scan_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the whole feed from cursor 0 into the raw scan and quarantine tables."""
-    store = new_store(spark)
+def ingest_scan_feed(spark: SparkSession, sf_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the feed after the warehouse's cursor into the raw scan and quarantine tables."""
+    store = new_store(spark, warehouse)
     ingest.ingest_scan_load(store, Sources(spark, sf_dir).scan_feed, DEFAULT)
     store.cleanup()
     return store.read(ingest.RAW_SCANS, merge_schema=True).select(*contract.RAW_SCAN_COLUMNS)
@@ -99,9 +99,9 @@ def load_location_master(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(ingest.RAW_LOCATIONS).select(*master.RAW_LOCATION_COLUMNS)
 
 
-def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, sf_dir: str, warehouse: str | None = None) -> DataFrame:
     """Full build with checks; returns the stored daily scorecard."""
-    store = new_store(spark)
+    store = new_store(spark, warehouse)
     result = warehouse.build_warehouse(store, Sources(spark, sf_dir), DEFAULT)
     store.cleanup()
     return store.read("service_performance_daily").select(*facts.MART_COLUMNS)
@@ -171,14 +171,19 @@ def rekey_warehouse(spark: SparkSession, sf_dir: str, salt: str = REKEY_SALT) ->
     )
 
 
-def hourly_scheduled_run(spark: SparkSession, sf_dir: str, retries: int = 2) -> DataFrame:
+def hourly_scheduled_run(
+    spark: SparkSession, sf_dir: str, warehouse: str | None = None, retries: int = 2, fail_on_checks: bool = False
+) -> DataFrame:
     """One scheduled run: ingest (retried), freshness gate, then build.
 
-    Returns the run's quality report. See ``plans.schedule.scheduled_run``.
+    Give all runs one ``warehouse``: each then resumes from its cursor and is
+    refused while another holds its lock. Returns the run's quality report; with
+    ``fail_on_checks``, failing checks end the run by name once it is stored. See
+    ``plans.schedule.scheduled_run``.
     """
     from scantrail.plans.schedule import scheduled_run
 
-    store = new_store(spark)
-    report = scheduled_run(store, Sources(spark, sf_dir), DEFAULT, retries=retries)
+    store = new_store(spark, warehouse)
+    report = scheduled_run(store, Sources(spark, sf_dir), DEFAULT, retries=retries, fail_on_checks=fail_on_checks)
     store.cleanup()
     return report

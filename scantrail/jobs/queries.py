@@ -218,6 +218,18 @@ def open_parcel_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.open_parcel_backlog(m.journey, m.stg_scans, DEFAULT.history_floor)
 
 
+def parcel_status_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What customer service sees of each parcel: status, promise, last step and location."""
+    m = model(spark, sf_dir)
+    return metrics.parcel_status_lookup(m.journey, m.stg_scans, m.steps, m.dim_location, DEFAULT.history_floor)
+
+
+def depot_daily_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each destination depot's scans, deliveries started and failed attempts per day, to plan capacity."""
+    m = model(spark, sf_dir)
+    return metrics.depot_daily_workload(m.stg_scans, m.dim_parcel, m.dim_location, DEFAULT.history_floor)
+
+
 def merchant_attribute_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type 2 history of each merchant's segment and tier, with when each was seen."""
     return metrics.merchant_attribute_versions(Sources(spark, sf_dir).parcel_feed)

@@ -341,6 +341,40 @@ OPEN_PARCEL_BACKLOG_SQL = _ALL + f"""
 SELECT location_gln, biz_step, count(*) AS parcels, min(event_ts) AS oldest_last_scan_ts
 FROM last_scan GROUP BY 1, 2"""
 
+PARCEL_STATUS_LOOKUP_SQL = _ALL + f"""
+SELECT
+    j.parcel_id,
+    CASE WHEN j.is_returned THEN 'returned' WHEN j.is_delivered THEN 'delivered' ELSE 'open' END AS status,
+    j.promised_delivery_ts,
+    s.event_ts AS last_scan_ts,
+    s.biz_step AS last_step,
+    v.step_label AS last_step_label,
+    s.location_gln AS last_location_gln,
+    l.location_name AS last_location_name
+FROM journey j
+LEFT JOIN (
+    SELECT * FROM stg WHERE event_date >= {FLOOR}
+    QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY event_ts DESC, event_id DESC) = 1
+) s ON s.parcel_id = j.parcel_id
+LEFT JOIN steps v ON v.biz_step = s.biz_step AND v.disposition = s.disposition
+LEFT JOIN dim_location l ON l.location_gln = s.location_gln
+"""
+
+DEPOT_DAILY_WORKLOAD_SQL = _ALL + f"""
+SELECT
+    p.destination_gln,
+    s.event_date,
+    any_value(l.location_name) AS depot_name,
+    count(*) AS scans,
+    count(DISTINCT CASE WHEN s.biz_step = 'shipping' THEN s.parcel_id END) AS parcels_out_for_delivery,
+    count(CASE WHEN s.biz_step = 'holding' AND s.disposition = 'non_sellable_other' THEN 1 END) AS failed_attempts
+FROM stg s
+JOIN dim_parcel p ON p.parcel_id = s.parcel_id AND p.destination_gln = s.location_gln
+LEFT JOIN dim_location l ON l.location_gln = p.destination_gln
+WHERE s.event_date >= {FLOOR}
+GROUP BY p.destination_gln, s.event_date
+"""
+
 MERCHANT_ATTRIBUTE_VERSIONS_SQL = """
 SELECT merchant_id, merchant_segment, merchant_tier, min(snapshot_at) AS first_seen,
        max(snapshot_at) AS last_seen, count(*) AS records
@@ -576,6 +610,8 @@ SELECT *, (SELECT coalesce(max(feed_offset), 0) FROM scan_feed) AS next_cursor F
 
 # Query name -> reference statement, for every job that has one.
 REFERENCE_SQL = {
+    "parcel_status_lookup": PARCEL_STATUS_LOOKUP_SQL,
+    "depot_daily_workload": DEPOT_DAILY_WORKLOAD_SQL,
     "flatten_scan_records": FLATTEN_SCAN_RECORDS_SQL,
     "classify_contract_violations": CLASSIFY_CONTRACT_VIOLATIONS_SQL,
     "ingest_scan_feed": INGEST_SCAN_FEED_SQL,

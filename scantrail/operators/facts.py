@@ -246,7 +246,8 @@ def service_performance_daily(journeys: DataFrame, locations: DataFrame, salt: s
     """Delivered parcels by delivery date, destination depot and service level.
 
     Returned and undelivered journeys are left out. Rates divide additive
-    counts by ``parcels_delivered``; means skip nulls.
+    counts by ``parcels_delivered``; means skip nulls. Depots are named after
+    the aggregate, so only its rows are joined; unknown depots drop out there.
     """
     delivered = journeys.filter(F.col("is_delivered"))
     dest = locations.select(
@@ -255,11 +256,8 @@ def service_performance_daily(journeys: DataFrame, locations: DataFrame, salt: s
         F.col("country").alias("destination_country"),
     )
     grouped = (
-        delivered.join(dest, "destination_location__fk", "inner")
-        .groupBy("delivered_date", "destination_location__fk", "service_level")
+        delivered.groupBy("delivered_date", "destination_location__fk", "service_level")
         .agg(
-            F.any_value("destination_location_name").alias("destination_location_name"),
-            F.any_value("destination_country").alias("destination_country"),
             F.count(F.lit(1)).cast("long").alias("parcels_delivered"),
             F.count_if("is_on_time").cast("long").alias("parcels_on_time"),
             F.count_if("is_first_attempt_success").cast("long").alias("parcels_first_attempt"),
@@ -269,6 +267,7 @@ def service_performance_daily(journeys: DataFrame, locations: DataFrame, salt: s
             exact_mean_hours(F.col("hub_dwell_hours")).alias("avg_hub_dwell_hours"),
             exact_mean_hours(F.col("last_mile_hours")).alias("avg_last_mile_hours"),
         )
+        .join(dest, "destination_location__fk", "inner")
     )
     n = F.col("parcels_delivered").cast("double")
     return grouped.select(

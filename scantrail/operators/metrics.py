@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scantrail.functions.parsing import utc_date
@@ -421,22 +421,39 @@ def promise_change_impact(journeys: DataFrame, first_promises: DataFrame) -> Dat
     ).filter(F.col("on_time_first") != F.col("on_time_current"))
 
 
-def scan_volume_anomalies(scan_rows: DataFrame, window_days: int = 28, z_threshold: float = 3.0, min_history_days: int = 7) -> DataFrame:
+def scan_volume_anomalies(
+    scan_rows: DataFrame,
+    window_days: int = 28,
+    z_threshold: float = 3.0,
+    min_history_days: int = 7,
+    busy_mean: float = 5.0,
+) -> DataFrame:
     """Flag location-days whose scan count is far from the location's norm.
 
-    Daily counts per location (a partial + final aggregate) are compared with
-    the mean and sample standard deviation of the same location's previous
-    ``window_days`` days, through a trailing range window over that small
-    daily table. A day is an anomaly when the location has at least
-    ``min_history_days`` days of history and the z-score exceeds the
-    threshold in either direction.
+    Daily counts are compared with the mean and sample standard deviation of the
+    same location's previous ``window_days`` days. Days without scans count as
+    zero, up to ``window_days`` after the last one with scans and to the newest
+    day of all locations. With ``min_history_days`` days of history, a day is an
+    anomaly if it lies more than ``z_threshold`` deviations from the mean (a
+    deviation under one scan is taken as one), or if it has no scans although the
+    mean is at least ``busy_mean`` (independent scans would leave fewer than one such
+    day in a hundred silent).
     """
-    from pyspark.sql import Window
-
     daily = scan_rows.groupBy("location_gln", "event_date").agg(F.count(F.lit(1)).cast("long").alias("scans"))
+    newest = F.broadcast(daily.agg(F.max("event_date").alias("newest")))
+    by_day = Window.partitionBy("location_gln").orderBy("event_date")
+    last_silent = F.least(
+        F.date_sub(F.lead("event_date").over(by_day), 1), F.date_add("event_date", window_days), F.col("newest")
+    )
+    days = daily.crossJoin(newest).withColumn("last_silent", last_silent)
+    silent = days.where("last_silent > event_date").select(
+        "location_gln",
+        F.explode(F.sequence(F.date_add("event_date", 1), F.col("last_silent"))).alias("event_date"),
+        F.lit(0).cast("long").alias("scans"),
+    )
     day_num = F.unix_date(F.col("event_date")).cast("long")
     w = Window.partitionBy("location_gln").orderBy(day_num).rangeBetween(-window_days, -1)
-    scored = daily.select(
+    scored = daily.unionByName(silent).select(
         "location_gln",
         "event_date",
         "scans",
@@ -444,8 +461,9 @@ def scan_volume_anomalies(scan_rows: DataFrame, window_days: int = 28, z_thresho
         F.stddev_samp("scans").over(w).alias("baseline_stddev"),
         F.count("scans").over(w).cast("long").alias("baseline_days"),
     )
-    z = F.try_divide(F.col("scans") - F.col("baseline_mean"), F.nullif(F.col("baseline_stddev"), F.lit(0.0)))
-    flagged = F.coalesce(F.abs(z) > F.lit(z_threshold), F.lit(False)) & (F.col("baseline_days") >= min_history_days)
+    z = (F.col("scans") - F.col("baseline_mean")) / F.greatest(F.col("baseline_stddev"), F.lit(1.0))
+    outage = (F.col("scans") == 0) & (F.col("baseline_mean") >= busy_mean)
+    flagged = (F.col("baseline_days") >= min_history_days) & ((F.abs(z) > z_threshold) | outage)
     return scored.select(
         "location_gln",
         "event_date",
@@ -454,5 +472,77 @@ def scan_volume_anomalies(scan_rows: DataFrame, window_days: int = 28, z_thresho
         "baseline_stddev",
         "baseline_days",
         z.alias("z_score"),
-        flagged.alias("is_anomaly"),
+        F.coalesce(flagged, F.lit(False)).alias("is_anomaly"),
+    )
+
+
+def parcel_status_lookup(
+    journeys: DataFrame, scans: DataFrame, steps: DataFrame, locations: DataFrame, begin
+) -> DataFrame:
+    """Each journey's status, promise, and last scan with its step and location.
+
+    The last scan has the latest event time, then the greatest event id; one that
+    lands late but happened earlier changes nothing. Steps and locations without a
+    master record keep their codes and have no label or name.
+    """
+    last = (
+        scans.filter(F.col("event_date") >= F.lit(begin))
+        .groupBy("parcel_id")
+        .agg(
+            F.max_by(
+                F.struct("event_ts", "biz_step", "disposition", "location_gln"), F.struct("event_ts", "event_id")
+            ).alias("s")
+        )
+        .select("parcel_id", "s.*")
+    )
+    status = F.when(F.col("is_returned"), "returned").when(F.col("is_delivered"), "delivered").otherwise("open")
+    names = locations.select("location_gln", F.col("location_name").alias("last_location_name"))
+    labels = steps.select("biz_step", "disposition", F.col("step_label").alias("last_step_label"))
+    return (
+        journeys.select("parcel_id", status.alias("status"), "promised_delivery_ts")
+        .join(last, "parcel_id", "left")
+        .join(labels, ["biz_step", "disposition"], "left")
+        .join(names, "location_gln", "left")
+        .select(
+            "parcel_id",
+            "status",
+            "promised_delivery_ts",
+            F.col("event_ts").alias("last_scan_ts"),
+            F.col("biz_step").alias("last_step"),
+            "last_step_label",
+            F.col("location_gln").alias("last_location_gln"),
+            "last_location_name",
+        )
+    )
+
+
+def depot_daily_workload(scans: DataFrame, parcels: DataFrame, locations: DataFrame, begin) -> DataFrame:
+    """Scans, parcels out for delivery and failed attempts per destination depot and day.
+
+    Only scans at their own parcel's destination count. A parcel that goes out
+    twice on one day counts once. Counts are first taken per parcel, so a busy
+    depot is spread over the shuffle.
+    """
+    failed = (F.col("biz_step") == "holding") & (F.col("disposition") == "non_sellable_other")
+    per_parcel = (
+        scans.filter(F.col("event_date") >= F.lit(begin))
+        .join(parcels.select("parcel_id", "destination_gln"), "parcel_id")
+        .where("location_gln = destination_gln")
+        .groupBy("parcel_id", "destination_gln", "event_date")
+        .agg(
+            F.count(F.lit(1)).alias("scans"),
+            F.count_if(F.col("biz_step") == "shipping").alias("shipped"),
+            F.count_if(failed).alias("failed"),
+        )
+    )
+    names = locations.select(F.col("location_gln").alias("destination_gln"), F.col("location_name").alias("depot_name"))
+    return (
+        per_parcel.groupBy("destination_gln", "event_date")
+        .agg(
+            F.sum("scans").alias("scans"),
+            F.count_if(F.col("shipped") > 0).alias("parcels_out_for_delivery"),
+            F.sum("failed").alias("failed_attempts"),
+        )
+        .join(names, "destination_gln", "left")
+        .select("destination_gln", "event_date", "depot_name", "scans", "parcels_out_for_delivery", "failed_attempts")
     )

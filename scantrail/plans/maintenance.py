@@ -121,7 +121,7 @@ def rebuild_descendants(store: TableStore, model: Model, cfg: BuildConfig) -> di
     return {
         "parcel_milestones": milestones,
         "fct_parcel_journey": journey,
-        "service_performance_daily": write_model(store, "service_performance_daily", mart.coalesce(1), cfg),
+        "service_performance_daily": write_model(store, "service_performance_daily", mart, cfg),
     }
 
 

@@ -3,7 +3,8 @@
 Only one run may write a warehouse at a time: the run holds a lock file in
 the warehouse folder, created atomically (``createNewFile``) and removed
 when the run ends. The gate and the build are not retried; an error-level
-freshness result stops the run before anything is modelled.
+freshness result stops the run before anything is modelled. Runs share one warehouse,
+so each reads only the feed rows after the last run's cursor.
 """
 
 from __future__ import annotations
@@ -43,7 +44,19 @@ def exclusive_run(store: TableStore, name: str = "_run.lock"):
         fs.delete(path, False)
 
 
-def scheduled_run(store: TableStore, sources: Sources, cfg: BuildConfig, retries: int = 2, backoff_seconds: float = 1.0) -> DataFrame:
+def scheduled_run(
+    store: TableStore,
+    sources: Sources,
+    cfg: BuildConfig,
+    retries: int = 2,
+    backoff_seconds: float = 1.0,
+    fail_on_checks: bool = True,
+) -> DataFrame:
+    """Run once and return the stored quality report.
+
+    Failing checks end the run with ``QualityCheckFailed``, which names them, after
+    the report is stored. Without ``fail_on_checks`` they are only logged.
+    """
     with exclusive_run(store):
         for attempt in range(retries + 1):
             try:
@@ -62,4 +75,6 @@ def scheduled_run(store: TableStore, sources: Sources, cfg: BuildConfig, retries
         report, failed = warehouse.run_checks(store, cfg)
         if failed:
             warehouse.log.warning("scheduled run %s failed checks: %s", cfg.run_id, ", ".join(failed))
+            if fail_on_checks:
+                raise quality.QualityCheckFailed(failed)
         return report.withColumn("gate_status", F.lit(gate.status))

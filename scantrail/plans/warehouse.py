@@ -125,7 +125,7 @@ def build_models(store: TableStore, cfg: BuildConfig) -> dict[str, DataFrame]:
     mart = facts.service_performance_daily(
         out["fct_parcel_journey"].select(*facts.JOURNEY_COLUMNS), dims.dim_location, cfg.key_salt
     )
-    out["service_performance_daily"] = write_model(store, "service_performance_daily", mart.coalesce(1), cfg)
+    out["service_performance_daily"] = write_model(store, "service_performance_daily", mart, cfg)
     return out
 
 

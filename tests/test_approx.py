@@ -58,4 +58,5 @@ def test_scan_volume_anomalies_score_against_history(spark, data_root):
         if len(history) >= 2:
             mean = sum(history) / len(history)
             assert abs(r.baseline_mean - mean) < 1e-9
-        assert r.is_anomaly is (r.baseline_days >= 7 and r.z_score is not None and abs(r.z_score) > 3.0)
+        outage = r.scans == 0 and r.baseline_days > 0 and r.baseline_mean >= 5.0
+        assert r.is_anomaly is (r.baseline_days >= 7 and (abs(r.z_score) > 3.0 or outage))

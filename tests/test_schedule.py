@@ -8,10 +8,12 @@ import os
 import pytest
 
 from scantrail.config import BuildConfig
+from scantrail.jobs.pipelines import hourly_scheduled_run
+from scantrail.operators.quality import QualityCheckFailed
 from scantrail.plans import ingest
 from scantrail.plans.model import Sources
 from scantrail.plans.schedule import RunInProgress, StaleSource, scheduled_run
-from scantrail.plans.store import TableStore, warehouse_root
+from scantrail.plans.store import CursorStore, TableStore, warehouse_root
 
 
 def test_second_run_is_refused_while_one_holds_the_lock(spark, sf_small):
@@ -32,5 +34,14 @@ def test_stale_feed_stops_before_modelling(spark, sf_small):
     assert store.exists(ingest.RAW_SCANS)
     assert not store.exists("fct_parcel_scan")
     # The lock is released after the failed run.
-    report = scheduled_run(store, Sources(spark, sf_small), BuildConfig()).collect()
+    report = hourly_scheduled_run(spark, sf_small, warehouse=store.root).collect()
     assert len(report) == 81 and {r.gate_status for r in report} == {"pass"}
+    # A later run resumes from the cursor, stores its report and fails by check name.
+    cursor = CursorStore(store).latest()
+    assert cursor[0] == 1 and cursor[1] > 0
+    broken = BuildConfig(max_quarantine_rate=-1.0)
+    with pytest.raises(QualityCheckFailed, match="assert_quarantine_rate_within_bounds") as failure:
+        scheduled_run(store, Sources(spark, sf_small), broken)
+    assert CursorStore(store).latest() == cursor
+    stored = store.read("quality_report").where("status = 'fail'").collect()
+    assert sorted(r.check for r in stored) == sorted(failure.value.failed)
