@@ -2,7 +2,8 @@
 
 Such a vocabulary never joins letters with the white space or the punctuation
 after them, so a text can be cut there and its parts encoded alone. Texts repeat
-most of their parts, and the library is called once for each distinct one.
+most of their parts, and the library is called once for each distinct one. Words of
+Latin letters go straight to the library's model, as it would not split them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 #: White space, then letters up to white space or ASCII punctuation (an apostrophe
 #: may begin a contraction), or else all up to the next white space. The control
@@ -23,6 +25,16 @@ PARTS = re.compile(
     r"[^\S\x1c-\x1f]*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-&(-/:-@\[-`{-~]|[^\S\x1c-\x1f])|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]+"
 )
 
+#: A word that the vocabulary's own rules don't split any further.
+WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def byte_alphabet() -> dict[int, int]:
+    """The character that stands for each byte in the vocabulary: a visible Latin-1
+    character for itself, the others in order from U+0100 on."""
+    hidden = [b for b in range(256) if b == 0x20 or not chr(b).isprintable()]
+    return {b: b for b in range(256)} | {b: 0x100 + i for i, b in enumerate(hidden)}
+
 
 class SubwordEncoder:
     """Encodes texts without special tokens; their strings are ordinary text.
@@ -36,20 +48,20 @@ class SubwordEncoder:
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.most, self.longest = most, longest
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.alphabet = byte_alphabet()
+        line_break = chr(self.alphabet[0x0A])
+        self.line_break = self.library.token_to_id(line_break)
+        self.words = Tokenizer(self.library.model)
+        self.words.pre_tokenizer = Split(line_break, "isolated")
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null is empty."""
-        return [self._encoded(text) if text else np.zeros(0, np.uint32) for text in texts]
-
-    def _encoded(self, text: str) -> np.ndarray:
-        parts = PARTS.findall(text)
-        new = list(set(parts).difference(self.known))
+        parts = [PARTS.findall(text) if text else [] for text in texts]
+        new = list(set().union(*parts).difference(self.known))
         for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for part, e in zip(some, self.library.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = array("I", e.ids).tobytes()
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
+            self._learn(new[start : start + 10_000])
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, some)), np.uint32) for some in parts]
         if len(self.known) > self.most:
             self.known.clear()
         for part in new:
@@ -57,6 +69,19 @@ class SubwordEncoder:
                 self.known.pop(part, None)
         return ids
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts: words as the lines of one text, others one by one."""
+        words = list(filter(WORD.fullmatch, parts))
+        if words:
+            lines = "\n".join(words).encode().decode("latin-1").translate(self.alphabet)
+            ids = np.array(self.words.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.uint32)
+            breaks = 4 * np.flatnonzero(ids == self.line_break)
+            data, starts, ends = ids.tobytes(), [0, *(breaks + 4).tolist()], [*breaks.tolist(), 4 * len(ids)]
+            self.known.update(zip(words, (data[a:b] for a, b in zip(starts, ends)), strict=True))
+        others = [part for part in parts if not WORD.fullmatch(part)]
+        for part, e in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[part] = array("I", e.ids).tobytes()
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> SubwordEncoder:
