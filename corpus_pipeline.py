@@ -34,8 +34,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one holds. A document of which
     nothing is left goes."""
-    kept = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
-    cut = docs.join(kept, "doc_id", "left").withColumn("text", F.coalesce("kept", "text"))
+    keys = ["doc_id", "text_key"]
+    kept = repeats.remove_repeats(docs).where("n_removed > 0").select(*keys, "kept").dropDuplicates(keys)
+    cut = docs.withColumn("text_key", repeats.text_key()).join(kept, keys, "left").withColumn("text", F.coalesce("kept", "text"))
     cut = cut.withColumn("n_chars", F.length("text"))
     return cut.where("text != ''").select(*(F.col(c).cast(t) for c, t in docs.dtypes))
 

@@ -89,4 +89,4 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that an earlier one holds."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("text_key", "kept")

@@ -17,7 +17,8 @@ cross documents.
    one answer serves all strings around the anchor; else each string is looked up.
 
 Null and empty texts, and those under ``LENGTH`` bytes, lose nothing. Rows that repeat
-a document id count as one document for each other, so they lose nothing to each other.
+a document id count as one document for each other, so they lose nothing to each other;
+where their texts differ, each is cut at its own repeats.
 An empty table gives an empty result. Extra columns are ignored.
 """
 
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scantrail.llm.common import slices, text_bytes
@@ -50,17 +51,26 @@ NONE = np.iinfo(np.int64).max
 RUNS = "part int, piece binary"
 
 
+def text_key() -> Column:
+    """Tells texts apart that stand under one ``doc_id``."""
+    return F.xxhash64("doc_id", "text")
+
+
 def compressed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` for a shuffle, which takes up less than half the space so."""
+    """``doc_id``, ``text_key`` and ``text`` for a shuffle, which takes up less than half
+    the space so."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = zstandard.ZstdCompressor()
         for batch in batches:
             texts = [codec.compress((t.as_py() or "").encode()) for t in batch.column("text")]
             ids = batch.column("doc_id").cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.binary())], names=["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays(
+                [ids, batch.column("text_key"), pa.array(texts, pa.binary())], names=["doc_id", "text_key", "text"]
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(packed, "doc_id long, text binary")
+    keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
+    return keyed.mapInArrow(packed, "doc_id long, text_key long, text binary")
 
 
 def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,14 +242,15 @@ def earliest(texts: np.ndarray, shared: np.ndarray, docs: np.ndarray) -> tuple[n
 
 
 def _merge_range(pieces: pa.Table, parts: int) -> pa.Table:
-    """Merge the runs of one range and tell which spans of which documents go."""
+    """Merge the runs of one range and tell which spans of which texts go. Each span
+    follows its document's id, in case texts of two documents have the same key."""
     rows = [pickle.loads(zstandard.decompress(p.as_py())) for p in pieces.column("piece")]
-    spans = [(docs, packed) for docs, packed, _, shared, _ in rows if shared is None]
-    runs = [r for r in rows if r[3] is not None]
+    spans = [(keys, docs, packed) for docs, keys, packed, _, shared, _ in rows if shared is None]
+    runs = [r for r in rows if r[4] is not None]
     if runs:
         order, shared, texts = [], bytearray(), bytearray()
-        nexts = np.cumsum([0] + [len(r[3]) for r in runs]).tolist()
-        for n, run, text in merged([_decoded(r[3], r[4]) for r in runs]):
+        nexts = np.cumsum([0] + [len(r[4]) for r in runs]).tolist()
+        for n, run, text in merged([_decoded(r[4], r[5]) for r in runs]):
             order.append(nexts[run])
             nexts[run] += 1
             shared.append(n)
@@ -247,24 +258,27 @@ def _merge_range(pieces: pa.Table, parts: int) -> pa.Table:
         order = np.array(order)
         texts = np.frombuffer(bytes(texts), np.uint8).reshape(-1, WIDTH)
         # Each entry stands for one document of its run, at one place or more.
-        docs, places, counts = (np.concatenate([r[i] for r in runs]) for i in range(3))
+        docs, keys, places, counts = (np.concatenate([r[i] for r in runs]) for i in range(4))
         docs = docs[order]
         first, last = earliest(texts, np.frombuffer(bytes(shared), np.uint8), docs)
         gone = np.flatnonzero(last >= first)
         begins = (np.cumsum(counts) - counts)[order][gone]
         n = counts[order][gone]
         which = np.repeat(np.arange(len(gone)), n)
-        at = places[np.repeat(begins - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-        spans.append((docs[gone][which], _span(at, first[gone][which], last[gone][which])))
-    return homeward(np.concatenate([s[0] for s in spans]), np.concatenate([s[1] for s in spans]), parts)
+        own = np.repeat(begins - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        packed = _span(places[own], first[gone][which], last[gone][which])
+        spans.append((keys[own], docs[gone][which], packed))
+    keys, docs, packed = (np.concatenate([s[i] for s in spans]) for i in range(3))
+    return homeward(np.repeat(keys, 2), np.column_stack((docs, packed)).ravel(), parts)
 
 
 def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``: start << 32 | end of bytes that repeat an earlier
-    document, in no order and with overlaps. Documents without any have no row. ``texts`` are
-    the compressed documents."""
+    """``text_key`` and ``spans``: in turns a document's id and start << 32 | end of bytes
+    that repeat an earlier document, in no order and with overlaps. Texts without any have
+    no row. ``texts`` are the compressed documents."""
     docs = docs.select("doc_id", "text")
-    shared = shared_features(docs, anchor_features, 2_000_000).withColumnRenamed("features", "hashes")
+    keyed = docs.select(text_key().alias("doc_id"), "text")
+    shared = shared_features(keyed, anchor_features, 2_000_000).toDF("text_key", "hashes")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,9 +311,10 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
         if not len(at):
             return
         texts = _contexts(data, bounds, rows, at)
-        docs, places = part.column("doc_id").to_numpy()[rows], at - bounds[rows]
+        docs, keys = (part.column(c).to_numpy()[rows] for c in ("doc_id", "text_key"))
+        places = at - bounds[rows]
         order = np.lexsort((docs, np.ascontiguousarray(texts).view(f"S{WIDTH}")[:, 0]))
-        texts, docs, places = texts[order], docs[order], places[order]
+        texts, docs, keys, places = texts[order], docs[order], keys[order], places[order]
         differs = texts[1:] != texts[:-1]
         new = np.append(True, differs.any(1))
         starts = np.flatnonzero(new)
@@ -308,9 +323,9 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
         if later.any():
             first, last = _reach(texts[later])
             ids, packed = docs[later], _span(places[later], first, last)
-            yield _piece(int(ids[0] % parts), ids, packed, None, None, None)
+            yield _piece(int(ids[0] % parts), ids, keys[later], packed, None, None, None)
         counts = np.add.reduceat(~later, starts)
-        places = places[~later]
+        keys, places = keys[~later], places[~later]
         common = np.append(0, differs[starts[1:] - 1].argmax(1)).astype(np.uint8)
         texts, docs = texts[starts], docs[starts]
         range_of = np.searchsorted(bounds_of_parts, _heads(texts), side="right")
@@ -319,17 +334,19 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
         ends = np.append(0, np.cumsum(counts))
         for a, b in zip(cuts, np.append(cuts[1:], len(docs))):
             rest = texts[a:b][np.arange(WIDTH) >= common[a:b, None]]
-            own_places = places[ends[a] : ends[b]]
-            yield _piece(int(range_of[a]), docs[a:b], own_places, counts[a:b], common[a:b].tobytes(), rest.tobytes())
+            held = slice(ends[a], ends[b])
+            yield _piece(
+                int(range_of[a]), docs[a:b], keys[held], places[held], counts[a:b], common[a:b].tobytes(), rest.tobytes()
+            )
 
-    pieces = texts.join(shared, "doc_id", "left").mapInArrow(runs, RUNS)
+    pieces = texts.join(shared, "text_key", "left").mapInArrow(runs, RUNS)
     merges = pieces.groupBy("part").applyInArrow(lambda t: _merge_range(t, parts), PACKED)
-    return by_document(merges).withColumnRenamed("features", "spans")
+    return by_document(merges).toDF("text_key", "spans")
 
 
-def _piece(part: int, docs, places, counts, shared: bytes | None, rest: bytes | None) -> pa.RecordBatch:
+def _piece(part: int, docs, keys, places, counts, shared: bytes | None, rest: bytes | None) -> pa.RecordBatch:
     """A piece of a run as one compressed value; without strings, spans already known."""
-    arrays = [None if a is None else np.asarray(a, np.int64) for a in (docs, places, counts)]
+    arrays = [None if a is None else np.asarray(a, np.int64) for a in (docs, keys, places, counts)]
     piece = zstandard.compress(pickle.dumps((*arrays, shared, rest)))
     return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([piece], pa.binary())], names=["part", "piece"])
 
@@ -337,7 +354,7 @@ def _piece(part: int, docs, places, counts, shared: bytes | None, rest: bytes |
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated passages out of ``doc_id`` and ``text``.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
+    Returns ``doc_id``, ``text_key``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
     ``kept_sha256`` of the bytes that are left, and ``kept``, these as text: a character
     of which only a part was cut goes with it.
     """
@@ -347,27 +364,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 data, bounds = text_bytes(part.column("text"))
                 out = []
-                for doc_id, spans, start, end in zip(
-                    part.column("doc_id").to_pylist(), part.column("spans"), bounds, bounds[1:]
+                for doc_id, key, spans, start, end in zip(
+                    *(part.column(c).to_pylist() for c in ("doc_id", "text_key")), part.column("spans"), bounds, bounds[1:]
                 ):
                     text, depth = data[start:end], np.zeros(end - start + 1, np.int64)
                     if spans.is_valid:
-                        packed = spans.values.to_numpy()
+                        owners, packed = spans.values.to_numpy().reshape(-1, 2).T
+                        packed = packed[owners == doc_id]
                         np.add.at(depth, packed >> 32, 1)
                         np.add.at(depth, packed & 0xFFFFFFFF, -1)
                     gone = np.cumsum(depth)[:-1] > 0
                     kept = text[~gone].tobytes()
                     edges = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-                    out.append((doc_id, len(text), len(text) - len(kept), edges, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
-                names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-                types = [pa.int64()] * 4 + [pa.string(), pa.string()]
+                    out.append((doc_id, key, len(text), len(text) - len(kept), edges, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+                names = ["doc_id", "text_key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+                types = [pa.int64()] * 5 + [pa.string(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    # Both joins take the texts by document id, so Spark shuffles them once for both.
+    # Both joins take the texts by their keys, so Spark shuffles them once for both.
     texts = compressed(docs)
     return (
-        texts.join(repeated_spans(docs, texts), "doc_id", "left")
+        texts.join(repeated_spans(docs, texts), "text_key", "left")
         .mapInArrow(
-            cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+            cut,
+            "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string",
         )
     )

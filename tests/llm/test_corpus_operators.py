@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scantrail.llm import (
     contamination,
     languages,
@@ -159,6 +160,19 @@ def test_repeats_match_a_scan_of_all_strings(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
 
 
+def test_texts_under_one_id_lose_only_their_own_repeats(spark):
+    """Made-up texts; three that differ stand under one document id, one of them twice."""
+    first, second, alone = (prose(seed, 40) for seed in (21, 22, 23))
+    rows = [(0, first), (1, second), (5, alone + first), (5, second + alone), (5, second + alone), (5, "short"), (6, "last")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.remove_repeats(docs).where("doc_id = 5").collect()
+    assert sorted(r.kept for r in found) == sorted([alone, alone, alone, "short"])
+    left = corpus_pipeline.without_repeats(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted(
+        [(0, first), (1, second), (5, alone), (5, alone), (5, alone), (5, "short"), (6, "last")]
+    )
+
+
 def test_loser_tree_merges_front_coded_runs():
     rng = np.random.default_rng(0)
     strings = [bytes(rng.integers(97, 99, 12).astype(np.uint8)) for _ in range(300)]
