@@ -2,7 +2,8 @@
 
 Vectors are assigned to the nearest of some centroids, which are fitted on a bounded
 sample; every vector is indexed. A query looks into the lists whose centroids are
-nearest to it. Within a list, vectors are rotated at random and compared in blocks of
+nearest to it. For this, one more coordinate brings all vectors to the length of the
+longest, so that the nearest ones are those with the largest inner products. Within a list, vectors are rotated at random and compared in blocks of
 columns: after each block, a partial distance so large that the whole one can hardly
 beat the query's k-th best ends the comparison (a hypothesis test, since the
 rotation makes the partial distance an unbiased estimate). What is left is scored
@@ -53,6 +54,12 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
+def lengthened(vectors: np.ndarray, length: float) -> np.ndarray:
+    """Vectors with one more coordinate that brings each to ``length``."""
+    rest = np.sqrt(np.maximum(length**2 - (vectors**2).sum(1), 0))
+    return np.column_stack((vectors, rest))
+
+
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
     """Centroids of a sample by Lloyd's algorithm, started from some of its rows."""
     centroids = np.unique(sample, axis=0)
@@ -122,22 +129,35 @@ def nearest_neighbours(
     from 1, ``vec_id`` and ``score``.
     """
     vectors, queries = usable(vectors), usable(queries)
-    size = vectors.count()
+
+    def measured(batches):
+        """Number and greatest length of the vectors of each batch."""
+        for batch in batches:
+            if len(batch):
+                longest = np.linalg.norm(matrix(batch.column("embedding")), axis=1).max()
+                yield pa.RecordBatch.from_pydict({"size": [len(batch)], "length": [float(longest)]})
+
+    whole = vectors.select("embedding").mapInArrow(measured, "size long, length double")
+    size, length = whole.agg(F.coalesce(F.sum("size"), F.lit(0)), F.max("length")).first()
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    centroids = fit_centroids(matrix(sample.column(0)), max(1, round(sqrt(size)))) if size else np.zeros((1, 1))
+    lists = max(1, round(sqrt(size)))
+    centroids = fit_centroids(lengthened(matrix(sample.column(0)), length), lists) if size else np.zeros((1, 1))
     probes = ceil(probed * len(centroids))
 
     def assigned(batches):
         """The list of each vector."""
         for batch in batches:
-            rows = matrix(batch.column("embedding"))
+            rows = lengthened(matrix(batch.column("embedding")), length)
             nearest = np.argmax(rows @ centroids.T - (centroids**2).sum(1) / 2, axis=1)
             yield batch.append_column("list", pa.array(nearest, pa.int64()))
 
     def probing(batches):
         """The lists that each query looks into."""
         for batch in batches:
-            nearness = matrix(batch.column("embedding")) @ centroids.T - (centroids**2).sum(1) / 2
+            rows = matrix(batch.column("embedding"))
+            # A query's own length doesn't change its order of the vectors.
+            rows = rows * (length / np.linalg.norm(rows, axis=1))[:, None]
+            nearness = rows @ centroids[:, :-1].T - (centroids**2).sum(1) / 2
             order = np.argsort(-nearness, axis=1, kind="stable")
             lists = pa.array(order[:, :probes].tolist(), pa.list_(pa.int64()))
             yield batch.append_column("lists", lists)

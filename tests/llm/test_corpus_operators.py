@@ -232,6 +232,18 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert found[0] == list(range(300, 320))
 
 
+def test_neighbours_recall_with_uneven_lengths(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((2000, 16)) * rng.lognormal(0, 1, (2000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect():
+        scores = vectors @ vectors[r.query_id]
+        scores[r.query_id] = -np.inf
+        hits += r.score >= np.sort(scores)[-20] - 1e-9
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_token_counts_match_plain_dynamic_programming(docs, texts):
     scores = token_counts.piece_scores(tokenizer_file("piece_bpe_32k.model"))
     words = ["walls", "wall", "w12", "rainfall", "žluť", "a"]
