@@ -125,7 +125,8 @@ def nearest_neighbours(
 
     ``queries`` are rows of ``vectors``; a query is no candidate of its own.
     There are about as many lists as the square root of the number of vectors, and
-    a query looks into the share ``probed`` of them. Returns ``query_id``, ``rank``
+    a query looks into the share ``probed`` of them, and into more if these hold fewer
+    than ``k`` others. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``.
     """
     vectors, queries = usable(vectors), usable(queries)
@@ -159,11 +160,18 @@ def nearest_neighbours(
             rows = rows * (length / np.linalg.norm(rows, axis=1))[:, None]
             nearness = rows @ centroids[:, :-1].T - (centroids**2).sum(1) / 2
             order = np.argsort(-nearness, axis=1, kind="stable")
-            lists = pa.array(order[:, :probes].tolist(), pa.list_(pa.int64()))
+            short = (np.cumsum(sizes[order], axis=1) < enough).sum(1) + 1
+            lists = [row[: max(probes, n)].tolist() for row, n in zip(order, short)]
+            lists = pa.array(lists, pa.list_(pa.int64()))
             yield batch.append_column("lists", lists)
 
     fields = "vec_id long, embedding array<double>"
     index = stored(vectors.mapInArrow(assigned, f"{fields}, list long"), "index")
+    counts = index.groupBy("list").count().collect()
+    sizes = np.zeros(len(centroids), np.int64)
+    sizes[[row["list"] for row in counts]] = [row["count"] for row in counts]
+    # Rows with a query's own id are no candidates, so as many more are needed.
+    enough = k + (index.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0)
     parts = index.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
     groups = max(1, ceil(queries.count() / part_rows))
     part = lambda key, n: F.pmod(F.xxhash64(key), n).cast("int")

@@ -244,6 +244,14 @@ def test_neighbours_recall_with_uneven_lengths(spark):
     assert hits >= 0.9 * 20 * 100
 
 
+def test_neighbours_of_few_vectors_are_all_others(spark):
+    vectors = np.random.default_rng(5).standard_normal((16, 8))
+    rows = [(min(i, 12), v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id in (0, 5)")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {0: 15, 5: 15}
+
+
 def test_token_counts_match_plain_dynamic_programming(docs, texts):
     scores = token_counts.piece_scores(tokenizer_file("piece_bpe_32k.model"))
     words = ["walls", "wall", "w12", "rainfall", "žluť", "a"]
