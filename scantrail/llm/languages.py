@@ -2,8 +2,8 @@
 
 Four kinds of evidence are combined by Bayes' rule:
 
-* the text: naive Bayes over byte trigrams, fitted on a bounded sample of rows
-  that declare their language;
+* the text: naive Bayes over byte trigrams, fitted for each language that any row
+  declares, on a bounded sample of its rows;
 * the language that the markup or the record declares;
 * the suffix of the address (``.de``);
 * the host's own mix of languages, as a prior. A host with few texts leans on its
@@ -20,6 +20,7 @@ declared language, gives rows without a language. Extra columns are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,11 +61,11 @@ def _cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return cells, bounds, sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def fit_trigrams(labelled: DataFrame, most_rows: int = 6000) -> tuple[list[str], np.ndarray]:
-    """Log probabilities of each cell for each language, from ``text`` and
-    ``declared`` of at most ``most_rows`` rows. The rows are those with the smallest
-    hashes of their ids; what reaches the driver is one table of fixed size for each
-    language."""
+def fit_trigrams(labelled: DataFrame, rows_each: int = 1500) -> tuple[list[str], np.ndarray]:
+    """Log probabilities of each cell for each declared language, from ``text`` of
+    about ``rows_each`` of its rows, or all if there are fewer. The rows are those with
+    the smallest hashes of their ids; what reaches the driver is a few tables of fixed
+    size for each language."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -75,18 +76,27 @@ def fit_trigrams(labelled: DataFrame, most_rows: int = 6000) -> tuple[list[str],
                     own = cells[bounds[at] : bounds[at + 1]]
                     sums[name] = sums.get(name, 0) + np.bincount(own[own >= 0], minlength=CELLS)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.string()), pa.array([v.astype("<i8").tobytes() for v in sums.values()], pa.binary())],
+            [
+                pa.array(list(sums), pa.string()),
+                pa.array([zlib.compress(v.astype("<i8").tobytes()) for v in sums.values()], pa.binary()),
+            ],
             names=["declared", "counts"],
         )
 
-    usable = labelled.where("declared is not null and text is not null")
-    chosen = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(most_rows).distinct()
-    # The ids are at most most_rows, so they are sent to the texts and not the
+    usable = labelled.where("declared is not null and text is not null").withColumn("place", F.xxhash64("id"))
+    # Hashes are spread evenly, so a bound on them takes a known share of the rows. The
+    # smallest one is always within it, so no language is left without a row.
+    share = F.least(F.lit(1.0), rows_each / F.count("*"))
+    bounds = usable.groupBy("declared").agg(
+        F.greatest(F.min("place").cast("double"), (share * 2 - 1) * 2.0**63).alias("last")
+    )
+    # There is one bound for each language, so they are sent to the texts and not the
     # other way round; a few tasks then count, whatever the size of the corpus.
-    sample = usable.join(F.broadcast(chosen), "id", "left_semi").select("declared", "text").repartition(8)
+    chosen = usable.join(F.broadcast(bounds), "declared").where("cast(place as double) <= last")
+    sample = chosen.select("declared", "text").repartition(8)
     total: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(counted, "declared string, counts binary").collect():
-        total[row.declared] = total.get(row.declared, 0) + np.frombuffer(row.counts, "<i8")
+        total[row.declared] = total.get(row.declared, 0) + np.frombuffer(zlib.decompress(row.counts), "<i8")
     names = sorted(total)
     if not names:
         return [], np.zeros((CELLS, 0), np.float32)

@@ -294,6 +294,16 @@ def test_languages_on_held_out_rows(spark):
     assert {r.id: r.language for r in found} == {i: ("en", "de")[i % 2] for i in range(200)} | {200: None, 201: None}
 
 
+def test_a_rare_language_is_known_in_a_large_table(spark):
+    """Made-up texts: three among many thousands declare Czech."""
+    common = spark.range(40_000).selectExpr(
+        "id", "'the cat sat on a mat and looked at rain' as text", "'en' as declared", "'a.org' as host"
+    )
+    rare = [(i, "příliš žluťoučký kůň úpěl ďábelské ódy", "cs", "b.org") for i in range(50_000, 50_003)]
+    found = languages.identify_languages(common.union(spark.createDataFrame(rare, common.schema)))
+    assert {r.language for r in found.where("id >= 50000").collect()} == {"cs"}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
