@@ -3,7 +3,7 @@
 Only DataFrame and SQL functions are used.
 
 1. Windows: a window has as many words as a benchmark item and lies where the
-   text shares a run of five words with it. A window without such a run has
+   text shares a run of five words with it (all words of a shorter item). A window without such a run has
    similarity 0, so none that matters is left out.
 2. Fingerprints: each window and item gets a 64-bit SimHash of its weighted
    shingles (runs of five words).
@@ -13,8 +13,9 @@ Only DataFrame and SQL functions are used.
 4. Verification: the exact weighted Jaccard similarity of the shingles decides.
 
 Words are runs of letters and digits in lower case. A shingle weighs as much as it
-has characters, so that strings of small words count less. Items of fewer than five
-words can't be told from chance and match nothing. Null and empty texts match
+has characters, so that strings of small words count less. An item of fewer than five
+words is a single shingle; one of under ``LEAST_BYTES`` can't be told from chance and
+matches nothing. Null and empty texts match
 nothing. Rows that repeat a document or an item give one row. Empty tables give an
 empty result. Extra columns are ignored.
 """
@@ -25,6 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
+#: Letters and digits in UTF-8 that an item of fewer words than a shingle must have: four
+#: words of six Latin letters, or a clause of eight Chinese characters.
+LEAST_BYTES = 24
 #: Bits in which a fingerprint may differ. At a similarity of 0.75, SimHashes of 64
 #: bits differ in 11 on average, with a standard deviation of 3.
 RADIUS = 19
@@ -46,21 +50,22 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def runs(column: str) -> Column:
-    """A 56-bit hash, shifted left by 8, of each run of five words."""
-    each = ", ".join(f"get({column}, i + {k})" for k in range(SHINGLE))
+def runs(column: str, length: int = SHINGLE) -> Column:
+    """A 56-bit hash, shifted left by 8, of each run of ``length`` words."""
+    each = ", ".join(f"get({column}, i + {k})" for k in range(length))
     return F.expr(
-        f"if(size({column}) >= {SHINGLE},"
-        f" transform(sequence(0, size({column}) - {SHINGLE}), i -> xxhash64({each}) & -256L), array())"
+        f"if(size({column}) >= {length},"
+        f" transform(sequence(0, size({column}) - {length}), i -> xxhash64({each}) & -256L), array())"
     )
 
 
 def weighted_shingles(column: str) -> Column:
-    """Distinct shingles; the low 8 bits of each hold its weight."""
+    """Distinct shingles, or all words as one if they are fewer; the low 8 bits of each
+    hold its weight."""
     each = ", ".join(f"get({column}, i + {k})" for k in range(SHINGLE))
-    length = " + ".join(f"length(get({column}, i + {k}))" for k in range(SHINGLE))
+    length = " + ".join(f"coalesce(length(get({column}, i + {k})), 0)" for k in range(SHINGLE))
     return F.expr(
-        f"array_distinct(transform(sequence(0, size({column}) - {SHINGLE}),"
+        f"array_distinct(transform(sequence(0, greatest(0, size({column}) - {SHINGLE})),"
         f" i -> (xxhash64({each}) & -256L) | cast(least(255, {length}) as bigint)))"
     )
 
@@ -96,17 +101,21 @@ def find_contamination(docs: DataFrame, items: DataFrame, least: float = 0.75) -
     """
     known = (
         items.select("item_id", once(words("text")).alias("item_words"))
-        .where(F.size("item_words") >= SHINGLE)
+        .where((F.size("item_words") >= SHINGLE) | (F.octet_length(F.array_join("item_words", "")) >= LEAST_BYTES))
         .distinct()
         .withColumn("item_size", F.size("item_words"))
     )
-    anchors = known.select("item_size", F.posexplode(runs("item_words")).alias("item_place", "run")).distinct()
+    short = [F.when(F.col("item_size") == n, runs("item_words", n)) for n in range(1, SHINGLE)]
+    item_runs = F.coalesce(*short, runs("item_words"))
+    anchors = known.select("item_size", F.posexplode(item_runs).alias("item_place", "run")).distinct()
     if anchors.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
         anchors = F.broadcast(anchors)
 
+    # Texts are cut in runs of fewer words only if there are items of so few.
+    lengths = [row.n for row in known.select(F.least("item_size", F.lit(SHINGLE)).alias("n")).distinct().collect()]
     windows = (
         docs.select("doc_id", once(words("text")).alias("words"))
-        .withColumn("runs", once(runs("words")))
+        .withColumn("runs", F.explode(F.array(*(runs("words", n) for n in sorted(lengths) or [SHINGLE]))))
         .select("doc_id", "words", F.posexplode("runs").alias("place", "run"))
         .join(anchors, "run")
         .withColumn("first_word", F.greatest(F.lit(0), F.col("place") - F.col("item_place")))

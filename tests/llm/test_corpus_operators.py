@@ -212,6 +212,15 @@ def test_contamination_finds_exact_and_changed_passages(spark, docs, texts):
     assert all((r.similarity == 1) == (r.item_id == 0) for r in found)
 
 
+def test_contamination_finds_copies_of_items_of_few_words(spark):
+    clause = "床前明月光疑是地上霜"
+    rows = [(1, f"某人说，{clause}。"), (2, "Some Extraordinarily complicated thermodynamics!"), (3, "of the and"), (4, prose(31, 50))]
+    items = [(0, clause), (1, "extraordinarily complicated thermodynamics"), (2, "of the and")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words, r.similarity) for r in found} == {(1, 0, 1, 1, 1), (2, 1, 1, 3, 1)}
+
+
 def test_neighbours_recall_and_exact_scores(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((600, 24))
