@@ -15,7 +15,8 @@ from scantrail.config import BuildConfig
 from scantrail.operators import contract, facts, governance, master, quality
 from scantrail.operators.evolve import evolved_raw_scans
 from scantrail.functions.parsing import utc_date
-from scantrail.plans import ingest, maintenance, warehouse
+from scantrail.plans import ingest, maintenance
+from scantrail.plans import warehouse as builds
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.store import TableStore, warehouse_root
 
@@ -102,7 +103,7 @@ def load_location_master(spark: SparkSession, sf_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, sf_dir: str, warehouse: str | None = None) -> DataFrame:
     """Full build with checks; returns the stored daily scorecard."""
     store = new_store(spark, warehouse)
-    result = warehouse.build_warehouse(store, Sources(spark, sf_dir), DEFAULT)
+    builds.build_warehouse(store, Sources(spark, sf_dir), DEFAULT)
     store.cleanup()
     return store.read("service_performance_daily").select(*facts.MART_COLUMNS)
 
@@ -164,7 +165,7 @@ def rekey_warehouse(spark: SparkSession, sf_dir: str, salt: str = REKEY_SALT) ->
     probe_fact = maintenance.fact_rows(raw, cfg)
     if quality.check_raw_covers_history(raw, probe_fact, cfg.history_floor).limit(1).count():
         raise RuntimeError("raw scans do not cover the history floor; a full rekey would drop history")
-    warehouse.build_models(store, cfg)
+    builds.build_models(store, cfg)
     store.cleanup()
     return store.read("fct_parcel_scan").select(
         "event_id", "scan__sk", "parcel__fk", "location__fk", "biz_step__fk", "date__fk"
