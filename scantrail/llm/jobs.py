@@ -10,6 +10,7 @@ from scantrail.llm import (
     languages,
     licenses,
     neighbours,
+    quality_votes,
     repeats,
     similar_sets,
     token_archive,
@@ -90,3 +91,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that an earlier one holds."""
     return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("text_key", "kept")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep, by the weighed votes of quality rules."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_votes.judge_quality(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "good_probability")
