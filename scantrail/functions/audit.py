@@ -10,20 +10,17 @@ from scantrail.config import BuildConfig
 AUDIT_COLUMNS = ("loaded_at", "updated_by", "model_path", "invocation_id")
 
 
-def audit_columns(df: DataFrame, layer: str, model: str, cfg: BuildConfig, is_view: bool = False) -> DataFrame:
-    """Append build time (stored tables only), updater, model path and run id.
+def audit_columns(df: DataFrame, layer: str, model: str, cfg: BuildConfig) -> DataFrame:
+    """Append build time, updater, model path and run id.
 
     The build time is the run's ``as_of``, not the wall clock, so a rebuild
     with the same config writes identical rows.
     """
-    cols = {}
-    if not is_view:
-        cols["loaded_at"] = F.lit(cfg.as_of).cast("timestamp")
-    cols["updated_by"] = F.lit(cfg.updated_by)
-    cols["model_path"] = F.lit(f"dwh:{layer}:{model}")
-    cols["invocation_id"] = F.lit(cfg.run_id)
-    return df.withColumns(cols)
-
-
-def without_audit(df: DataFrame) -> DataFrame:
-    return df.drop(*AUDIT_COLUMNS)
+    return df.withColumns(
+        {
+            "loaded_at": F.lit(cfg.as_of).cast("timestamp"),
+            "updated_by": F.lit(cfg.updated_by),
+            "model_path": F.lit(f"dwh:{layer}:{model}"),
+            "invocation_id": F.lit(cfg.run_id),
+        }
+    )

@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -26,8 +31,7 @@ def latest_per_key(
     a final tie between fully equal orderings means the rows are copies.
     """
     keys = list(keys)
-    payload_cols = [c for c in df.columns if c not in keys]
-    order = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order_by)])
-    value = F.struct(*[F.col(c) for c in payload_cols])
-    winners = df.groupBy(*keys).agg(F.max_by(value, order).alias("_w"))
-    return winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload_cols]).select(*df.columns)
+    order = F.struct(*[(named(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order_by)])
+    value = F.struct(*[named(c) for c in df.columns if c not in keys])
+    winners = df.groupBy(*map(named, keys)).agg(F.max_by(value, order).alias("_w"))
+    return winners.select(*[named(c) if c in keys else F.col("_w").getField(c).alias(c) for c in df.columns])

@@ -68,8 +68,8 @@ def build_quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evolve_raw_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored raw scans with every unmapped payload key as a typed column.
 
-    The load stores each new key as a text column (older rows read null);
-    types are decided here over the whole table: double when every value was
+    The load keeps each row's keys in a map. Columns and their types are decided
+    here over the whole table, and rows without a key read null: double when every value was
     a JSON number, boolean when every one was a boolean, else text.
     """
     store = new_store(spark)

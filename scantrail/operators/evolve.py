@@ -75,7 +75,7 @@ def evolve_raw_schema(raw: DataFrame, extras_col: str = "extras", kinds_col: str
 
 def evolved_raw_scans(raw: DataFrame, keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Stored raw scans with every promoted payload key typed over the whole
-    table. Loads store promoted keys as text; the types are decided here."""
+    table. Loads keep the keys in a map; columns and types are decided here."""
     columns = discover_columns(raw, "extras_kinds")
     # The unmapped EPCIS fields come first, then other payload keys by name.
     first = [c for _, c in UNMAPPED_FIELDS]

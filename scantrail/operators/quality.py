@@ -264,8 +264,7 @@ class ColumnCheck:
 
     @property
     def name(self) -> str:
-        suffix = f"__{self.parent}" if self.kind == "relationships" else ""
-        return f"{self.kind}_{self.model}_{self.column}{suffix}"
+        return f"{self.kind}_{self.model}_{self.column}"
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -410,21 +409,21 @@ def singular_checks(tables: dict[str, DataFrame], begin: dt.date, max_rate: floa
     """The nine warehouse invariants."""
     t = tables
     return [
-        Check("assert_quarantine_rate_within_bounds", "raw_scan_events",
+        Check("check_quarantine_rate", "raw_scan_events",
               check_quarantine_rate(t["raw_scan_events"], t["raw_scan_events_quarantine"], max_rate)),
-        Check("assert_scan_fact_covers_landed_events", "fct_parcel_scan",
+        Check("check_fact_covers_landed", "fct_parcel_scan",
               check_fact_covers_landed(t["raw_scan_events"], t["fct_parcel_scan"], begin)),
-        Check("assert_raw_covers_history_floor", "raw_scan_events",
+        Check("check_raw_covers_history", "raw_scan_events",
               check_raw_covers_history(t["raw_scan_events"], t["fct_parcel_scan"], begin)),
-        Check("assert_scanned_parcels_have_journeys", "fct_parcel_journey",
+        Check("check_scanned_have_journeys", "fct_parcel_journey",
               check_scanned_have_journeys(t["stg_parcels"], t["fct_parcel_scan"], t["fct_parcel_journey"])),
-        Check("assert_journey_agrees_with_scan_fact", "fct_parcel_journey",
+        Check("check_journey_scan_counts", "fct_parcel_journey",
               check_journey_scan_counts(t["fct_parcel_scan"], t["fct_parcel_journey"], begin)),
-        Check("assert_journey_milestones_ordered", "fct_parcel_journey", check_milestone_order(t["fct_parcel_journey"])),
-        Check("assert_every_parcel_has_terminal_or_open_journey", "fct_parcel_journey",
+        Check("check_milestone_order", "fct_parcel_journey", check_milestone_order(t["fct_parcel_journey"])),
+        Check("check_lost_parcels", "fct_parcel_journey",
               check_lost_parcels(t["fct_parcel_journey"], lost_days)),
-        Check("assert_service_rates_within_bounds", "service_performance_daily", check_rate_bounds(t["service_performance_daily"])),
-        Check("assert_parcel_id_not_recoverable", "fct_parcel_scan", check_identifier_leak(t["fct_parcel_scan"])),
+        Check("check_rate_bounds", "service_performance_daily", check_rate_bounds(t["service_performance_daily"])),
+        Check("check_identifier_leak", "fct_parcel_scan", check_identifier_leak(t["fct_parcel_scan"])),
     ]
 
 

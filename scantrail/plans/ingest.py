@@ -12,6 +12,10 @@ Steps, in order:
    have committed. A failure before step 4 leaves the cursor where it was,
    and the keyed merges make the retried load converge.
 
+Payload keys that the contract does not name are kept in the ``extras`` map of
+each row, whatever they are called and however many there are; ``operators.evolve``
+turns them into typed columns on reading.
+
 Every stored row carries the load id that wrote it and a deterministic row
 id. A rerun on an unchanged feed reads nothing new and changes nothing.
 """
@@ -29,7 +33,6 @@ from scantrail.config import BuildConfig
 from scantrail.functions.dedup import latest_per_key
 from scantrail.functions.parsing import utc_date
 from scantrail.operators import contract, master
-from scantrail.operators.evolve import discover_columns, promoted_value
 from scantrail.plans.concurrent import run_all
 from scantrail.plans.store import CursorStore, TableStore
 from scantrail.sources.cursor import feed_after_cursor
@@ -52,6 +55,8 @@ class LoadResult:
     since_offset: int
     next_offset: int
     rows_read: int
+    scans_added: int = 0
+    quarantined_added: int = 0
 
 
 def _row_id(load_id: int, *key_cols: str) -> Column:
@@ -65,41 +70,31 @@ def merge_into(
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     partition_col: str = LANDED_DATE,
-) -> None:
+) -> int:
     """Upsert ``batch`` into a stored table partitioned by landing day.
 
     The batch is reduced to one winner per key and staged. Only partitions
     that receive a winner or hold a row it replaces are rewritten; a replaced
-    row's old partition is rewritten without it.
+    row's old partition is rewritten without it. Returns how many keys are new.
     """
     if not store.exists(name):
         # First load: the winners are the table.
         store.write(name, latest_per_key(batch, keys, order_by), partition_by=[partition_col])
-        return
+        return store.read(name).count()
     winners = store.stage(latest_per_key(batch, keys, order_by))
     if winners.isEmpty():
-        return
+        return 0
     target = store.read(name, merge_schema=True)
     batch_keys = winners.select(*keys)
-    replaced_parts = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi").select(partition_col)
-    touched = sorted(
-        r[0] for r in replaced_parts.union(winners.select(partition_col)).distinct().collect()
+    replaced = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi")
+    changes = replaced.select(partition_col, F.lit(-1).alias("added")).union(
+        winners.select(partition_col, F.lit(1).alias("added"))
     )
-    kept = target.filter(F.col(partition_col).isin(*touched)).join(batch_keys, list(keys), "left_anti")
+    touched = {day: added for day, added in changes.groupBy(partition_col).agg(F.sum("added")).collect()}
+    kept = target.filter(F.col(partition_col).isin(*sorted(touched))).join(batch_keys, list(keys), "left_anti")
     new_content = store.stage(kept.unionByName(winners, allowMissingColumns=True))
-    store.replace_partitions(name, new_content, partition_col, touched)
-
-
-def _with_promoted_columns(df: DataFrame) -> DataFrame:
-    """Add a text column per unmapped payload key seen in this batch.
-
-    Promoted columns are stored as text so loads never disagree on a type;
-    ``evolve_raw_schema`` types them over the whole table on read.
-    """
-    columns = discover_columns(df, "extras_kinds")
-    reserved = set(df.columns)
-    added = {name: promoted_value(keys, "string") for name, keys, _ in columns if name not in reserved}
-    return df.withColumns(added) if added else df
+    store.replace_partitions(name, new_content, partition_col, sorted(touched))
+    return sum(touched.values())
 
 
 def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> LoadResult:
@@ -124,7 +119,6 @@ def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> Lo
                 LANDED_DATE: utc_date("landed_at"),
             }
         )
-        valid = _with_promoted_columns(valid)
 
         rejected = contract.quarantine_candidates(classified).withColumns(
             {
@@ -140,7 +134,7 @@ def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> Lo
             unpositioned = rejected.filter(F.col("feed_offset").isNull()).join(stored_keys, "quarantine_key", "left_anti")
             rejected = positioned.unionByName(unpositioned)
         # The two tables are independent: merge them at the same time.
-        run_all(
+        added = run_all(
             {
                 RAW_SCANS: lambda: merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER)),
                 RAW_QUARANTINE: lambda: merge_into(
@@ -153,7 +147,7 @@ def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> Lo
 
     if next_offset != since:
         cursor.commit(load_id, next_offset, rows_read)
-    return LoadResult(load_id, since, next_offset, rows_read)
+    return LoadResult(load_id, since, next_offset, rows_read, added[RAW_SCANS], added[RAW_QUARANTINE])
 
 
 def load_master_tables(store: TableStore, parcel_feed: DataFrame, location_feed: DataFrame, steps: DataFrame) -> None:
@@ -189,4 +183,4 @@ def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) ->
             LANDED_DATE: utc_date("landed_at"),
         }
     )
-    merge_into(store, RAW_SCANS, _with_promoted_columns(valid), ["event_id"], list(SCAN_ORDER))
+    merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER))

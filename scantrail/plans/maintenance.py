@@ -27,7 +27,7 @@ from scantrail.functions.audit import audit_columns
 from scantrail.operators import facts, staging
 from scantrail.plans.model import Model
 from scantrail.plans.store import TableStore
-from scantrail.plans.warehouse import write_model
+from scantrail.plans.warehouse import within_days, write_model
 
 FACT = "fct_parcel_scan"
 FACT_PARTITION = "event_date"
@@ -47,6 +47,8 @@ def lookback_window(as_of: dt.date | dt.datetime, lookback_days: int) -> tuple[d
 
 def fact_rows(raw_scans: DataFrame, cfg: BuildConfig, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Scan fact rows built from raw scans, optionally for event days in [start, end)."""
+    if start is not None and end is not None:
+        raw_scans = within_days(raw_scans, [start, end - dt.timedelta(days=1)])
     fact = facts.fct_parcel_scan(staging.stage_scan_events(raw_scans), cfg.key_salt, cfg.history_floor)
     if start is not None:
         fact = fact.filter(F.col(FACT_PARTITION) >= F.lit(start))

@@ -10,9 +10,11 @@ DataFrames; maintenance jobs substitute stored tables for some layers.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
 from scantrail.operators import contract, dimensions, facts, master, staging
@@ -22,14 +24,21 @@ from scantrail.sources.tables import read_source
 
 
 class Sources:
-    """The five landed tables under one directory, read lazily."""
+    """The five landed tables under one directory, read lazily.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``before``, feeds hold only what had landed by then, so that a past state of
+    the warehouse can be built again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, before: dt.datetime | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.before = before
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.base_dir, name)
+        rows = read_source(self.spark, self.base_dir, name)
+        landed = {"fetched_at", "snapshot_at"} & set(rows.columns)
+        return rows.filter(F.col(*landed) < F.lit(self.before)) if self.before and landed else rows
 
     @cached_property
     def scan_feed(self) -> DataFrame:

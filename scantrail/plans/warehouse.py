@@ -1,26 +1,33 @@
-"""The full build: raw loads, staging, dimensions, facts, journey, mart,
-then every check.
+"""Builds: staging, dimensions, facts, journey, mart, then every check.
 
 Each modelled table is written once and later layers read the written
 copy, which cuts the lineage between layers: a lost executor recomputes
-from the nearest stored table, not from the landed feed. The scan fact is
-partitioned by event day and clustered by (parcel_id, biz_step__fk) within
-each day's files, so day filters prune partitions and parcel lookups skip
-row groups by min/max.
+from the nearest stored table, not from the landed feed. Staged scans and the
+scan fact are partitioned by event day, the fact clustered by (parcel_id,
+biz_step__fk) within each day's files, so day filters prune partitions and
+parcel lookups skip row groups by min/max.
+
+Modelled tables outlive the raw rows that they came from. A recent build
+replaces only some event days of the scans and keeps dimension rows whose raw
+record has expired; a full build is refused once raw lacks a scan that the
+stored fact holds.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
 from scantrail.functions.audit import audit_columns
 from scantrail.operators import facts, quality
 from scantrail.plans import ingest
-from scantrail.operators.staging import STG_SCAN_COLUMNS
+from scantrail.operators.staging import STG_SCAN_COLUMNS, stage_scan_events
 from scantrail.plans.concurrent import run_all
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.store import TableStore
@@ -30,22 +37,29 @@ log = logging.getLogger(__name__)
 FACT_PARTITION = "event_date"
 FACT_CLUSTER = ("parcel_id", "biz_step__fk")
 
-# table -> (layer, is_view) for audit columns
+# Table: its layer and, where rows must outlive their raw record, its key.
 MODELS = {
-    "stg_scan_events": ("staging", True),
-    "stg_parcels": ("staging", True),
-    "stg_locations": ("staging", True),
-    "stg_quarantine": ("staging", True),
-    "dim_date": ("core", False),
-    "dim_location": ("core", False),
-    "dim_biz_step": ("core", False),
-    "dim_merchant": ("core", False),
-    "dim_parcel": ("core", False),
-    "fct_parcel_scan": ("core", False),
-    "fct_parcel_journey": ("core", False),
-    "service_performance_daily": ("marts", False),
+    "stg_scan_events": ("staging", None),
+    "stg_parcels": ("staging", "parcel_id"),
+    "stg_locations": ("staging", "location_gln"),
+    "stg_quarantine": ("staging", "quarantine_key"),
+    "dim_date": ("core", None),
+    "dim_location": ("core", "location__sk"),
+    "dim_biz_step": ("core", None),
+    "dim_merchant": ("core", "merchant__sk"),
+    "dim_parcel": ("core", "parcel__sk"),
+    "fct_parcel_scan": ("core", None),
+    "fct_parcel_journey": ("core", None),
+    "service_performance_daily": ("marts", None),
 }
 
+REPORT = "quality_report"
+HISTORY = "quality_report_history"
+
+
+class HistoryLost(RuntimeError):
+    """Raised when a full build would drop scans whose raw rows have expired."""
+
 
 @dataclass
 class BuildResult:
@@ -72,63 +86,91 @@ def stored_model(store: TableStore, cfg: BuildConfig) -> Model:
 
 
 def write_model(store: TableStore, name: str, df: DataFrame, cfg: BuildConfig, **kwargs) -> DataFrame:
-    layer, is_view = MODELS[name]
-    store.write(name, audit_columns(df, layer, name, cfg, is_view=is_view), **kwargs)
+    store.write(name, audit_columns(df, MODELS[name][0], name, cfg), **kwargs)
+    return store.read(name)
+
+
+def update_model(store: TableStore, name: str, df: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """Write a table anew, but keep stored rows whose key ``df`` no longer has."""
+    layer, key = MODELS[name]
+    rows = audit_columns(df, layer, name, cfg)
+    if key and store.exists(name):
+        expired = store.read(name).join(df.select(key), key, "left_anti")
+        rows = store.stage(rows.unionByName(expired, allowMissingColumns=True))
+    store.write(name, rows)
     return store.read(name)
 
 
-def build_models(store: TableStore, cfg: BuildConfig) -> dict[str, DataFrame]:
+def refuse_losing_history(store: TableStore, raw_scans: DataFrame) -> None:
+    """A full build takes the scan fact from raw alone, so raw must still hold every
+    scan of the stored fact."""
+    if store.exists("fct_parcel_scan"):
+        lost = store.read("fct_parcel_scan").join(raw_scans.select("event_id"), "event_id", "left_anti")
+        days = [r.event_date.isoformat() for r in lost.select("event_date").distinct().orderBy("event_date").limit(5).collect()]
+        if days:
+            raise HistoryLost(f"raw scans no longer cover the stored history (first days: {', '.join(days)}); build recent days only")
+
+
+def build_models(
+    store: TableStore, cfg: BuildConfig, days: Sequence[dt.date] | None = None
+) -> dict[str, DataFrame]:
     """Write staging, dimensions, facts and mart from the stored raw tables.
 
+    With ``days``, only these event days of the staged scans and the scan fact are
+    replaced; all else follows from the stored tables and so keeps what raw has lost.
     Returns the stored tables, read back, keyed by name.
     """
     m = stored_model(store, cfg)
-    out: dict[str, DataFrame] = {}
-    staging_layer = {
-        "stg_scan_events": m.stg_scans,
-        "stg_parcels": m.stg_parcels,
-        "stg_locations": m.stg_locations,
-        "stg_quarantine": m.stg_quarantine,
+    write = write_model if days is None else update_model
+    if days is None:
+        refuse_losing_history(store, m.raw_scans)
+
+    def scans(name: str, rows: DataFrame, sort_within: Sequence[str] = ()) -> DataFrame:
+        if days is None:
+            return write_model(store, name, rows, cfg, partition_by=[FACT_PARTITION], sort_within=sort_within)
+        replaced = audit_columns(rows.filter(F.col(FACT_PARTITION).isin(*days)), MODELS[name][0], name, cfg)
+        store.replace_partitions(name, replaced, FACT_PARTITION, days, sort_within=sort_within)
+        return store.read(name)
+
+    staging_layer: dict[str, Callable[[], DataFrame]] = {
+        "stg_scan_events": lambda: scans("stg_scan_events", stage_scan_events(within_days(m.raw_scans, days))),
+        "stg_parcels": lambda: write(store, "stg_parcels", m.stg_parcels, cfg),
+        "stg_locations": lambda: write(store, "stg_locations", m.stg_locations, cfg),
+        "stg_quarantine": lambda: write(store, "stg_quarantine", m.stg_quarantine, cfg),
     }
-    out.update(run_all({n: (lambda n=n, df=df: write_model(store, n, df, cfg)) for n, df in staging_layer.items()}))
-    staged = Model(
-        store.spark,
-        cfg,
-        raw_scans=m.raw_scans,
-        quarantine=m.quarantine,
-        raw_parcels=m.raw_parcels,
-        raw_locations=m.raw_locations,
-        steps=m.steps,
-    )
-    fact = facts.fct_parcel_scan(out["stg_scan_events"].select(*STG_SCAN_COLUMNS), cfg.key_salt, cfg.history_floor)
+    out = run_all(staging_layer)
+    staged = out["stg_scan_events"].select(*STG_SCAN_COLUMNS)
+    fact = facts.fct_parcel_scan(staged, cfg.key_salt, cfg.history_floor)
     model_layer = {
-        "dim_date": lambda: write_model(store, "dim_date", staged.dim_date.coalesce(1), cfg),
-        "dim_location": lambda: write_model(store, "dim_location", staged.dim_location, cfg),
-        "dim_biz_step": lambda: write_model(store, "dim_biz_step", staged.dim_biz_step.coalesce(1), cfg),
-        "dim_merchant": lambda: write_model(store, "dim_merchant", staged.dim_merchant, cfg),
-        "dim_parcel": lambda: write_model(store, "dim_parcel", staged.dim_parcel, cfg),
-        "fct_parcel_scan": lambda: write_model(
-            store, "fct_parcel_scan", fact, cfg, partition_by=[FACT_PARTITION], sort_within=FACT_CLUSTER
-        ),
+        "dim_date": lambda: write_model(store, "dim_date", m.dim_date.coalesce(1), cfg),
+        "dim_location": lambda: write(store, "dim_location", m.dim_location, cfg),
+        "dim_biz_step": lambda: write_model(store, "dim_biz_step", m.dim_biz_step.coalesce(1), cfg),
+        "dim_merchant": lambda: write(store, "dim_merchant", m.dim_merchant, cfg),
+        "dim_parcel": lambda: write(store, "dim_parcel", m.dim_parcel, cfg),
+        "fct_parcel_scan": lambda: scans("fct_parcel_scan", fact, FACT_CLUSTER),
     }
     out.update(run_all(model_layer))
-    dims = Model(
-        store.spark,
-        cfg,
-        scan_fact=out["fct_parcel_scan"],
-        raw_parcels=m.raw_parcels,
-        raw_locations=m.raw_locations,
-        steps=m.steps,
+    milestones = facts.parcel_milestones(
+        out["fct_parcel_scan"], out["dim_biz_step"], out["dim_location"], cfg.history_floor
     )
-    journey = facts.fct_parcel_journey(out["dim_parcel"].select(*DIM_PARCEL_COLUMNS), dims.milestones, cfg.key_salt)
+    journey = facts.fct_parcel_journey(out["dim_parcel"].select(*DIM_PARCEL_COLUMNS), milestones, cfg.key_salt)
     out["fct_parcel_journey"] = write_model(store, "fct_parcel_journey", journey, cfg)
     mart = facts.service_performance_daily(
-        out["fct_parcel_journey"].select(*facts.JOURNEY_COLUMNS), dims.dim_location, cfg.key_salt
+        out["fct_parcel_journey"].select(*facts.JOURNEY_COLUMNS), out["dim_location"], cfg.key_salt
     )
     out["service_performance_daily"] = write_model(store, "service_performance_daily", mart, cfg)
     return out
 
 
+def within_days(raw_scans: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
+    """Raw scans from the first to the last of ``days``, by a filter that reaches the files."""
+    if not days:
+        return raw_scans
+    start = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(max(days), dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    return raw_scans.filter((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+
+
 DIM_PARCEL_COLUMNS = (
     "parcel__sk",
     "merchant__fk",
@@ -151,24 +193,46 @@ def stored_tables(store: TableStore) -> dict[str, DataFrame]:
     return tables
 
 
-def run_checks(store: TableStore, cfg: BuildConfig) -> tuple[DataFrame, list[str]]:
-    """Run all 81 checks over the stored tables; write and return the report."""
+def run_checks(store: TableStore, cfg: BuildConfig, history: TableStore | None = None) -> tuple[DataFrame, list[str]]:
+    """Run all 81 checks over the stored tables; write and return the report.
+
+    The report also joins the history of reports, in this warehouse or in ``history``,
+    as that of the build at ``cfg.as_of``. A build that is repeated replaces its own rows.
+    """
     tables = stored_tables(store)
     singular = quality.singular_checks(tables, cfg.history_floor, cfg.max_quarantine_rate, cfg.lost_parcel_days)
-    store.write("quality_report", quality.quality_report(tables, singular).coalesce(1))
-    report = store.read("quality_report")
+    store.write(REPORT, quality.quality_report(tables, singular).coalesce(1))
+    report = store.read(REPORT)
+    build = f"build-{cfg.as_of:%Y%m%dT%H%M%S}"
+    dated = report.select(F.lit(build).alias("build"), F.lit(cfg.as_of).cast("timestamp").alias("built_at"), *report.columns)
+    (history or store).replace_partitions(HISTORY, dated, "build", [build])
     return report, quality.failed_checks(report)
 
 
+def report_history(store: TableStore) -> DataFrame:
+    """Failures of every check in every build, and their change since the build before."""
+    in_order = Window.partitionBy("check").orderBy("built_at")
+    return store.read(HISTORY).select(
+        "built_at",
+        F.col("check").alias("check_name"),
+        "failures",
+        (F.col("failures") - F.lag("failures").over(in_order)).alias("change"),
+    )
+
+
 def build_warehouse(
-    store: TableStore, sources: Sources, cfg: BuildConfig, run_tests: bool = True, raise_on_failure: bool = False
+    store: TableStore,
+    sources: Sources,
+    cfg: BuildConfig,
+    run_tests: bool = True,
+    raise_on_failure: bool = False,
+    history: TableStore | None = None,
 ) -> BuildResult:
     """Load the raw tables, build every model, then run the checks.
 
     Failing checks mark the run failed by name (``BuildResult.failed``, and
-    the stored ``quality_report``); they do not alter the tables already
-    written. With ``raise_on_failure`` the run ends with
-    ``QualityCheckFailed`` naming them.
+    the stored reports); they do not alter the tables already written. With
+    ``raise_on_failure`` the run ends with ``QualityCheckFailed`` naming them.
     """
     run_all(
         {
@@ -181,7 +245,7 @@ def build_warehouse(
     build_models(store, cfg)
     if not run_tests:
         return BuildResult(store, None, [])
-    report, failed = run_checks(store, cfg)
+    report, failed = run_checks(store, cfg, history)
     if failed:
         log.warning("build %s failed checks: %s", cfg.run_id, ", ".join(failed))
         if raise_on_failure:

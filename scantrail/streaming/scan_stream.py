@@ -114,7 +114,6 @@ class ScanStream:
         )
         try:
             valid = self._tags(contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")), load_id, "event_id")
-            valid = ingest._with_promoted_columns(valid)
             winners = self.store.stage(self._newer_than_stored(latest_per_key(valid, ["event_id"], STREAM_SCAN_ORDER)))
             touched = self._touched(winners, int(batch_id)) if self.maintain else None
             ingest.merge_into(self.store, ingest.RAW_SCANS, winners, ["event_id"], list(ingest.SCAN_ORDER))

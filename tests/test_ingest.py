@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
 from scantrail.operators import contract, master
+from scantrail.operators.evolve import evolved_raw_scans
 from scantrail.operators.merge import merge_upsert
 from scantrail.plans import ingest
 from scantrail.plans.model import Model, Sources
@@ -86,8 +88,23 @@ def test_spoofed_payload_keys_do_not_overwrite_owned_columns(spark):
     ingest.ingest_scan_load(store, feed(spark, {"extra_json": extra}), CFG)
     row = store.read(ingest.RAW_SCANS, merge_schema=True).first()
     assert row.parcel_id == "QV0000000001XZ" and row.landed_at.year == 2026
-    assert row.source_parcel_id == "QVFAKE" and row.source_landed_at == "2020-01-01T00:00:00Z"
-    assert row.sensor_temp_c == "7.5"
+    promoted = evolved_raw_scans(store.read(ingest.RAW_SCANS)).first()
+    assert promoted.source_parcel_id == "QVFAKE" and promoted.source_landed_at == "2020-01-01T00:00:00Z"
+    assert promoted.sensor_temp_c == 7.5
+
+
+def test_payload_keys_of_any_name_and_number_load(spark):
+    """Keys made up for the test: dots, backticks, spaces, nothing at all, and 10,000 different ones."""
+    store = new_store(spark)
+    odd = {"sensor.temp": 1.5, "a`b": "tick", "two words": True, "": "no name", "x,y;{}()=": None}
+    many = {f"key{i}": i for i in range(10_000)}
+    first = feed(spark, {"feed_offset": 1, "event_id": "a", "extra_json": json.dumps(odd)})
+    ingest.ingest_scan_load(store, first, CFG)
+    typed = evolved_raw_scans(store.read(ingest.RAW_SCANS)).first().asDict()
+    assert (typed["sensor.temp"], typed["a`b"], typed["two words"], typed[""]) == (1.5, "tick", True, "no name")
+    ingest.ingest_scan_load(store, feed(spark, {"feed_offset": 2, "event_id": "b", "extra_json": json.dumps(many)}), CFG)
+    extras = {r.event_id: r.extras for r in store.read(ingest.RAW_SCANS).collect()}
+    assert extras["a"]["sensor.temp"] == "1.5" and len(extras["b"]) == 10_000 + 2
 
 
 def test_unpositioned_record_is_quarantined_once(spark):

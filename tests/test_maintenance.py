@@ -112,10 +112,10 @@ def test_full_build_twice_gives_the_same_tables(spark, sf_small):
     second = warehouse.build_warehouse(store, src, CFG)
     assert sorted(tuple(r) for r in store.read("service_performance_daily").collect()) == mart1
     assert sorted(tuple(r) for r in store.read("fct_parcel_journey").collect()) == journey1
-    assert first.failed == second.failed and "assert_journey_milestones_ordered" in first.failed
+    assert first.failed == second.failed and "check_milestone_order" in first.failed
     audit = store.read("dim_location").select("model_path", "invocation_id").distinct().collect()
     assert [tuple(a) for a in audit] == [("dwh:core:dim_location", CFG.run_id)]
-    assert "loaded_at" not in store.read("stg_parcels").columns
+    assert store.read("stg_parcels").select("loaded_at").distinct().first().loaded_at is not None
     maintenance.rebuild_descendants(store, warehouse.stored_model(store, CFG), CFG)
     for name in ("fct_parcel_journey", "service_performance_daily"):
         assert set(AUDIT_COLUMNS) <= set(store.read(name).columns)

@@ -145,5 +145,5 @@ def test_quality_report_has_81_checks(spark, model):
     separately = {c.name: quality._count(c).first().failures for c in checks}
     assert {r.check: r.failures for r in report} == separately
     failed = {r.check for r in report if r.status == "fail"}
-    assert "relationships_stg_scan_events_location_gln__stg_locations" in failed
+    assert "relationships_stg_scan_events_location_gln" in failed
     assert "unique_stg_scan_events_event_id" not in failed

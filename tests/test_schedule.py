@@ -40,7 +40,7 @@ def test_stale_feed_stops_before_modelling(spark, sf_small):
     cursor = CursorStore(store).latest()
     assert cursor[0] == 1 and cursor[1] > 0
     broken = BuildConfig(max_quarantine_rate=-1.0)
-    with pytest.raises(QualityCheckFailed, match="assert_quarantine_rate_within_bounds") as failure:
+    with pytest.raises(QualityCheckFailed, match="check_quarantine_rate") as failure:
         scheduled_run(store, Sources(spark, sf_small), broken)
     assert CursorStore(store).latest() == cursor
     stored = store.read("quality_report").where("status = 'fail'").collect()
