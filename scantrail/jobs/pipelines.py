@@ -18,10 +18,13 @@ from scantrail.functions.parsing import utc_date
 from scantrail.plans import ingest, maintenance
 from scantrail.plans import warehouse as builds
 from scantrail.plans.model import Model, Sources
+from scantrail.plans.replay import record_time_from_landing
+from scantrail.plans.replay import replay_quarantine as replay
 from scantrail.plans.store import TableStore, warehouse_root
 
 DEFAULT = BuildConfig()
 EXPIRY_AS_OF = dt.date(2026, 9, 30)
+REPLAYED_AT = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 REKEY_SALT = "t"
 
 
@@ -65,6 +68,16 @@ def build_quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(ingest.RAW_QUARANTINE).select(*contract.QUARANTINE_COLUMNS)
 
 
+def replay_quarantine(
+    spark: SparkSession, sf_dir: str, warehouse: str | None = None, replayed_at: dt.datetime = REPLAYED_AT
+) -> DataFrame:
+    """Load the feed, then judge its quarantined records again with the landing time in
+    place of a missing record time, and load those that now pass."""
+    store = new_store(spark, warehouse)
+    ingest.ingest_scan_load(store, Sources(spark, sf_dir).scan_feed, DEFAULT)
+    return replay(store, record_time_from_landing, replayed_at)
+
+
 def evolve_raw_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored raw scans with every unmapped payload key as a typed column.
 
@@ -149,22 +162,23 @@ def name_of_raw(table: str) -> str:
     return RAW_TABLE_NAMES[table]
 
 
-def rekey_warehouse(spark: SparkSession, sf_dir: str, salt: str = REKEY_SALT) -> DataFrame:
+def rekey_warehouse(spark: SparkSession, sf_dir: str, warehouse: str | None = None, salt: str = REKEY_SALT) -> DataFrame:
     """Rebuild every modelled table under a new key salt.
 
-    Refused when raw does not cover the history (a partial rebuild would
-    leave the journey empty) or when the salt is empty. Returns the scan
-    fact's keys under the new salt.
+    The warehouse's scan fact, or in a new warehouse one under the old salt, is what raw
+    must cover: the build is refused if a stored scan or a day of history would be lost.
+    Returns the scan fact's keys under the new salt.
     """
     cfg = DEFAULT.with_(key_salt=salt)
-    store = new_store(spark)
+    store = new_store(spark, warehouse)
     src = Sources(spark, sf_dir)
     ingest.ingest_scan_load(store, src.scan_feed, cfg)
     ingest.load_master_tables(store, src.parcel_feed, src.location_feed, src.step_vocabulary)
-    raw = store.read(ingest.RAW_SCANS, merge_schema=True)
-    probe_fact = maintenance.fact_rows(raw, cfg)
-    if quality.check_raw_covers_history(raw, probe_fact, cfg.history_floor).limit(1).count():
-        raise RuntimeError("raw scans do not cover the history floor; a full rekey would drop history")
+    raw = store.read(ingest.RAW_SCANS)
+    if not store.exists(maintenance.FACT):
+        maintenance.write_partitioned_fact(store, maintenance.fact_rows(raw, DEFAULT))
+    if not quality.check_raw_covers_history(raw, store.read(maintenance.FACT), cfg.history_floor).isEmpty():
+        raise builds.HistoryLost("raw scans do not cover the history floor; a full rekey would drop history")
     builds.build_models(store, cfg)
     store.cleanup()
     return store.read("fct_parcel_scan").select(

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
-from scantrail.operators import contract, flatten, governance, metrics, quality
+from scantrail.operators import contract, facts, flatten, governance, lateness, metrics, quality
 from scantrail.plans.model import Model, Sources
+from scantrail.plans.store import use_shared_checkpoints
 from scantrail.sources import cursor, pages
 
 DEFAULT = BuildConfig()
+PUBLISHED_BEFORE = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
 FRESHNESS_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
@@ -358,3 +360,41 @@ def mask_journey_for_analysts(spark: SparkSession, sf_dir: str, role: str = "ana
     """The journey as ``role`` reads it: the tracking number hidden for analysts."""
     return governance.mask_table(model(spark, sf_dir).journey, "fct_parcel_journey", role)
 
+
+
+def serve_analyst_tables(spark: SparkSession, sf_dir: str, role: str = "analyst") -> DataFrame:
+    """What each column of the served tables shows to ``role``."""
+    m = model(spark, sf_dir).materialized()
+    return governance.profile_served({**m.tables(), "parcel_milestones": m.milestones}, role)
+
+
+# -- comparisons and forecasts --------------------------------------------------------
+
+
+def step_transition_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often and how fast parcels go from each step to the next."""
+    m = model(spark, sf_dir)
+    return metrics.step_transition_times(
+        facts.milestone_scans(m.scan_fact, m.dim_biz_step, m.dim_location, DEFAULT.history_floor)
+    )
+
+
+def scorecard_restatements(spark: SparkSession, sf_dir: str, published: dt.datetime = PUBLISHED_BEFORE) -> DataFrame:
+    """Scorecard groups that have changed since the version built at ``published``."""
+    before = Model.from_sources(Sources(spark, sf_dir, before=published), DEFAULT)
+    after = model(spark, sf_dir)
+    return metrics.scorecard_restatements(before.mart, after.mart, after.dim_location, published.date())
+
+
+def late_delivery_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What was known about each undelivered parcel a day before its promise."""
+    m = model(spark, sf_dir)
+    return lateness.late_delivery_features(
+        contract.valid_scans(m.classified), Sources(spark, sf_dir).parcel_feed, m.journey
+    )
+
+
+def late_delivery_risk(spark: SparkSession, sf_dir: str, learn_before: dt.datetime = PUBLISHED_BEFORE) -> DataFrame:
+    """How likely each parcel with a later cutoff is to miss its promise, learned from all earlier ones."""
+    use_shared_checkpoints(spark)
+    return lateness.late_delivery_risk(late_delivery_features(spark, sf_dir).checkpoint(), learn_before)

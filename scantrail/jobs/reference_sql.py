@@ -157,7 +157,8 @@ fact AS (
     WHERE event_date >= {FLOOR}
 ),
 ms_scans AS (
-    SELECT f.parcel_id, f.event_id, f.event_ts, s.biz_step, s.disposition, s.step_category, l.is_hub, l.location_gln
+    SELECT f.parcel_id, f.event_id, f.event_ts, s.biz_step, s.disposition, s.step_category, s.step_sequence,
+           l.is_hub, l.location_gln
     FROM fact AS f
     JOIN dim_biz_step AS s ON f.biz_step__fk = s.biz_step__sk
     JOIN dim_location AS l ON f.location__fk = l.location__sk
@@ -609,7 +610,84 @@ SELECT *, (SELECT coalesce(max(feed_offset), 0) FROM scan_feed) AS next_cursor F
 
 
 # Query name -> reference statement, for every job that has one.
+STEP_TRANSITION_TIMES_SQL = _ALL + f"""
+SELECT from_step, from_disposition, biz_step AS to_step, disposition AS to_disposition, count(*) AS transitions,
+       count(DISTINCT parcel_id) AS parcels, avg(hours) AS avg_hours, median(hours) AS median_hours
+FROM (SELECT *, lag(biz_step) OVER w AS from_step, lag(disposition) OVER w AS from_disposition,
+             {_hours('lag(event_ts) OVER w', 'event_ts')} AS hours, row_number() OVER w AS place
+      FROM ms_scans WINDOW w AS (PARTITION BY parcel_id ORDER BY event_ts, step_sequence, event_id))
+WHERE place > 1
+GROUP BY ALL"""
+
+_PUBLISHED = "TIMESTAMPTZ '2026-08-01 00:00:00+00'"
+
+SCORECARD_RESTATEMENTS_SQL = _ALL + f""",
+published AS (
+    WITH scan_feed AS (SELECT * FROM main.scan_feed WHERE fetched_at < {_PUBLISHED}),
+    parcel_feed AS (SELECT * FROM main.parcel_feed WHERE snapshot_at < {_PUBLISHED}),
+    location_feed AS (SELECT * FROM main.location_feed WHERE snapshot_at < {_PUBLISHED}),
+    {_ALL.removeprefix("WITH ")}
+    SELECT * FROM mart
+),
+versions AS (
+    SELECT delivered_date, destination_location__fk, service_level, parcels_delivered, parcels_on_time, 0 AS delivered, 0 AS on_time
+    FROM published
+    UNION ALL
+    SELECT delivered_date, destination_location__fk, service_level, 0, 0, parcels_delivered, parcels_on_time FROM mart
+)
+SELECT delivered_date, destination_location__fk, service_level, any_value(location_name) AS destination_location_name,
+       sum(parcels_delivered) AS parcels_delivered_before, sum(delivered) AS parcels_delivered_after,
+       sum(parcels_on_time) AS parcels_on_time_before, sum(on_time) AS parcels_on_time_after
+FROM versions LEFT JOIN dim_location ON location__sk = destination_location__fk
+WHERE delivered_date < DATE '2026-08-01'
+GROUP BY ALL
+HAVING sum(parcels_delivered) != sum(delivered) OR sum(parcels_on_time) != sum(on_time)"""
+
+LATE_DELIVERY_FEATURES_SQL = _ALL + f""",
+first_record AS (
+    SELECT parcel_id, service_level, weight_kg, destination_gln, TRY_CAST(promised_delivery_at AS TIMESTAMPTZ) AS promise
+    FROM parcel_feed QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY snapshot_at) = 1
+),
+known AS (
+    SELECT c.* FROM classified c JOIN first_record r USING (parcel_id)
+    WHERE violation IS NULL AND landed_at < promise - INTERVAL 24 HOURS
+    QUALIFY row_number() OVER (PARTITION BY parcel_id, event_id ORDER BY feed_offset DESC, landed_at DESC, record_ts DESC) = 1
+),
+summed AS (
+    SELECT parcel_id, count(*) AS known_scans, count(*) FILTER (WHERE biz_step = 'shipping') AS attempts,
+           arg_max(biz_step, (event_ts, event_id)) AS last_step, arg_max(location_gln, (event_ts, event_id)) AS last_location_gln,
+           max(event_ts) AS last_ts, bool_or(biz_step = 'delivering' OR disposition = 'returned') AS closed
+    FROM known GROUP BY parcel_id
+)
+SELECT parcel__fk, promise - INTERVAL 24 HOURS AS cutoff_ts, r.service_level, r.weight_kg,
+       coalesce(known_scans, 0) AS known_scans, coalesce(attempts, 0) AS attempts, last_step, last_location_gln,
+       {_hours('last_ts', 'promise - INTERVAL 24 HOURS')} AS hours_since_last_scan,
+       coalesce(last_location_gln = r.destination_gln, false) AS at_destination,
+       NOT coalesce(delivered_ts <= promise, false) AS is_late
+FROM journey JOIN first_record r USING (parcel_id) LEFT JOIN summed USING (parcel_id)
+WHERE closed IS NOT TRUE"""
+
+REPLAY_QUARANTINE_SQL = _with(CLASSIFIED_CTE, QUARANTINE_CTE) + """,
+corrected AS (
+    SELECT quarantine_key, violation, q.event_id, q.feed_offset,
+           -- Reasons after the missing record time; it hides them in the stored reason.
+           CASE WHEN violation != 'missing_record_time' THEN violation
+                WHEN coalesce(regexp_extract(payload->>'biz_step', '[^:]*$'), '') = '' THEN 'missing_biz_step'
+                WHEN coalesce(regexp_extract(payload->>'disposition', '[^:]*$'), '') = '' THEN 'missing_disposition'
+                WHEN coalesce(regexp_extract(payload->'biz_location'->>'id', '[^:]*$'), '') = '' THEN 'missing_location_gln'
+           END AS new_violation
+    FROM quarantine q
+)
+SELECT quarantine_key, violation, new_violation,
+       CASE WHEN new_violation IS NOT NULL THEN 'rejected' WHEN raw.feed_offset >= c.feed_offset THEN 'superseded'
+            ELSE 'loaded' END AS outcome
+FROM corrected c LEFT JOIN raw USING (event_id)"""
+
 REFERENCE_SQL = {
+    "step_transition_times": STEP_TRANSITION_TIMES_SQL,
+    "scorecard_restatements": SCORECARD_RESTATEMENTS_SQL,
+    "late_delivery_features": LATE_DELIVERY_FEATURES_SQL,
+    "replay_quarantine": REPLAY_QUARANTINE_SQL,
     "parcel_status_lookup": PARCEL_STATUS_LOOKUP_SQL,
     "depot_daily_workload": DEPOT_DAILY_WORKLOAD_SQL,
     "flatten_scan_records": FLATTEN_SCAN_RECORDS_SQL,

@@ -86,18 +86,20 @@ def payload_column(feed: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(n) for n in names]))
 
 
-def classify_feed(feed: DataFrame, with_payload: bool = False, with_extras: bool = False) -> DataFrame:
+def classify_feed(
+    feed: DataFrame, with_payload: bool = False, with_extras: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Flatten every feed record, parse its times and name its violation.
 
     Adds ``event_ts``/``record_ts`` (parsed instants, null when unparseable)
     and ``violation``. Optionally keeps the JSON payload (for quarantine) and
     the unmapped-key map (for schema evolution); that JSON work is the
     costly part, so the input is first dealt out to the number of tasks that
-    the session sets for feeds, if any.
+    the session sets for feeds, if any. ``keep`` carries further columns of ``feed``.
     """
     if with_payload or with_extras:
         feed = spread(feed)
-    cols = flat_columns(feed)
+    cols = [*flat_columns(feed), *keep]
     if with_payload:
         cols.append(payload_column(feed).alias("payload"))
     if with_extras:

@@ -546,3 +546,52 @@ def depot_daily_workload(scans: DataFrame, parcels: DataFrame, locations: DataFr
         .join(names, "destination_gln", "left")
         .select("destination_gln", "event_date", "depot_name", "scans", "parcels_out_for_delivery", "failed_attempts")
     )
+
+
+def step_transition_times(scans: DataFrame) -> DataFrame:
+    """How often and how fast parcels go from each step to the next.
+
+    ``scans`` are those of the milestones. A parcel's scans are ordered by event time,
+    then the step's place in the lifecycle, then event id, so the order of landing
+    does not matter. Means and medians are taken over whole seconds.
+    """
+    in_order = Window.partitionBy("parcel_id").orderBy("event_ts", "step_sequence", "event_id")
+    seconds = F.unix_seconds("event_ts")
+    moves = scans.select(
+        "parcel_id",
+        F.lag("biz_step").over(in_order).alias("from_step"),
+        F.lag("disposition").over(in_order).alias("from_disposition"),
+        F.col("biz_step").alias("to_step"),
+        F.col("disposition").alias("to_disposition"),
+        (seconds - F.lag(seconds).over(in_order)).alias("seconds"),
+    ).where("seconds is not null")
+    steps = ["from_step", "from_disposition", "to_step", "to_disposition"]
+    return moves.groupBy(*steps).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct("parcel_id").alias("parcels"),
+        (F.sum("seconds") / (F.count(F.lit(1)) * 3600.0)).alias("avg_hours"),
+        (F.median("seconds") / 3600.0).alias("median_hours"),
+    )
+
+
+def scorecard_restatements(before: DataFrame, after: DataFrame, locations: DataFrame, published_before) -> DataFrame:
+    """Groups of the daily scorecard whose deliveries or on-time deliveries differ
+    between the published version ``before`` and the current one ``after``.
+
+    Only delivery days before ``published_before`` are compared. A group that one version
+    lacks counts as 0 there. Depots bear their current names from ``locations``.
+    """
+    keys = ["delivered_date", "destination_location__fk", "service_level"]
+    counts = ["parcels_delivered", "parcels_on_time"]
+
+    def version(mart: DataFrame, name: str) -> DataFrame:
+        days = mart.where(F.col("delivered_date") < F.lit(published_before))
+        return days.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in counts])
+
+    both = version(before, "before").join(version(after, "after"), keys, "full_outer")
+    both = both.fillna(0, [f"{c}_{name}" for c in counts for name in ("before", "after")])
+    changed = both.where(" or ".join(f"{c}_before != {c}_after" for c in counts))
+    names = locations.select(F.col("location__sk").alias(keys[1]), F.col("location_name").alias("destination_location_name"))
+    return changed.join(names, keys[1], "left").select(
+        *keys, "destination_location_name", *[f"{c}_{name}" for c in counts for name in ("before", "after")]
+    )
