@@ -30,3 +30,23 @@ def test_masking_refuses_empty_tags_and_roles(spark):
         governance.mask_columns(df, {}, "analyst")
     with pytest.raises(ValueError):
         governance.mask_columns(df, {"parcel_id": "tracking_number"}, "")
+
+
+def test_served_tables_show_no_tracking_number(spark, sf_small):
+    m = Model.from_sources(Sources(spark, sf_small), BuildConfig()).materialized()
+    tables = {**m.tables(), "parcel_milestones": m.milestones}
+    profile = governance.profile_served(tables, "analyst").collect()
+    assert {r.table_name for r in profile} == set(governance.SERVED)
+    numbers = [r for r in profile if r.column_name == "parcel_id"]
+    assert len(numbers) == 4 and all(r.rows and not r.visible_values and not r.exposed_values for r in numbers)
+    # Some event ids are built from the tracking number.
+    leaks = m.scan_fact.where("contains(event_id, parcel_id)").count()
+    assert [r.exposed_values for r in profile if r.column_name == "event_id"] == [leaks]
+    for r in profile:
+        if r.column_name != "parcel_id":
+            assert r.visible_values == tables[r.table_name].where(F.col(r.column_name).isNotNull()).count()
+    true = governance.serve_tables(tables, "pipeline")
+    assert true["dim_parcel"].exceptAll(m.dim_parcel).isEmpty()
+    for role, tags in (("", governance.POLICY_TAGS), ("analyst", {}), ("analyst", {"dim_parcel": {"parcel_id": "x"}})):
+        with pytest.raises(ValueError):
+            governance.serve_tables(tables, role, tags)
