@@ -60,7 +60,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(values, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8_000_000):
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1_000_000):
     """Cut an Arrow batch into runs of rows with about ``most_bytes`` of text
     each (a longer single text makes its own run), to bound working memory."""
     _, bounds = text_bytes(batch.column(column))

@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = piece_scores(vocabulary)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 8_000_000):
                 texts = [(text or "").split() for text in rows.column("text").to_pylist()]
                 counts = segment_counts([w for words in texts for w in words], scores)
                 yield pa.RecordBatch.from_arrays(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow as pa
 from scantrail.llm.common import text_bytes
 
 BASE = 0x9E3779B97F4A7C15 | 1
-_powers = {}
+#: Bytes of text, for which powers are kept.
+USUAL = 1 << 20
 
 
 class Words(NamedTuple):
@@ -21,14 +23,22 @@ class Words(NamedTuple):
     firsts: np.ndarray
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(
+        np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, factor, np.uint64)))
+        for factor in (BASE, pow(BASE, -1, 1 << 64))
+    )
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(USUAL)
+
+
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if not _powers or len(_powers["up"]) < n:
-        for name, factor in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-            table = np.full(max(n, 1 << 21), factor, np.uint64)
-            table[0] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"][:n], _powers["down"][:n]
+    """The first ``n`` powers of the base and of its inverse modulo 2**64. A worker keeps
+    those for texts of usual length; those for longer ones are made anew each time."""
+    return tuple(table[:n] for table in _usual_powers()) if n <= USUAL else _powers(n)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
