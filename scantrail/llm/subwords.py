@@ -37,7 +37,8 @@ def byte_alphabet() -> dict[int, int]:
 
 
 class SubwordEncoder:
-    """Encodes texts without special tokens; their strings are ordinary text.
+    """Encodes texts as the library does when it adds no special tokens. Where a text
+    itself spells one, that is its id.
 
     Parts of up to ``longest`` characters are remembered until there are ``most``.
     """
@@ -46,7 +47,6 @@ class SubwordEncoder:
         # Spark runs one task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         self.most, self.longest = most, longest
         self.known: dict[str, bytes] = {}
         self.alphabet = byte_alphabet()

@@ -74,7 +74,6 @@ def docs(spark, texts):
 @pytest.fixture(scope="module")
 def ids(texts):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     return {i: library.encode(t or "", add_special_tokens=False).ids for i, t in texts.items()}
 
 
@@ -84,12 +83,13 @@ def crc(ids) -> int:
 
 def test_texts_cut_in_parts_have_the_ids_of_whole_texts():
     coder = SubwordEncoder(tokenizer_file("byte_bpe_50k.json"), most=500)
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rng = np.random.default_rng(7)
     letters = list(" \n\t\x1c\x85\u00a0ab'sétll!?.,_-09²一\u200b\u0300")
-    odd = ["".join(rng.choice(letters, 40)) for _ in range(2000)] + ["\n" * 200_000, "we'd <|endoftext|>", "", None]
+    odd = ["".join(rng.choice(letters, 40)) for _ in range(2000)] + ["\n" * 200_000, "we'd <|endoftext|>", "a  <|endoftext|>b c", "", None]
     for _ in range(2):
         for text, found in zip(odd, coder.encode(odd)):
-            assert found.tolist() == coder.library.encode(text or "", add_special_tokens=False).ids
+            assert found.tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_archive_gives_every_id_back(spark, docs, ids):
@@ -128,6 +128,16 @@ def test_differencing_balances_and_adds_windows_until_all_fit():
     assert k == 3 and sorted(placed) == [0, 1, 2]
 
 
+def parsed_record(record: bytes) -> tuple[dict, bytes]:
+    """Fields and payload of one record, read by the length that it states."""
+    lines, rest = record.split(b"\r\n\r\n", 1)
+    version, *lines = lines.decode().split("\r\n")
+    fields = dict(line.split(": ", 1) for line in lines)
+    length = int(fields["Content-Length"])
+    assert version == "WARC/1.0" and rest[length:] == b"\r\n\r\n"
+    return fields, rest[:length]
+
+
 def test_web_archive_reconstructs_records(spark):
     page = "<html>" + "a" * 1200
     rows = [(1, "http://a.example/", page), (2, None, page), (3, "http://b.example/\r\nX: y", "short"), (4, "u", "short"), (5, "u", None)]
@@ -140,7 +150,10 @@ def test_web_archive_reconstructs_records(spark):
     for i, _, html in rows:
         payload = (html or "").encode()
         assert bytes(found[i].payload) == payload and found[i].payload_digest == hashlib.sha1(payload).hexdigest()
-        assert bytes(found[i].record).startswith(b"WARC/1.0\r\n") and bytes(found[i].record).endswith(payload + b"\r\n\r\n")
+        fields, held = parsed_record(bytes(found[i].record))
+        assert held == payload and found[i].payload_bytes == len(payload)
+        assert fields["WARC-Type"] == found[i].record_type and fields["WARC-Record-ID"] == f"<urn:page:{i}>"
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 
