@@ -341,3 +341,12 @@ def test_empty_tables_give_empty_results(spark, docs):
         languages.identify_languages(languages.document_rows(none)),
     ):
         assert result.count() == 0
+
+
+def test_pipeline_stage_keeps_columns_of_any_name(spark):
+    passage = prose(9, 60)
+    rows = [(1, passage, 5, "a", "x"), (2, "before " + passage + " after", 9, "b", "y"), (3, passage, 5, "c", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, kept string, text_key string")
+    out = {r.doc_id: r for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert set(out) == {1, 2} and out[1].text == passage and out[2].text == "before  after"
+    assert (out[2].kept, out[2].text_key, out[2].n_chars) == ("b", "y", len(out[2].text))
