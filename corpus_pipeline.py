@@ -36,9 +36,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     nothing is left goes."""
     keys = ["doc_id", "text_key"]
     kept = repeats.remove_repeats(docs).where("n_removed > 0").select(*keys, "kept").dropDuplicates(keys)
-    cut = docs.withColumn("text_key", repeats.text_key()).join(kept, keys, "left").withColumn("text", F.coalesce("kept", "text"))
-    cut = cut.withColumn("n_chars", F.length("text"))
-    return cut.where("text != ''").select(*(F.col(c).cast(t) for c, t in docs.dtypes))
+    # Rows travel whole, so that their columns may have any names.
+    rows = docs.select("doc_id", repeats.text_key().alias("text_key"), F.struct("*").alias("row"))
+    text = F.coalesce("kept", "row.text")
+    cut = rows.join(kept, keys, "left").where(text != "")
+    new = {"text": text, "n_chars": F.length(text)}
+    return cut.select(*(new.get(c, F.col("row").getField(c)).cast(t).alias(c) for c, t in docs.dtypes))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
