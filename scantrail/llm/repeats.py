@@ -244,7 +244,7 @@ def earliest(texts: np.ndarray, shared: np.ndarray, docs: np.ndarray) -> tuple[n
 def _merge_range(pieces: pa.Table, parts: int) -> pa.Table:
     """Merge the runs of one range and tell which spans of which texts go. Each span
     follows its document's id, in case texts of two documents have the same key."""
-    rows = [pickle.loads(zstandard.decompress(p.as_py())) for p in pieces.column("piece")]
+    rows = [_unpacked(p.as_py()) for p in pieces.column("piece")]
     spans = [(keys, docs, packed) for docs, keys, packed, _, shared, _ in rows if shared is None]
     runs = [r for r in rows if r[4] is not None]
     if runs:
@@ -345,12 +345,19 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _piece(part: int, docs, keys, places, counts, shared: bytes | None, rest: bytes | None) -> pa.RecordBatch:
-    """A piece of a run as one compressed value; without strings, spans already known."""
-    arrays = [None if a is None else np.asarray(a, np.int64) for a in (docs, keys, places, counts)]
-    piece = zstandard.compress(pickle.dumps((*arrays, shared, rest)))
+    """A piece of a run as one compressed value; without strings, spans already known.
+    Each text's key stands in it once, and its entries bear the key's number."""
+    once, numbers = np.unique(keys, return_inverse=True)
+    numbers = numbers.astype(np.int32)
+    piece = zstandard.compress(pickle.dumps((docs, (once, numbers), places, counts, shared, rest)), 6)
     return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([piece], pa.binary())], names=["part", "piece"])
 
 
+def _unpacked(piece: bytes) -> tuple:
+    docs, (once, numbers), *others = pickle.loads(zstandard.decompress(piece))
+    return docs, once[numbers], *others
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated passages out of ``doc_id`` and ``text``.
 
