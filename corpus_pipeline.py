@@ -35,13 +35,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Documents without the passages that an earlier one holds. A document of which
     nothing is left goes."""
     keys = ["doc_id", "text_key"]
-    kept = repeats.remove_repeats(docs).where("n_removed > 0").select(*keys, "kept").dropDuplicates(keys)
-    # Rows travel whole, so that their columns may have any names.
-    rows = docs.select("doc_id", repeats.text_key().alias("text_key"), F.struct("*").alias("row"))
-    text = F.coalesce("kept", "row.text")
-    cut = rows.join(kept, keys, "left").where(text != "")
-    new = {"text": text, "n_chars": F.length(text)}
-    return cut.select(*(new.get(c, F.col("row").getField(c)).cast(t).alias(c) for c, t in docs.dtypes))
+    kept = repeats.remove_repeats(docs).where("kept != ''").select(*keys, "kept").dropDuplicates(keys)
+    # Other columns travel together, so that they may have any names, and texts only once.
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    rows = docs.select("doc_id", repeats.text_key().alias("text_key"), others.alias("row")).join(kept, keys)
+    new = {"text": F.col("kept"), "n_chars": F.length("kept")}
+    return rows.select(*(new.get(c, F.col("row").getField(c)).cast(t).alias(c) for c, t in docs.dtypes))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
