@@ -276,17 +276,17 @@ def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_required_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Declared non-null columns of the built tables that hold nulls, with counts."""
-    return quality.required_not_null_report(model(spark, sf_dir).tables())
+    return quality.required_not_null_report(model(spark, sf_dir).materialized().tables())
 
 
 def check_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Values outside each column's accepted list, with counts."""
-    return quality.accepted_value_report(model(spark, sf_dir).tables())
+    return quality.accepted_value_report(model(spark, sf_dir).materialized().tables())
 
 
 def check_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Non-null foreign keys with no parent row, with counts."""
-    return quality.relationship_report(model(spark, sf_dir).tables())
+    return quality.relationship_report(model(spark, sf_dir).materialized().tables())
 
 
 def check_quarantine_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
