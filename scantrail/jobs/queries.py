@@ -379,6 +379,20 @@ def step_transition_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def hub_hourly_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parcels waiting in each sorting hub at every full hour."""
+    m = model(spark, sf_dir)
+    scans = facts.milestone_scans(m.scan_fact, m.dim_biz_step, m.dim_location, DEFAULT.history_floor)
+    return metrics.hub_hourly_load(scans, m.dim_location)
+
+
+def overstated_delivery_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Parcels whose attempts or exceptions were counted more than once."""
+    m = model(spark, sf_dir)
+    scans = facts.milestone_scans(m.scan_fact, m.dim_biz_step, m.dim_location, DEFAULT.history_floor)
+    return metrics.overstated_delivery_attempts(scans, m.journey)
+
+
 def scorecard_restatements(spark: SparkSession, sf_dir: str, published: dt.datetime = PUBLISHED_BEFORE) -> DataFrame:
     """Scorecard groups that have changed since the version built at ``published``."""
     before = Model.from_sources(Sources(spark, sf_dir, before=published), DEFAULT)

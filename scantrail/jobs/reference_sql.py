@@ -158,6 +158,7 @@ fact AS (
 ),
 ms_scans AS (
     SELECT f.parcel_id, f.event_id, f.event_ts, s.biz_step, s.disposition, s.step_category, s.step_sequence,
+           s.is_terminal,
            l.is_hub, l.location_gln
     FROM fact AS f
     JOIN dim_biz_step AS s ON f.biz_step__fk = s.biz_step__sk
@@ -619,6 +620,34 @@ FROM (SELECT *, lag(biz_step) OVER w AS from_step, lag(disposition) OVER w AS fr
 WHERE place > 1
 GROUP BY ALL"""
 
+HUB_HOURLY_LOAD_SQL = _ALL + """,
+placed AS (
+    SELECT *, lead(event_ts) OVER (PARTITION BY parcel_id ORDER BY event_ts, step_sequence, event_id) AS next_ts FROM ms_scans
+),
+hours AS (
+    SELECT unnest(generate_series(date_trunc('hour', min(event_ts)), max(event_ts), INTERVAL 1 HOUR)) AS hour_ts FROM ms_scans
+)
+SELECT p.location_gln AS hub_gln, h.hour_ts, l.location_name AS hub_name, count(*) AS parcels_waiting,
+       count(*) FILTER (WHERE h.hour_ts > p.event_ts + INTERVAL 8 HOUR) AS waiting_over_8h
+FROM hours AS h
+JOIN placed AS p ON p.event_ts <= h.hour_ts AND coalesce(p.next_ts > h.hour_ts, true)
+    AND h.hour_ts <= p.event_ts + INTERVAL 336 HOUR
+JOIN dim_location AS l ON l.location_gln = p.location_gln
+WHERE p.is_hub AND p.biz_step <> 'departing' AND NOT coalesce(p.is_terminal, false)
+GROUP BY ALL"""
+
+OVERSTATED_DELIVERY_ATTEMPTS_SQL = _ALL + """,
+physical AS (SELECT DISTINCT parcel_id, biz_step, disposition, step_category, location_gln, event_ts FROM ms_scans),
+once AS (
+    SELECT parcel_id, count(*) FILTER (WHERE biz_step = 'shipping') AS true_attempts,
+           count(*) FILTER (WHERE step_category = 'exception') AS true_exceptions
+    FROM physical GROUP BY parcel_id
+)
+SELECT j.parcel_id, j.delivery_attempts, o.true_attempts, j.exception_events, o.true_exceptions,
+       j.is_first_attempt_success, j.is_delivered AND o.true_attempts = 1 AS true_first_attempt_success
+FROM journey AS j JOIN once AS o USING (parcel_id)
+WHERE o.true_attempts < j.delivery_attempts OR o.true_exceptions < j.exception_events"""
+
 _PUBLISHED = "TIMESTAMPTZ '2026-08-01 00:00:00+00'"
 
 SCORECARD_RESTATEMENTS_SQL = _ALL + f""",
@@ -684,6 +713,8 @@ SELECT quarantine_key, violation, new_violation,
 FROM corrected c LEFT JOIN raw USING (event_id)"""
 
 REFERENCE_SQL = {
+    "hub_hourly_load": HUB_HOURLY_LOAD_SQL,
+    "overstated_delivery_attempts": OVERSTATED_DELIVERY_ATTEMPTS_SQL,
     "step_transition_times": STEP_TRANSITION_TIMES_SQL,
     "scorecard_restatements": SCORECARD_RESTATEMENTS_SQL,
     "late_delivery_features": LATE_DELIVERY_FEATURES_SQL,

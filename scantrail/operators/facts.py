@@ -137,7 +137,7 @@ def milestone_scans(scan_fact: DataFrame, steps: DataFrame, locations: DataFrame
         "parcel_id", "event_id", "event_ts", "biz_step__fk", "location__fk"
     )
     step_attrs = steps.select(
-        F.col("biz_step__sk").alias("biz_step__fk"), "biz_step", "disposition", "step_category", "step_sequence"
+        F.col("biz_step__sk").alias("biz_step__fk"), "biz_step", "disposition", "step_category", "step_sequence", "is_terminal"
     )
     loc_attrs = locations.select(F.col("location__sk").alias("location__fk"), "location_gln", "is_hub")
     return facts.join(step_attrs, "biz_step__fk", "inner").join(loc_attrs, "location__fk", "inner")

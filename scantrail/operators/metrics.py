@@ -595,3 +595,82 @@ def scorecard_restatements(before: DataFrame, after: DataFrame, locations: DataF
     return changed.join(names, keys[1], "left").select(
         *keys, "destination_location_name", *[f"{c}_{name}" for c in counts for name in ("before", "after")]
     )
+
+
+def hub_hourly_load(scans: DataFrame, locations: DataFrame, lost_after_hours: int = 14 * 24, long_hours: int = 8) -> DataFrame:
+    """Parcels that wait in each sorting hub at every full hour, and those that wait there for long.
+
+    ``scans`` are those of the milestones. A parcel waits where its last scan was, unless it
+    left or its journey ended there, and counts as lost after ``lost_after_hours`` of silence.
+    Each stay adds to the count at its first full hour and takes away at its end, so only
+    changes are grouped, and each hub's running sum covers its hours, not its parcels.
+    """
+    hour = 3_600_000_000  # microseconds
+    in_order = Window.partitionBy("parcel_id").orderBy("event_ts", "step_sequence", "event_id")
+    newest = scans.agg(F.unix_micros(F.max("event_ts"))).scalar()
+    stays = (
+        scans.withColumns({"at": F.unix_micros("event_ts"), "next_at": F.unix_micros(F.lead("event_ts").over(in_order))})
+        .where("is_hub and biz_step != 'departing' and is_terminal is not true")
+        .withColumn("newest", newest)
+        .selectExpr(
+            "location_gln as hub_gln",
+            f"(at + {hour - 1}) div {hour} as first",
+            f"(at + {long_hours * hour}) div {hour} + 1 as long",
+            # The first hour after the stay; there is none for a parcel without a next scan.
+            f"least((next_at + {hour - 1}) div {hour}, (at + {lost_after_hours * hour}) div {hour} + 1,"
+            f" newest div {hour} + 1) as end",
+        )
+        .where("first < end")
+    )
+    changes = stays.selectExpr(
+        "hub_gln", "stack(3, first, 1, 0, least(long, end), 0, 1, end, -1, -1) as (hour, waits, long)"
+    )
+    by_hour = Window.partitionBy("hub_gln").orderBy("hour")
+    counted = (
+        changes.groupBy("hub_gln", "hour")
+        .agg(F.sum("waits").alias("waits"), F.sum("long").alias("long"))
+        .select(
+            "hub_gln",
+            "hour",
+            F.lead("hour").over(by_hour).alias("next_hour"),
+            F.sum("waits").over(by_hour).alias("parcels_waiting"),
+            F.sum("long").over(by_hour).alias("waiting_over_8h"),
+        )
+        .where("parcels_waiting > 0")
+        .withColumn("hour", F.explode(F.sequence("hour", F.col("next_hour") - 1)))
+    )
+    names = locations.select(F.col("location_gln").alias("hub_gln"), F.col("location_name").alias("hub_name"))
+    return counted.join(names, "hub_gln", "left").select(
+        "hub_gln", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_ts"), "hub_name", "parcels_waiting", "waiting_over_8h"
+    )
+
+
+def overstated_delivery_attempts(scans: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Journeys that count an attempt or exception more than once, since one scan was
+    recorded under several event ids.
+
+    ``scans`` are those of the milestones. Scans that agree in parcel, step, disposition,
+    place and time are one physical scan.
+    """
+    physical = ["parcel_id", "biz_step", "disposition", "step_category", "location_gln", "event_ts"]
+    true_counts = (
+        scans.where("biz_step = 'shipping' or step_category = 'exception'")
+        .groupBy(*physical)
+        .agg(F.count(F.lit(1)).alias("records"))
+        .groupBy("parcel_id")
+        .agg(
+            F.count_if(F.col("biz_step") == "shipping").alias("true_attempts"),
+            F.count_if(F.col("step_category") == "exception").alias("true_exceptions"),
+            F.max("records").alias("records"),
+        )
+        .where("records > 1")
+    )
+    return journeys.join(true_counts, "parcel_id").select(
+        "parcel_id",
+        "delivery_attempts",
+        "true_attempts",
+        "exception_events",
+        "true_exceptions",
+        "is_first_attempt_success",
+        (F.col("is_delivered") & (F.col("true_attempts") == 1)).alias("true_first_attempt_success"),
+    )
