@@ -15,7 +15,7 @@ from scantrail.config import BuildConfig
 from scantrail.operators import contract, facts, governance, master, quality
 from scantrail.operators.evolve import evolved_raw_scans
 from scantrail.functions.parsing import utc_date
-from scantrail.plans import ingest, maintenance
+from scantrail.plans import archive, ingest, maintenance
 from scantrail.plans import warehouse as builds
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.replay import record_time_from_landing
@@ -149,6 +149,21 @@ def expire_raw_partitions(spark: SparkSession, sf_dir: str, as_of: dt.date = EXP
     return governance.expire_summary(counts, spark)
 
 
+def rebuild_from_archive(
+    spark: SparkSession, sf_dir: str, warehouse: str | None = None, as_of: dt.date = EXPIRY_AS_OF
+) -> DataFrame:
+    """Load the raw tables, archive and drop what has expired, then rebuild all history from
+    both; scans of each event day, and how many of them only the archive still holds."""
+    store = new_store(spark, warehouse)
+    src = Sources(spark, sf_dir)
+    ingest.ingest_scan_load(store, src.scan_feed, DEFAULT)
+    ingest.load_master_tables(store, src.parcel_feed, src.location_feed, src.step_vocabulary)
+    archive.archive_expiring(store, as_of, DEFAULT.raw_retention_days)
+    builds.build_models(store, DEFAULT, model=archive.whole_model(store, DEFAULT))
+    store.cleanup()
+    return archive.archived_scans_by_day(store)
+
+
 RAW_TABLE_NAMES = {
     ingest.RAW_SCANS: "scan_events",
     ingest.RAW_QUARANTINE: "scan_events_quarantine",

@@ -620,6 +620,11 @@ FROM (SELECT *, lag(biz_step) OVER w AS from_step, lag(disposition) OVER w AS fr
 WHERE place > 1
 GROUP BY ALL"""
 
+# Raw rows that landed 90 days before 2026-09-30 or earlier are in the archive.
+REBUILD_FROM_ARCHIVE_SQL = _ALL + f"""
+SELECT f.event_date, count(*) AS scans, count(*) FILTER (WHERE {_utc_date('r.landed_at')} < DATE '2026-07-02') AS archived_scans
+FROM fact AS f JOIN raw AS r USING (event_id) GROUP BY f.event_date"""
+
 HUB_HOURLY_LOAD_SQL = _ALL + """,
 placed AS (
     SELECT *, lead(event_ts) OVER (PARTITION BY parcel_id ORDER BY event_ts, step_sequence, event_id) AS next_ts FROM ms_scans
@@ -713,6 +718,7 @@ SELECT quarantine_key, violation, new_violation,
 FROM corrected c LEFT JOIN raw USING (event_id)"""
 
 REFERENCE_SQL = {
+    "rebuild_from_archive": REBUILD_FROM_ARCHIVE_SQL,
     "hub_hourly_load": HUB_HOURLY_LOAD_SQL,
     "overstated_delivery_attempts": OVERSTATED_DELIVERY_ATTEMPTS_SQL,
     "step_transition_times": STEP_TRANSITION_TIMES_SQL,

@@ -112,15 +112,16 @@ def refuse_losing_history(store: TableStore, raw_scans: DataFrame) -> None:
 
 
 def build_models(
-    store: TableStore, cfg: BuildConfig, days: Sequence[dt.date] | None = None
+    store: TableStore, cfg: BuildConfig, days: Sequence[dt.date] | None = None, model: Model | None = None
 ) -> dict[str, DataFrame]:
-    """Write staging, dimensions, facts and mart from the stored raw tables.
+    """Write staging, dimensions, facts and mart from the stored raw tables, or from the
+    raw layer of ``model``.
 
     With ``days``, only these event days of the staged scans and the scan fact are
     replaced; all else follows from the stored tables and so keeps what raw has lost.
     Returns the stored tables, read back, keyed by name.
     """
-    m = stored_model(store, cfg)
+    m = model or stored_model(store, cfg)
     write = write_model if days is None else update_model
     if days is None:
         refuse_losing_history(store, m.raw_scans)
