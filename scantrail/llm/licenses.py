@@ -5,7 +5,8 @@ phrases. A text that quotes a phrase matches it at a constant offset, so matches
 are counted for each diagonal (place in the text less place in the phrase).
 A diagonal with a vote from every run of the phrase is a verbatim quotation.
 Neighbouring diagonals are merged, since a word inserted or left out shifts the
-rest, and a merged span counts if enough of the phrase stands in it.
+rest. A merged span is verified by how much of the phrase stands in it, and how much
+else: foreign words between fragments count against it.
 
 Null and empty texts give a row with 0 words and no label. Rows that repeat a
 document count as one. An empty table gives an empty result. Extra columns are
@@ -60,8 +61,8 @@ def scan_licenses(docs: DataFrame, least: float = 0.7, drift: int = 3) -> DataFr
     """Find licenses in ``doc_id`` and ``text``; one row for each document.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of verbatim
-    notices; ``labels`` adds passages of which a share of ``least`` stands in the
-    text, on diagonals at most ``drift`` apart. ``score`` is the largest share found.
+    notices; ``labels`` adds passages of which a share of ``least`` stands in a
+    span of the text, on diagonals at most ``drift`` apart. ``score`` is the largest share found.
     """
     spark = docs.sparkSession
     phrases = [*NOTICES, *PASSAGES]
@@ -99,7 +100,11 @@ def scan_licenses(docs: DataFrame, least: float = 0.7, drift: int = 3) -> DataFr
     )
     diagonals = matches.groupBy(
         "doc_id", "phrase", "label", "runs", "notice", (F.col("place") - F.col("phrase_place")).alias("diagonal")
-    ).agg(F.collect_set("phrase_place").alias("seen"), F.max("place").alias("last_place"))
+    ).agg(
+        F.collect_set("phrase_place").alias("seen"),
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+    )
     in_order = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > drift
     spans = (
@@ -109,12 +114,17 @@ def scan_licenses(docs: DataFrame, least: float = 0.7, drift: int = 3) -> DataFr
         .groupBy("doc_id", "phrase", "label", "runs", "notice", "span")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("votes"),
+            F.min("first_place").alias("first_place"),
             F.max("last_place").alias("last_place"),
             F.count_if("quoted").alias("quotations"),
             F.min(F.when(F.col("quoted"), F.col("diagonal"))).alias("first_word"),
             F.max(F.when(F.col("quoted"), F.col("diagonal"))).alias("last_word"),
         )
-        .withColumn("share", F.when(F.col("phrase").isNotNull(), F.col("votes") / F.col("runs")))
+        .withColumn("length", F.greatest("runs", F.col("last_place") - F.col("first_place") + 1))
+        .withColumn(
+            "share",
+            F.when(F.col("quotations") > 0, 1.0).when(F.col("phrase").isNotNull(), F.col("votes") / F.col("length")),
+        )
     )
     quoted = F.col("quotations") > 0
     joined = lambda where: F.array_join(F.array_sort(F.collect_set(F.when(where, F.col("label")))), ",")

@@ -14,8 +14,9 @@ one task compares are bounded; no row is dropped.
 
 Vectors that are null, zero, hold null or non-finite components or differ in length
 from most take no part, as queries or as candidates. Equal vectors are ranked by id.
-Rows that repeat an id are separate candidates, none of them for their own id. An
-empty table gives an empty result. Extra columns are ignored.
+Rows that repeat both id and vector count as one, as queries and as candidates;
+different vectors under one id are separate candidates, none of them for their own
+id. An empty table gives an empty result. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -196,6 +197,10 @@ def nearest_neighbours(
         found = [pa.table({"query_id": [], "vec_id": [], "score": []}, schema=FOUND_ARROW)]
         if len(vectors) and len(queries):
             v, ids = matrix(vectors.column("embedding")), vectors.column("vec_id").to_numpy()
+            if len(np.unique(ids)) < len(ids):
+                # Repeated rows lie in the same part, since it follows from list and id.
+                first = np.unique(np.column_stack((ids, v.view(np.int64))), axis=0, return_index=True)[1]
+                v, ids = v[first], ids[first]
             for start in range(0, len(queries), 256):
                 some = queries.slice(start, 256)
                 q, asking = matrix(some.column("embedding")), some.column("query_id").to_numpy()
@@ -213,7 +218,9 @@ def nearest_neighbours(
     keys = ("list", "part", "group")
     found = candidates.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compared, FOUND)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    # A repeated query finds the same rows again; they share a rank.
+    ranked = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
+    ranked = ranked.dropDuplicates(["query_id", "rank"])
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

@@ -274,6 +274,16 @@ def test_neighbours_of_few_vectors_are_all_others(spark):
     assert {r.query_id: r["count"] for r in found} == {0: 15, 5: 15}
 
 
+def test_repeated_vectors_give_no_neighbour_twice(spark):
+    vectors = np.random.default_rng(6).standard_normal((120, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    once = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), probed=1.0)
+    table = table.union(table).union(table)
+    again = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), probed=1.0)
+    key = lambda r: (r.query_id, r.rank, r.vec_id)
+    assert sorted(map(key, again.collect())) == sorted(map(key, once.collect()))
+
+
 def test_token_counts_match_plain_dynamic_programming(docs, texts):
     scores = token_counts.piece_scores(tokenizer_file("piece_bpe_32k.model"))
     words = ["walls", "wall", "w12", "rainfall", "žluť", "a"]
@@ -299,6 +309,11 @@ def test_license_notices_and_changed_passages(spark, docs):
     text = next(iter(licenses.PASSAGES)).replace("charge ", "")
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert (row.base_labels, row.labels) == ("", "mit") and 0.7 <= row.score < 1
+    # Fragments of four words with others in between are no passage.
+    words = next(iter(licenses.PASSAGES)).split()
+    text = " ".join(" ".join(words[i : i + 4]) + " made up words" for i in range(0, len(words), 4))
+    row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.labels == "" and row.score < 0.5
 
 
 def test_languages_on_held_out_rows(spark):
