@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
 from scantrail.operators import contract, facts, governance, master, quality
 from scantrail.operators.evolve import evolved_raw_scans
 from scantrail.functions.parsing import utc_date
-from scantrail.plans import archive, ingest, maintenance
+from scantrail.plans import archive, erasure, ingest, maintenance
 from scantrail.plans import warehouse as builds
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.replay import record_time_from_landing
@@ -177,6 +178,23 @@ def name_of_raw(table: str) -> str:
     return RAW_TABLE_NAMES[table]
 
 
+def erase_merchant_parcels(
+    spark: SparkSession, sf_dir: str, warehouse: str | None = None, merchant_id: str | None = None
+) -> DataFrame:
+    """Build the warehouse, then erase every parcel that a merchant (else the one with the
+    smallest id) has in the parcel feed; what was deleted and cleared in each table."""
+    store = new_store(spark, warehouse)
+    src = Sources(spark, sf_dir)
+    builds.build_warehouse(store, src, DEFAULT, run_tests=False)
+    merchant = merchant_id or src.parcel_feed.agg(F.min("merchant_id")).first()[0]
+    gone = src.parcel_feed.where(F.col("merchant_id") == merchant).select("parcel_id").distinct()
+    counts = erasure.erase_parcels(store, gone)
+    store.cleanup()
+    shown = (*ingest.RAW_TABLES[:3], "dim_parcel", "fct_parcel_scan", "fct_parcel_journey")
+    rows = [(RAW_TABLE_NAMES.get(name, name), *counts[name]) for name in shown if name in counts]
+    return spark.createDataFrame(rows, erasure.SUMMARY)
+
+
 def rekey_warehouse(spark: SparkSession, sf_dir: str, warehouse: str | None = None, salt: str = REKEY_SALT) -> DataFrame:
     """Rebuild every modelled table under a new key salt.
 

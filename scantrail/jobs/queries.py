@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
-from scantrail.operators import contract, facts, flatten, governance, lateness, metrics, quality
+from scantrail.operators import contract, facts, flatten, forecasts, governance, lateness, metrics, quality
 from scantrail.plans.model import Model, Sources
 from scantrail.plans.store import use_shared_checkpoints
 from scantrail.sources import cursor, pages
 
 DEFAULT = BuildConfig()
 PUBLISHED_BEFORE = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+FORECAST_DAYS = dt.date(2026, 7, 15), dt.date(2026, 8, 20)
 FRESHNESS_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
@@ -412,3 +413,14 @@ def late_delivery_risk(spark: SparkSession, sf_dir: str, learn_before: dt.dateti
     """How likely each parcel with a later cutoff is to miss its promise, learned from all earlier ones."""
     use_shared_checkpoints(spark)
     return lateness.late_delivery_risk(late_delivery_features(spark, sf_dir).checkpoint(), learn_before)
+
+
+def forecast_depot_deliveries(
+    spark: SparkSession, sf_dir: str, days: tuple[dt.date, dt.date] = FORECAST_DAYS
+) -> DataFrame:
+    """How many parcels each depot sent out for delivery on each day, and how many were expected that morning."""
+    m = model(spark, sf_dir)
+    workload = metrics.depot_daily_workload(m.stg_scans, m.dim_parcel, m.dim_location, DEFAULT.history_floor)
+    return forecasts.forecast_depot_deliveries(
+        contract.valid_scans(m.classified), Sources(spark, sf_dir).parcel_feed, m.dim_location, workload, *days
+    )

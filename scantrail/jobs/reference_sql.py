@@ -717,6 +717,32 @@ SELECT quarantine_key, violation, new_violation,
             ELSE 'loaded' END AS outcome
 FROM corrected c LEFT JOIN raw USING (event_id)"""
 
+STREAM_PROMISE_ALERTS_SQL = f"""
+WITH {CLASSIFIED_CTE}, {MASTER_CTE},
+due AS (
+    SELECT parcel_id, promised_delivery_ts AS promise FROM parcels
+    WHERE promised_delivery_ts < (SELECT max(fetched_at) FROM scan_feed)
+),
+records AS (
+    SELECT d.parcel_id, d.promise, c.*, biz_step = 'delivering' OR disposition = 'returned' AS closing
+    FROM due d JOIN (SELECT * RENAME (parcel_id AS scanned) FROM classified WHERE violation IS NULL) c
+        ON c.scanned = d.parcel_id
+),
+newest AS (
+    SELECT parcel_id, biz_step, location_gln FROM records WHERE landed_at <= promise
+    QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY event_ts DESC, event_id DESC, feed_offset DESC) = 1
+),
+outcome AS (
+    SELECT parcel_id, min(landed_at) FILTER (closing) AS resolved_at,
+           coalesce(bool_or(biz_step = 'delivering' AND event_ts <= promise), false) AS false_alarm
+    FROM records GROUP BY parcel_id
+)
+SELECT d.parcel_id, d.promise, n.biz_step, n.location_gln, o.resolved_at, coalesce(o.false_alarm, false)
+FROM due d LEFT JOIN newest n USING (parcel_id) LEFT JOIN outcome o USING (parcel_id)
+WHERE o.resolved_at IS NULL OR o.resolved_at > d.promise
+"""
+
+
 REFERENCE_SQL = {
     "rebuild_from_archive": REBUILD_FROM_ARCHIVE_SQL,
     "hub_hourly_load": HUB_HOURLY_LOAD_SQL,
@@ -780,4 +806,5 @@ REFERENCE_SQL = {
     "check_relationships": CHECK_RELATIONSHIPS_SQL,
     "dim_date": DIM_DATE_SQL,
     "read_feed_after_cursor": READ_FEED_AFTER_CURSOR_SQL,
+    "stream_promise_alerts": STREAM_PROMISE_ALERTS_SQL,
 }

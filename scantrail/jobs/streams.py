@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scantrail.config import BuildConfig
 from scantrail.operators import contract, facts
 from scantrail.plans import ingest
-from scantrail.plans.model import Sources
+from scantrail.plans.model import Model, Sources
 from scantrail.plans.store import TableStore, warehouse_root
-from scantrail.streaming.scan_stream import MART, MILESTONES, ScanStream, run_scan_stream
+from scantrail.streaming.promise_alerts import PromiseAlerts
+from scantrail.streaming.scan_stream import MART, MILESTONES, ScanStream, follow_feed, run_scan_stream
 
 DEFAULT = BuildConfig()
 
@@ -54,3 +55,11 @@ def stream_service_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _run(spark, sf_dir, "mart")
     return store.read(MART).select(*facts.MART_COLUMNS)
 
+
+def stream_promise_alerts(spark: SparkSession, sf_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Parcels whose promise passed without a delivery or return on record, alerted while
+    the feed streams in. Runs on one ``warehouse`` resume where the last one stopped."""
+    store = TableStore(spark, warehouse or warehouse_root(spark))
+    watch = PromiseAlerts(store, Model.from_sources(Sources(spark, sf_dir), DEFAULT).stg_parcels)
+    follow_feed(spark, sf_dir, watch.process, f"{store.root}/_checkpoints/promise_alerts")
+    return watch.alerts()

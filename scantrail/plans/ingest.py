@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from scantrail.config import BuildConfig
 from scantrail.functions.dedup import latest_per_key
 from scantrail.functions.parsing import utc_date
-from scantrail.operators import contract, master
+from scantrail.operators import contract, erasure, master
 from scantrail.plans.concurrent import run_all
 from scantrail.plans.store import CursorStore, TableStore
 from scantrail.sources.cursor import feed_after_cursor
@@ -44,6 +44,9 @@ RAW_LOCATIONS = "raw_locations"
 REF_STEPS = "ref_biz_step"
 RAW_TABLES = (RAW_SCANS, RAW_QUARANTINE, RAW_PARCELS, RAW_LOCATIONS)
 
+#: Hashes of the tracking numbers that were erased and must not be loaded again.
+ERASED = "_erased_parcels"
+
 LANDED_DATE = "landed_date"
 SCAN_ORDER = contract.SCAN_ORDER
 QUARANTINE_ORDER = ("feed_offset", "landed_at", "payload")
@@ -76,7 +79,11 @@ def merge_into(
     The batch is reduced to one winner per key and staged. Only partitions
     that receive a winner or hold a row it replaces are rewritten; a replaced
     row's old partition is rewritten without it. Returns how many keys are new.
+    Erased parcels stay out.
     """
+    where = erasure.PERSONAL.get(name)
+    if where and store.exists(ERASED):
+        batch = erasure.without_erased(batch, where, store.read(ERASED))
     if not store.exists(name):
         # First load: the winners are the table.
         store.write(name, latest_per_key(batch, keys, order_by), partition_by=[partition_col])

@@ -28,6 +28,7 @@ may already have changed.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -191,18 +192,25 @@ def _merge_buckets(store: TableStore, name: str, fresh: DataFrame, touched: Data
     store.replace_partitions(name, content, PARCEL_BUCKET, buckets)
 
 
-def run_scan_stream(spark: SparkSession, base_dir: str, stream: ScanStream, checkpoint: str) -> None:
-    """Run the stream until it has caught up with the landed feed.
+def follow_feed(
+    spark: SparkSession, base_dir: str, process: Callable[[DataFrame, int], None], checkpoint: str
+) -> None:
+    """Give each new micro-batch of the landed feed to ``process`` until it has caught up.
 
     ``trigger(availableNow=True)`` processes every file present at start in
     micro-batches and stops; the next run resumes from ``checkpoint``.
     """
-    stream.changes = f"_changes/{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
     query = (
         scan_feed_stream(spark, base_dir)
-        .writeStream.foreachBatch(stream.process)
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def run_scan_stream(spark: SparkSession, base_dir: str, stream: ScanStream, checkpoint: str) -> None:
+    """Apply the landed feed to the stream's warehouse until it has caught up."""
+    stream.changes = f"_changes/{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+    follow_feed(spark, base_dir, stream.process, checkpoint)
