@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
-from scantrail.functions.dedup import latest_per_key
+from scantrail.functions.dedup import latest_of_repeats, latest_per_key, repeated_keys
 from scantrail.functions.parsing import utc_date
 from scantrail.operators import contract, erasure, master
 from scantrail.plans.concurrent import run_all
@@ -52,6 +52,10 @@ SCAN_ORDER = contract.SCAN_ORDER
 QUARANTINE_ORDER = ("feed_offset", "landed_at", "payload")
 
 
+#: Up to this many keys are sent to every executor to find their rows; with more, rows are shuffled.
+BROADCAST_KEYS = 4_000_000
+
+
 @dataclass(frozen=True)
 class LoadResult:
     load_id: int
@@ -66,6 +70,15 @@ def _row_id(load_id: int, *key_cols: str) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(load_id)), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols]))
 
 
+def latest_copies(store: TableStore, rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """One winner per key. ``rows`` are read more than once, so derive them from a
+    stored or persisted frame."""
+    repeated = store.stage(repeated_keys(rows, keys))
+    if repeated.count() > BROADCAST_KEYS:
+        return latest_per_key(rows, keys, order_by)
+    return latest_of_repeats(rows, keys, order_by, repeated)
+
+
 def merge_into(
     store: TableStore,
     name: str,
@@ -86,21 +99,27 @@ def merge_into(
         batch = erasure.without_erased(batch, where, store.read(ERASED))
     if not store.exists(name):
         # First load: the winners are the table.
-        store.write(name, latest_per_key(batch, keys, order_by), partition_by=[partition_col])
+        store.write(name, latest_copies(store, batch, keys, order_by), partition_by=[partition_col])
         return store.read(name).count()
-    winners = store.stage(latest_per_key(batch, keys, order_by))
+    winners = store.stage(latest_copies(store, batch, keys, order_by))
     if winners.isEmpty():
         return 0
     target = store.read(name, merge_schema=True)
     batch_keys = winners.select(*keys)
-    replaced = target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi")
+    replaced = store.stage(target.select(*keys, partition_col).join(batch_keys, list(keys), "left_semi"))
     changes = replaced.select(partition_col, F.lit(-1).alias("added")).union(
         winners.select(partition_col, F.lit(1).alias("added"))
     )
     touched = {day: added for day, added in changes.groupBy(partition_col).agg(F.sum("added")).collect()}
-    kept = target.filter(F.col(partition_col).isin(*sorted(touched))).join(batch_keys, list(keys), "left_anti")
-    new_content = store.stage(kept.unionByName(winners, allowMissingColumns=True))
-    store.replace_partitions(name, new_content, partition_col, sorted(touched))
+    days = sorted(touched)
+    stored = target.filter(F.col(partition_col).isin(*days))
+    rows = {day: n for day, n in stored.groupBy(partition_col).count().collect()}
+    gone = replaced.select(*keys)
+    if replaced.count() <= BROADCAST_KEYS // 4:
+        gone = F.broadcast(gone)
+    content = stored.join(gone, list(keys), "left_anti").unionByName(winners, allowMissingColumns=True)
+    filled = [day for day in days if rows.get(day, 0) + touched[day] > 0]
+    store.replace_partitions(name, content, partition_col, days, filled=filled)
     return sum(touched.values())
 
 
@@ -182,7 +201,7 @@ def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) ->
     Within the batch the copy with the highest offset wins per event id; it
     then replaces the stored row whatever the stored row's offset.
     """
-    classified = contract.classify_feed(feed_rows, with_extras=True)
+    classified = contract.classify_feed(feed_rows, with_extras=True).persist(StorageLevel.MEMORY_AND_DISK)
     valid = contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")).withColumns(
         {
             "load_id": F.lit(load_id).cast("long"),
@@ -190,4 +209,7 @@ def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) ->
             LANDED_DATE: utc_date("landed_at"),
         }
     )
-    merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER))
+    try:
+        merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER))
+    finally:
+        classified.unpersist()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scantrail.config import BuildConfig
+from scantrail.functions.dedup import latest_of_repeats, repeated_keys
 from scantrail.functions import duration_hours, latest_per_key, parse_instant, surrogate_key, urn_tail, utc_date
 from scantrail.functions.parsing import first_epc, utc_hour
 from scantrail.operators.dimensions import dim_date, weight_band
@@ -92,3 +93,11 @@ def test_latest_per_key_is_order_independent(spark):
     assert got == [("j", 0, "e"), ("k", 3, "b")]
     shuffled = spark.createDataFrame(list(reversed(rows)), "k string, o long, v string").repartition(3)
     assert sorted(tuple(r) for r in latest_per_key(shuffled, ["k"], ["o"]).collect()) == got
+
+
+def test_only_rows_of_repeated_keys_are_grouped(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), (None, 1, "u"), (None, 2, "v")], "k string, o int, v string")
+    repeated = repeated_keys(df, ["k"]).checkpoint()
+    assert repeated.count() == 2
+    got = {tuple(r) for r in latest_of_repeats(df, ["k"], ["o"], repeated).collect()}
+    assert got == {("a", 3, "y"), ("b", 2, "z"), (None, 2, "v")}
