@@ -2,8 +2,8 @@
 
 Each job runs the stream to completion (``availableNow``) against a fresh
 warehouse under the shared checkpoint folder and returns the stored result.
-Master data (parcels, locations, steps) is loaded in batch first, as the
-stream's reference tables.
+The files that have landed by then are taken in one micro-batch. Master data
+(parcels, locations, steps) is loaded in batch first, as the stream's reference tables.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _run(spark: SparkSession, sf_dir: str, maintain: str) -> TableStore:
         locations=store.read(ingest.RAW_LOCATIONS),
         steps=store.read(ingest.REF_STEPS),
     )
-    run_scan_stream(spark, sf_dir, stream, f"{store.root}/_checkpoints/scan_stream")
+    run_scan_stream(spark, sf_dir, stream, f"{store.root}/_checkpoints/scan_stream", files_per_batch=None)
     store.cleanup()
     return store
 
@@ -61,5 +61,5 @@ def stream_promise_alerts(spark: SparkSession, sf_dir: str, warehouse: str | Non
     the feed streams in. Runs on one ``warehouse`` resume where the last one stopped."""
     store = TableStore(spark, warehouse or warehouse_root(spark))
     watch = PromiseAlerts(store, Model.from_sources(Sources(spark, sf_dir), DEFAULT).stg_parcels)
-    follow_feed(spark, sf_dir, watch.process, f"{store.root}/_checkpoints/promise_alerts")
+    follow_feed(spark, sf_dir, watch.process, f"{store.root}/_checkpoints/promise_alerts", files_per_batch=None)
     return watch.alerts()

@@ -1,9 +1,10 @@
 """The scan feed as a restartable stream.
 
-The landed feed folder is read with the file source, one landed file per
-micro-batch (``maxFilesPerTrigger=1``), in landing order; the stream's
-checkpoint records which files were processed, so a stopped query resumes
-where it left off. There is deliberately no event-time watermark: a scan
+The landed feed folder is read with the file source in landing order: one landed
+file per micro-batch, or, to catch up with a backlog, all files that are there in
+one. Each batch rewrites the stored days that it touches, so a backlog taken file by
+file would write the tables once per file. The stream's checkpoint records which files
+were processed, so a stopped query resumes where it left off. There is deliberately no event-time watermark: a scan
 that arrives 40 days after it happened still lands and still moves its
 parcel's milestones and its delivery day's scorecard row.
 
@@ -62,12 +63,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(place).isDirectory()
 
 
-def scan_feed_stream(spark: SparkSession, base_dir: str, name: str = "scan_feed") -> DataFrame:
+def scan_feed_stream(
+    spark: SparkSession, base_dir: str, name: str = "scan_feed", files_per_batch: int | None = 1
+) -> DataFrame:
     """Streaming read of a landed feed: the folder ``<base>/<name>/`` or
     ``<base>/<name>.parquet/`` (one file per landing), or a single file of the
-    latter name."""
+    latter name. Without ``files_per_batch``, a batch takes every new file."""
     path = source_path(base_dir, name)
-    reader = spark.readStream.schema(SCAN_FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(SCAN_FEED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet") and not is_folder(spark, path):
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
@@ -115,7 +120,7 @@ class ScanStream:
         )
         try:
             valid = self._tags(contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")), load_id, "event_id")
-            winners = self.store.stage(self._newer_than_stored(latest_per_key(valid, ["event_id"], STREAM_SCAN_ORDER)))
+            winners = self.store.stage(self._newer_than_stored(ingest.latest_copies(self.store, valid, ["event_id"], STREAM_SCAN_ORDER)))
             touched = self._touched(winners, int(batch_id)) if self.maintain else None
             ingest.merge_into(self.store, ingest.RAW_SCANS, winners, ["event_id"], list(ingest.SCAN_ORDER))
 
@@ -193,7 +198,11 @@ def _merge_buckets(store: TableStore, name: str, fresh: DataFrame, touched: Data
 
 
 def follow_feed(
-    spark: SparkSession, base_dir: str, process: Callable[[DataFrame, int], None], checkpoint: str
+    spark: SparkSession,
+    base_dir: str,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    files_per_batch: int | None = 1,
 ) -> None:
     """Give each new micro-batch of the landed feed to ``process`` until it has caught up.
 
@@ -201,7 +210,7 @@ def follow_feed(
     micro-batches and stops; the next run resumes from ``checkpoint``.
     """
     query = (
-        scan_feed_stream(spark, base_dir)
+        scan_feed_stream(spark, base_dir, files_per_batch=files_per_batch)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -210,7 +219,9 @@ def follow_feed(
     query.awaitTermination()
 
 
-def run_scan_stream(spark: SparkSession, base_dir: str, stream: ScanStream, checkpoint: str) -> None:
+def run_scan_stream(
+    spark: SparkSession, base_dir: str, stream: ScanStream, checkpoint: str, files_per_batch: int | None = 1
+) -> None:
     """Apply the landed feed to the stream's warehouse until it has caught up."""
     stream.changes = f"_changes/{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
-    follow_feed(spark, base_dir, stream.process, checkpoint)
+    follow_feed(spark, base_dir, stream.process, checkpoint, files_per_batch)

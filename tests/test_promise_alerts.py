@@ -46,3 +46,12 @@ def test_restart_reads_nothing_again(spark, sf_small):
     before = sorted(map(repr, stream_promise_alerts(spark, sf_small, warehouse).collect()))
     assert before == sorted(map(repr, stream_promise_alerts(spark, sf_small, warehouse).collect()))
     assert TableStore(spark, warehouse).read(RAISED).select("batch").distinct().count() == 1
+
+
+def test_backlog_of_files_with_mixed_landing_times_raises_no_alert_too_early(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = Sources(spark, sf_small)
+    src.scan_feed.repartition(3, "event_id").write.parquet(f"{base}/scan_feed")
+    for name in ("parcel_feed", "location_feed", "step_vocabulary"):
+        src.table(name).write.parquet(f"{base}/{name}")
+    assert_same(stream_promise_alerts(spark, base), duck(sf_small), SQL)
