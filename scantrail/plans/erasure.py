@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scantrail.functions.dedup import key_hash, split_by_key
 from scantrail.operators import erasure
 from scantrail.plans import ingest
 from scantrail.plans.publish import BUILDS, BUILDS_SCHEMA
@@ -46,20 +47,28 @@ def erase_from(store: TableStore, path: str, table: str) -> tuple[int, int, int]
     found = store.stage(erasure.found_numbers(rows, where, store.read(ingest.ERASED)))
     if found.isEmpty():
         return before, 0, 0
-    marked = erasure.marked(rows, where, found)
+    # Rows that mention none of the numbers needn't be shuffled to be joined with them.
+    hashes = store.stage(found.select(key_hash([where.key])).distinct())
+    if hashes.count() <= ingest.BROADCAST_KEYS:
+        naming, others = split_by_key(rows, [where.key], hashes)
+    else:
+        naming, others = rows, rows.limit(0)
+    marked = erasure.marked(naming, where, found)
     changed = marked.where("erase or cleared > 0")
     counts = [F.count_if("erase").alias("deleted"), F.sum("cleared").alias("cleared")]
     if partition is None:
         total = changed.agg(*counts).first()
         if total.deleted:
-            store.write(path, store.stage(marked.where("not erase").select(*rows.columns)))
+            store.write(path, store.stage(marked.where("not erase").select(*rows.columns).unionByName(others)))
         return before, total.deleted, total.cleared or 0
     touched = changed.groupBy(partition).agg(*counts).collect()
     days = sorted(r[partition] for r in touched)
     if days:
-        left = marked.where(F.col(partition).isin(*days) & ~F.col("erase")).select(*rows.columns)
+        left = marked.where(~F.col("erase")).select(*rows.columns).unionByName(others).where(F.col(partition).isin(*days))
         cluster = FACT_CLUSTER if table == "fct_parcel_scan" else None
-        store.replace_partitions(path, store.stage(left), partition, days, sort_within=cluster)
+        rows_of = {r[0]: r[1] for r in rows.where(F.col(partition).isin(*days)).groupBy(partition).count().collect()}
+        filled = [r[partition] for r in touched if rows_of[r[partition]] > r.deleted]
+        store.replace_partitions(path, left, partition, days, sort_within=cluster, filled=filled, rearrange=False)
     return before, sum(r.deleted for r in touched), sum(r.cleared for r in touched)
 
 
