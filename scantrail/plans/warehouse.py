@@ -126,9 +126,11 @@ def build_models(
     if days is None:
         refuse_losing_history(store, m.raw_scans)
 
-    def scans(name: str, rows: DataFrame, sort_within: Sequence[str] = ()) -> DataFrame:
+    def scans(name: str, rows: DataFrame, sort_within: Sequence[str] = (), rearrange: bool = True) -> DataFrame:
         if days is None:
-            return write_model(store, name, rows, cfg, partition_by=[FACT_PARTITION], sort_within=sort_within)
+            return write_model(
+                store, name, rows, cfg, partition_by=[FACT_PARTITION], sort_within=sort_within, rearrange=rearrange
+            )
         replaced = audit_columns(rows.filter(F.col(FACT_PARTITION).isin(*days)), MODELS[name][0], name, cfg)
         store.replace_partitions(name, replaced, FACT_PARTITION, days, sort_within=sort_within)
         return store.read(name)
@@ -148,7 +150,8 @@ def build_models(
         "dim_biz_step": lambda: write_model(store, "dim_biz_step", m.dim_biz_step.coalesce(1), cfg),
         "dim_merchant": lambda: write(store, "dim_merchant", m.dim_merchant, cfg),
         "dim_parcel": lambda: write(store, "dim_parcel", m.dim_parcel, cfg),
-        "fct_parcel_scan": lambda: scans("fct_parcel_scan", fact, FACT_CLUSTER),
+        # Staged scans already lie by event day.
+        "fct_parcel_scan": lambda: scans("fct_parcel_scan", fact, FACT_CLUSTER, rearrange=False),
     }
     out.update(run_all(model_layer))
     milestones = facts.parcel_milestones(
