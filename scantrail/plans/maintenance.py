@@ -183,15 +183,18 @@ def sync_stored_fact(store: TableStore, current_schema: T.StructType, name: str
     """Bring the stored fact to ``current_schema`` when its column set differs.
 
     New columns are typed nulls in the days written before them; removed
-    columns are dropped. Parquet cannot drop a column in place, so the table
-    is restaged and rewritten once; returns whether a rewrite happened.
+    columns are dropped. Parquet cannot drop a column in place, so every day
+    is rewritten once, without a shuffle; returns whether a rewrite happened.
     """
     stored = store.read(name, merge_schema=True)
     # Compared as sets: a partitioned read lists the partition column last.
     if {(f.name, f.dataType) for f in stored.schema.fields} == {(f.name, f.dataType) for f in current_schema.fields}:
         return False
-    synced = store.stage(sync_fact_schema(stored, current_schema))
-    write_partitioned_fact(store, synced, name=name)
+    days = [row[0] for row in stored.select(FACT_PARTITION).distinct().collect()]
+    synced = sync_fact_schema(stored, current_schema)
+    store.replace_partitions(
+        name, synced, FACT_PARTITION, days, sort_within=FACT_CLUSTER, filled=days, rearrange=False
+    )
     return True
 
 
