@@ -22,7 +22,7 @@ id. A rerun on an unchanged feed reads nothing new and changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,6 +33,7 @@ from scantrail.config import BuildConfig
 from scantrail.functions.dedup import latest_of_repeats, latest_per_key, repeated_keys
 from scantrail.functions.parsing import utc_date
 from scantrail.operators import contract, erasure, master
+from scantrail.operators.flatten import UNMAPPED_SOURCES, extras_column, extras_kinds_column
 from scantrail.plans.concurrent import run_all
 from scantrail.plans.store import CursorStore, TableStore
 from scantrail.sources.cursor import feed_after_cursor
@@ -70,6 +71,28 @@ def _row_id(load_id: int, *key_cols: str) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(load_id)), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols]))
 
 
+def scan_row(load_id: int) -> Callable[[DataFrame], DataFrame]:
+    """Completes valid scans to rows of the raw table: unmapped keys, load and row id.
+
+    All of it follows from the row itself and is far larger than what it follows
+    from, so it is added last, once rows no longer move between tasks.
+    """
+    return lambda scans: scans.select(
+        *contract.RAW_SCAN_COLUMNS,
+        extras_column().alias("extras"),
+        extras_kinds_column().alias("extras_kinds"),
+        F.lit(load_id).cast("long").alias("load_id"),
+        _row_id(load_id, "event_id").alias("row_id"),
+        LANDED_DATE,
+    )
+
+
+def classified_records(feed: DataFrame, with_payload: bool = True) -> DataFrame:
+    """Every record judged, with what its raw or quarantine row is made from."""
+    judged = contract.classify_feed(feed, with_payload=with_payload, keep=UNMAPPED_SOURCES)
+    return judged.drop("event_time", "record_time")
+
+
 def latest_copies(store: TableStore, rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """One winner per key. ``rows`` are read more than once, so derive them from a
     stored or persisted frame."""
@@ -86,22 +109,27 @@ def merge_into(
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     partition_col: str = LANDED_DATE,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+    single: bool = False,
 ) -> int:
     """Upsert ``batch`` into a stored table partitioned by landing day.
 
     The batch is reduced to one winner per key and staged. Only partitions
     that receive a winner or hold a row it replaces are rewritten; a replaced
     row's old partition is rewritten without it. Returns how many keys are new.
-    Erased parcels stay out.
+    Erased parcels stay out. ``complete`` adds the columns that follow from others of the
+    row. A ``single`` batch has one row per key already.
     """
     where = erasure.PERSONAL.get(name)
     if where and store.exists(ERASED):
-        batch = erasure.without_erased(batch, where, store.read(ERASED))
+        batch = erasure.without_erased(complete(batch) if complete else batch, where, store.read(ERASED))
+        complete = None
+    latest = batch if single else latest_copies(store, batch, keys, order_by)
     if not store.exists(name):
         # First load: the winners are the table.
-        store.write(name, latest_copies(store, batch, keys, order_by), partition_by=[partition_col])
+        store.write(name, latest, partition_by=[partition_col], complete=complete)
         return store.read(name).count()
-    winners = store.stage(latest_copies(store, batch, keys, order_by))
+    winners = store.stage(latest)
     if winners.isEmpty():
         return 0
     target = store.read(name, merge_schema=True)
@@ -117,7 +145,8 @@ def merge_into(
     gone = replaced.select(*keys)
     if replaced.count() <= BROADCAST_KEYS // 4:
         gone = F.broadcast(gone)
-    content = stored.join(gone, list(keys), "left_anti").unionByName(winners, allowMissingColumns=True)
+    added = complete(winners) if complete else winners
+    content = stored.join(gone, list(keys), "left_anti").unionByName(added, allowMissingColumns=True)
     filled = [day for day in days if rows.get(day, 0) + touched[day] > 0]
     store.replace_partitions(name, content, partition_col, days, filled=filled)
     return sum(touched.values())
@@ -130,21 +159,13 @@ def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> Lo
     load_id = last_load + 1
 
     read = feed_after_cursor(feed, since)
-    classified = contract.classify_feed(read, with_payload=True, with_extras=True).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    classified = classified_records(read).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = classified.agg(F.count(F.lit(1)).alias("n"), F.max("feed_offset").alias("mx")).first()
         rows_read = int(stats.n)
         next_offset = int(stats.mx) if stats.mx is not None and stats.mx > since else since
 
-        valid = contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")).withColumns(
-            {
-                "load_id": F.lit(load_id).cast("long"),
-                "row_id": _row_id(load_id, "event_id"),
-                LANDED_DATE: utc_date("landed_at"),
-            }
-        )
+        valid = contract.valid_scans(classified, extra_cols=UNMAPPED_SOURCES).withColumn(LANDED_DATE, utc_date("landed_at"))
 
         rejected = contract.quarantine_candidates(classified).withColumns(
             {
@@ -162,7 +183,9 @@ def ingest_scan_load(store: TableStore, feed: DataFrame, cfg: BuildConfig) -> Lo
         # The two tables are independent: merge them at the same time.
         added = run_all(
             {
-                RAW_SCANS: lambda: merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER)),
+                RAW_SCANS: lambda: merge_into(
+                    store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER), complete=scan_row(load_id)
+                ),
                 RAW_QUARANTINE: lambda: merge_into(
                     store, RAW_QUARANTINE, rejected, ["quarantine_key"], list(QUARANTINE_ORDER)
                 ),
@@ -201,15 +224,9 @@ def merge_valid_batch(store: TableStore, feed_rows: DataFrame, load_id: int) ->
     Within the batch the copy with the highest offset wins per event id; it
     then replaces the stored row whatever the stored row's offset.
     """
-    classified = contract.classify_feed(feed_rows, with_extras=True).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")).withColumns(
-        {
-            "load_id": F.lit(load_id).cast("long"),
-            "row_id": _row_id(load_id, "event_id"),
-            LANDED_DATE: utc_date("landed_at"),
-        }
-    )
+    classified = classified_records(feed_rows, with_payload=False).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = contract.valid_scans(classified, extra_cols=UNMAPPED_SOURCES).withColumn(LANDED_DATE, utc_date("landed_at"))
     try:
-        merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER))
+        merge_into(store, RAW_SCANS, valid, ["event_id"], list(SCAN_ORDER), complete=scan_row(load_id))
     finally:
         classified.unpersist()

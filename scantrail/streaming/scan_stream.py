@@ -40,7 +40,9 @@ from scantrail.config import BuildConfig
 from scantrail.functions.parsing import utc_date, utc_hour
 from scantrail.functions.dedup import latest_per_key
 from scantrail.operators import contract, facts
+from scantrail.operators.flatten import UNMAPPED_SOURCES
 from scantrail.plans import ingest
+from scantrail.plans.concurrent import run_all
 from scantrail.plans.model import Model
 from scantrail.plans.store import TableStore
 from scantrail.sources.tables import SCAN_FEED_SCHEMA, source_path
@@ -103,30 +105,38 @@ class ScanStream:
     changes: str = "_changes"
     batches: list[int] = field(default_factory=list)
 
-    def _tags(self, df: DataFrame, load_id: int, key: str) -> DataFrame:
-        return df.withColumns(
-            {
-                "load_id": F.lit(load_id).cast("long"),
-                "row_id": ingest._row_id(load_id, key),
-                ingest.LANDED_DATE: utc_date("landed_at"),
-                "landing_hour": utc_hour("landed_at"),
-            }
-        )
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_id = int(batch_id) + 1
-        classified = contract.classify_feed(batch, with_payload=True, with_extras=True).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        classified = ingest.classified_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        landing = {ingest.LANDED_DATE: utc_date("landed_at"), "landing_hour": utc_hour("landed_at")}
         try:
-            valid = self._tags(contract.valid_scans(classified, extra_cols=("extras", "extras_kinds")), load_id, "event_id")
-            winners = self.store.stage(self._newer_than_stored(ingest.latest_copies(self.store, valid, ["event_id"], STREAM_SCAN_ORDER)))
+            valid = contract.valid_scans(classified, extra_cols=UNMAPPED_SOURCES).withColumns(landing)
+            winners = self._newer_than_stored(ingest.latest_copies(self.store, valid, ["event_id"], STREAM_SCAN_ORDER))
+            if self.maintain or self.store.exists(ingest.RAW_SCANS):
+                winners = self.store.stage(winners)
             touched = self._touched(winners, int(batch_id)) if self.maintain else None
-            ingest.merge_into(self.store, ingest.RAW_SCANS, winners, ["event_id"], list(ingest.SCAN_ORDER))
 
-            rejected = self._tags(contract.quarantine_candidates(classified), load_id, "quarantine_key")
+            rejected = contract.quarantine_candidates(classified).withColumns(
+                {
+                    "load_id": F.lit(load_id).cast("long"),
+                    "row_id": ingest._row_id(load_id, "quarantine_key"),
+                    **landing,
+                }
+            )
             q_winners = latest_per_key(rejected, ["quarantine_key"], STREAM_QUARANTINE_ORDER).drop("landing_hour")
-            ingest.merge_into(self.store, ingest.RAW_QUARANTINE, q_winners, ["quarantine_key"], list(ingest.QUARANTINE_ORDER))
+            # The two tables are independent: merge them at the same time.
+            run_all(
+                {
+                    ingest.RAW_SCANS: lambda: ingest.merge_into(
+                        self.store, ingest.RAW_SCANS, winners, ["event_id"], list(ingest.SCAN_ORDER),
+                        complete=ingest.scan_row(load_id), single=True,
+                    ),
+                    ingest.RAW_QUARANTINE: lambda: ingest.merge_into(
+                        self.store, ingest.RAW_QUARANTINE, q_winners, ["quarantine_key"], list(ingest.QUARANTINE_ORDER),
+                        single=True,
+                    ),
+                }
+            )
             if touched is not None:
                 self._maintain(*touched)
         finally:
@@ -163,7 +173,9 @@ class ScanStream:
         return self.store.read(parcels), self.store.read(days)
 
     def _maintain(self, touched: DataFrame, days_before: DataFrame) -> None:
-        raw = self.store.read(ingest.RAW_SCANS, merge_schema=True).join(touched, "parcel_id", "left_semi")
+        raw = self.store.read(ingest.RAW_SCANS, merge_schema=True)
+        if self.store.exists(MILESTONES):
+            raw = raw.join(touched, "parcel_id", "left_semi")
         m = Model(self.store.spark, self.cfg, raw_scans=raw, raw_parcels=self.parcels,
                   raw_locations=self.locations, steps=self.steps)
         buckets = sorted(r[0] for r in touched.select(_bucket().alias("b")).distinct().collect())

@@ -17,7 +17,7 @@ from scantrail.operators.evolve import evolved_raw_scans
 from scantrail.operators.merge import merge_upsert
 from scantrail.plans import ingest
 from scantrail.plans.model import Model, Sources
-from scantrail.plans.store import TableStore, warehouse_root
+from scantrail.plans.store import TableStore, layout, warehouse_root
 from scantrail.sources.cursor import read_feed_after_cursor
 from tests.test_contract import feed
 
@@ -169,3 +169,17 @@ def test_seed_csv_reads_with_declared_types(spark, sf_small):
     seed = read_seed_csv(spark, path)
     assert dict(seed.dtypes)["is_terminal"] == "boolean" and dict(seed.dtypes)["step_sequence"] == "int"
     assert sorted(tuple(r) for r in seed.collect()) == sorted(tuple(r) for r in steps.collect())
+
+
+def test_columns_that_follow_from_others_are_not_shuffled(spark):
+    rows = spark.range(3).withColumn("day", F.lit("a"))
+    laid = layout(rows, ["day"], None, complete=lambda df: df.withColumn("digest", F.md5(F.col("id").cast("string"))))
+    plan = laid._jdf.queryExecution().optimizedPlan().toString()
+    assert "digest" in plan[: plan.index("RebalancePartitions")]
+    assert "digest" not in plan[plan.index("RebalancePartitions") :]
+
+
+def test_stored_tables_are_compressed_with_zstd(spark):
+    store = TableStore(spark, warehouse_root(spark))
+    store.write("t", spark.range(3))
+    assert all(".zstd." in name for name in store.read("t").inputFiles())
