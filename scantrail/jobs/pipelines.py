@@ -209,7 +209,7 @@ def rekey_warehouse(spark: SparkSession, sf_dir: str, warehouse: str | None = No
     ingest.load_master_tables(store, src.parcel_feed, src.location_feed, src.step_vocabulary)
     raw = store.read(ingest.RAW_SCANS)
     if not store.exists(maintenance.FACT):
-        maintenance.write_partitioned_fact(store, maintenance.fact_rows(raw, DEFAULT))
+        maintenance.write_fact_of(store, raw, DEFAULT, audited=False)
     if not quality.check_raw_covers_history(raw, store.read(maintenance.FACT), cfg.history_floor).isEmpty():
         raise builds.HistoryLost("raw scans do not cover the history floor; a full rekey would drop history")
     builds.build_models(store, cfg)

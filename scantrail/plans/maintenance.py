@@ -16,7 +16,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,29 +45,54 @@ def lookback_window(as_of: dt.date | dt.datetime, lookback_days: int) -> tuple[d
     return day - dt.timedelta(days=lookback_days), day + dt.timedelta(days=1)
 
 
-def fact_rows(raw_scans: DataFrame, cfg: BuildConfig, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Scan fact rows built from raw scans, optionally for event days in [start, end)."""
-    if start is not None and end is not None:
-        raw_scans = within_days(raw_scans, [start, end - dt.timedelta(days=1)])
-    fact = facts.fct_parcel_scan(staging.stage_scan_events(raw_scans), cfg.key_salt, cfg.history_floor)
-    if start is not None:
-        fact = fact.filter(F.col(FACT_PARTITION) >= F.lit(start))
-    if end is not None:
-        fact = fact.filter(F.col(FACT_PARTITION) < F.lit(end))
-    return fact
+def fact_rows(raw_scans: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """Scan fact rows built from raw scans."""
+    return facts.fct_parcel_scan(staging.stage_scan_events(raw_scans), cfg.key_salt, cfg.history_floor)
 
 
-def write_partitioned_fact(store: TableStore, fact: DataFrame, days: Sequence[dt.date] | None = None, name: str = FACT) -> None:
+def fact_scans(raw_scans: DataFrame, cfg: BuildConfig, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Staged scans that the fact holds; with ``days``, those from the first to the last of them."""
+    scans = staging.stage_scan_events(within_days(raw_scans, days))
+    return scans.filter(F.col(FACT_PARTITION) >= F.lit(cfg.history_floor))
+
+
+def keyed_scans(cfg: BuildConfig, audited: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """Makes fact rows of ``fact_scans``.
+
+    A fact row's five keys are hashes of its scan's own columns and most of its size, so
+    scans are shuffled to their day first and get their keys there.
+    """
+
+    def keyed(scans: DataFrame) -> DataFrame:
+        fact = facts.fct_parcel_scan(scans, cfg.key_salt, cfg.history_floor)
+        return audit_columns(fact, "core", FACT, cfg) if audited else fact
+
+    return keyed
+
+
+def write_fact_of(
+    store: TableStore, raw_scans: DataFrame, cfg: BuildConfig, days: Sequence[dt.date] | None = None,
+    name: str = FACT, audited: bool = True,
+) -> None:
+    """Build the scan fact, or only its event ``days``, from raw scans and store it."""
+    write_partitioned_fact(store, fact_scans(raw_scans, cfg, days), days, name, keyed_scans(cfg, audited))
+
+
+def write_partitioned_fact(
+    store: TableStore, fact: DataFrame, days: Sequence[dt.date] | None = None, name: str = FACT,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Store the fact partitioned by event day, rows ordered by
     (parcel_id, biz_step__fk) within each day's files.
 
     With ``days``, exactly those days are replaced (a listed day with no
     rows is emptied) and all others stay; without, the table is replaced.
+    ``complete`` makes fact rows of what ``fact`` holds.
     """
     if days is None:
-        store.write(name, fact, partition_by=[FACT_PARTITION], sort_within=FACT_CLUSTER)
+        store.write(name, fact, partition_by=[FACT_PARTITION], sort_within=FACT_CLUSTER, complete=complete)
     else:
-        store.replace_partitions(name, fact, FACT_PARTITION, days, sort_within=FACT_CLUSTER)
+        store.replace_partitions(name, fact, FACT_PARTITION, days, sort_within=FACT_CLUSTER, complete=complete)
 
 
 def refresh_event_days(
@@ -82,8 +107,7 @@ def refresh_event_days(
     days = day_range(start, end)
     if not days:
         return []
-    rows = audit_columns(fact_rows(raw_scans, cfg, start, end), "core", FACT, cfg)
-    write_partitioned_fact(store, rows, days, name)
+    write_fact_of(store, raw_scans, cfg, days, name)
     return days
 
 
@@ -211,8 +235,7 @@ def repair_late_scans(store: TableStore, raw_scans: DataFrame, model: Model, cfg
     missing = check_fact_covers_landed(raw_scans, store.read(FACT), cfg.history_floor)
     days = sorted(r[0] for r in missing.select("event_date").distinct().collect())
     if days:
-        rows = fact_rows(raw_scans, cfg).filter(F.col(FACT_PARTITION).isin(*days))
-        write_partitioned_fact(store, audit_columns(rows, "core", FACT, cfg), days)
+        write_fact_of(store, raw_scans, cfg, days)
         rebuild_descendants(store, model, cfg)
     if check_fact_covers_landed(raw_scans, store.read(FACT), cfg.history_floor).limit(1).count():
         raise RuntimeError("the scan fact still lacks landed scans after the backfill")

@@ -29,7 +29,7 @@ from scantrail.plans import maintenance
 from scantrail.plans.concurrent import run_all
 from scantrail.plans.model import Model
 from scantrail.plans.store import TableStore
-from scantrail.plans.warehouse import MODELS, within_days
+from scantrail.plans.warehouse import MODELS
 
 FACT = maintenance.FACT
 DAY = maintenance.FACT_PARTITION
@@ -104,12 +104,16 @@ class Versions:
             store.write(path, audit_columns(rows, MODELS[name][0], name, cfg), **layout)
             return store.read(path)
 
-        raw = model.raw_scans if days is None else within_days(model.raw_scans, days)
-        fact = maintenance.fact_rows(raw, cfg)
-        if days is not None:
-            fact = fact.where(F.col(DAY).isin(*days))
+        def write_fact() -> DataFrame:
+            path = f"versions/{FACT}/build={build}"
+            landed = maintenance.fact_scans(model.raw_scans, cfg, days)
+            if days is not None:
+                landed = landed.where(F.col(DAY).isin(*days))
+            maintenance.write_partitioned_fact(store, landed, name=path, complete=maintenance.keyed_scans(cfg))
+            return store.read(path)
+
         tasks = {name: (lambda name=name: write(name, getattr(model, name))) for name in DIMENSIONS}
-        tasks[FACT] = lambda: write(FACT, fact, partition_by=[DAY], sort_within=maintenance.FACT_CLUSTER)
+        tasks[FACT] = write_fact
         out = run_all(tasks)
 
         kept = {} if days is None or before is None else {d: b for d, b in self._days(before).items() if d not in set(days)}

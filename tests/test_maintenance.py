@@ -12,7 +12,7 @@ from scantrail.functions.audit import AUDIT_COLUMNS
 from scantrail.operators import facts, governance
 from scantrail.plans import ingest, maintenance, warehouse
 from scantrail.plans.model import Model, Sources
-from scantrail.plans.store import TableStore, warehouse_root
+from scantrail.plans.store import TableStore, layout, warehouse_root
 from tests.test_contract import feed
 
 UTC = dt.timezone.utc
@@ -130,3 +130,11 @@ def test_table_without_rows_keeps_its_columns(spark):
     for name in ("clean", "expired"):
         table = store.read(name)
         assert set(table.columns) == {"id", "day"} and table.count() == 0
+
+
+def test_fact_keys_are_made_after_the_shuffle(spark, sf_small):
+    scans = maintenance.fact_scans(Model.from_sources(Sources(spark, sf_small), CFG).raw_scans, CFG)
+    laid = layout(scans, ["event_date"], maintenance.FACT_CLUSTER, complete=maintenance.keyed_scans(CFG))
+    plan = laid._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan[: plan.index("RebalancePartitions")]
+    assert "md5" not in plan[plan.index("RebalancePartitions") :]
