@@ -179,7 +179,29 @@ def test_columns_that_follow_from_others_are_not_shuffled(spark):
     assert "digest" not in plan[plan.index("RebalancePartitions") :]
 
 
+def test_columns_that_follow_from_others_are_not_sorted(spark):
+    rows = spark.range(3).withColumn("day", F.col("id") % 2)
+    laid = layout(rows, ["day"], None, complete=lambda df: df.withColumn("digest", F.md5(F.col("id").cast("string"))))
+    plan = laid._jdf.queryExecution().optimizedPlan().toString()
+    assert "digest" in plan[: plan.index("Sort")] and "digest" not in plan[plan.index("Sort") :]
+
+
 def test_stored_tables_are_compressed_with_zstd(spark):
     store = TableStore(spark, warehouse_root(spark))
     store.write("t", spark.range(3))
     assert all(".zstd." in name for name in store.read("t").inputFiles())
+
+
+def test_latest_scans_shuffle_only_repeated_events(spark):
+    """The same rows as of the raw scan operator, whose plan groups every scan."""
+    rows = feed(
+        spark,
+        {"feed_offset": 1, "event_id": "a"},
+        {"feed_offset": 3, "event_id": "a", "epc_list": ["urn:epc:id:gsin:QVOTHER"]},
+        {"feed_offset": 2, "event_id": "b"},
+        {"feed_offset": 4, "event_id": None},
+    )
+    found = ingest.latest_scans(new_store(spark), rows)
+    assert sorted(found.collect()) == sorted(contract.raw_scans(contract.classify_feed(rows)).collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("LeftAnti")]
