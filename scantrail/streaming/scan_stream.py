@@ -112,7 +112,7 @@ class ScanStream:
         try:
             valid = contract.valid_scans(classified, extra_cols=UNMAPPED_SOURCES).withColumns(landing)
             winners = self._newer_than_stored(ingest.latest_copies(self.store, valid, ["event_id"], STREAM_SCAN_ORDER))
-            if self.maintain or self.store.exists(ingest.RAW_SCANS):
+            if self.store.exists(ingest.RAW_SCANS):
                 winners = self.store.stage(winners)
             touched = self._touched(winners, int(batch_id)) if self.maintain else None
 
@@ -178,18 +178,12 @@ class ScanStream:
             raw = raw.join(touched, "parcel_id", "left_semi")
         m = Model(self.store.spark, self.cfg, raw_scans=raw, raw_parcels=self.parcels,
                   raw_locations=self.locations, steps=self.steps)
-        buckets = sorted(r[0] for r in touched.select(_bucket().alias("b")).distinct().collect())
-        fresh = self.store.stage(m.milestones.withColumn(PARCEL_BUCKET, _bucket()))
-        _merge_buckets(self.store, MILESTONES, fresh, touched, buckets)
+        fresh = _merge_buckets(self.store, MILESTONES, m.milestones, touched)
         if self.maintain != "mart":
             return
         old_days = {r[0] for r in days_before.collect()}
-        journeys = self.store.stage(
-            facts.fct_parcel_journey(m.dim_parcel, fresh.drop(PARCEL_BUCKET), self.cfg.key_salt).withColumn(
-                PARCEL_BUCKET, _bucket()
-            )
-        )
-        _merge_buckets(self.store, JOURNEY, journeys, touched, buckets)
+        journeys = facts.fct_parcel_journey(m.dim_parcel, fresh.drop(PARCEL_BUCKET), self.cfg.key_salt)
+        journeys = _merge_buckets(self.store, JOURNEY, journeys, touched)
         new_days = {r[0] for r in journeys.select("delivered_date").distinct().collect()}
         days = sorted(d for d in old_days | new_days if d is not None)
         if not days:
@@ -199,14 +193,19 @@ class ScanStream:
         self.store.replace_partitions(MART, self.store.stage(mart), "delivered_date", days)
 
 
-def _merge_buckets(store: TableStore, name: str, fresh: DataFrame, touched: DataFrame, buckets: list[int]) -> None:
-    """Replace the touched parcels' rows; only their hash buckets are rewritten."""
+def _merge_buckets(store: TableStore, name: str, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+    """Replace the touched parcels' rows; only their hash buckets are rewritten. Returns the
+    fresh rows as they were written."""
+    fresh = fresh.withColumn(PARCEL_BUCKET, _bucket())
     if not store.exists(name):
         store.write(name, fresh, partition_by=[PARCEL_BUCKET])
-        return
+        return store.read(name)
+    fresh = store.stage(fresh)
+    buckets = sorted(r[0] for r in touched.select(_bucket().alias("b")).distinct().collect())
     kept = store.read(name).filter(F.col(PARCEL_BUCKET).isin(*buckets)).join(touched, "parcel_id", "left_anti")
     content = store.stage(kept.unionByName(fresh))
     store.replace_partitions(name, content, PARCEL_BUCKET, buckets)
+    return fresh
 
 
 def follow_feed(

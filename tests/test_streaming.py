@@ -124,8 +124,10 @@ def test_files_of_one_hour_may_arrive_in_any_order(spark, sf_small):
         assert [r.feed_offset for r in store.read(ingest.RAW_SCANS).collect()] == [max(offset, 9)]
 
 
-def test_first_batch_is_written_once(spark, sf_small):
-    store, stream = _stream_store(spark, sf_small, "")
+@pytest.mark.parametrize("maintain", ["", "mart"])
+def test_first_batch_is_written_once(spark, sf_small, maintain):
+    store, stream = _stream_store(spark, sf_small, maintain)
     store.cleanup()
     stream.process(Sources(spark, sf_small).scan_feed, 0)
-    assert not [path for path in store._staged if "event_id" in spark.read.parquet(path).columns]
+    staged = {column for path in store._staged for column in spark.read.parquet(path).columns}
+    assert not staged & {"event_id", "last_scan_ts"}
