@@ -109,9 +109,17 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[at], np.searchsorted(bounds, at, side="right") - 1, at
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """48 bits of anchor hashes, by which texts find out what they may share. Where these
+    agree by chance, a suffix is sorted in vain. The lowest bit is always set and the
+    highest ones are mostly zero, so they are left out."""
+    return (hashes >> np.uint64(1)) & np.uint64((1 << 48) - 1)
+
+
 def anchor_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's anchor hashes, once each."""
+    """Each text's short anchor hashes, once each."""
     hashes, rows, _ = anchors(column)
+    hashes = short(hashes)
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[: len(hashes)]
@@ -306,7 +314,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
         own = np.repeat(np.arange(len(part)), pa.compute.list_value_length(lists).fill_null(0).to_numpy()).astype(np.uint64)
         salt = np.uint64(0xD6E8FEB86659FD93)
         wanted = mixed(lists.flatten().to_numpy().view(np.uint64) + own * salt)
-        kept = np.isin(mixed(hashes + rows.astype(np.uint64) * salt), wanted)
+        kept = np.isin(mixed(short(hashes) + rows.astype(np.uint64) * salt), wanted)
         rows, at = rows[kept], at[kept]
         if not len(at):
             return

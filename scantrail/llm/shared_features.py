@@ -13,25 +13,50 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from scantrail.llm.common import slices
 
 #: Stands for the texts of a step that know already that a feature is shared.
 INFORMED = -(1 << 63)
-PACKED = "bucket int, known boolean, features array<long>, docs array<long>"
+PACKED = "bucket int, known boolean, features binary, docs binary, counts binary"
 
 
 PACKED_ARROW = pa.schema(
     [
         ("bucket", pa.int32()),
         ("known", pa.bool_()),
-        ("features", pa.list_(pa.int64())),
-        ("docs", pa.list_(pa.int64())),
+        ("features", pa.binary()),
+        ("docs", pa.binary()),
+        ("counts", pa.binary()),
     ]
 )
 
 
+COMPRESSOR = zstandard.ZstdCompressor(level=1)
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed by place: all lowest bytes, then all second ones and so
+    on. Bytes that are zero in every number take no space so."""
+    return COMPRESSOR.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view(np.int64)[:, 0]
+
+
+def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of packed rows end to end, the document of each, and whether it is known."""
+    features, docs, counts = (
+        [unsqueezed(row.as_py()) for row in rows.column(name)] for name in ("features", "docs", "counts")
+    )
+    known = np.repeat(rows.column("known").to_numpy(), [len(some) for some in features])
+    return np.concatenate(features), np.repeat(np.concatenate(docs), np.concatenate(counts)), known
+
+
 def list_array(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Lists of longs that begin at ``starts``, one after the other."""
     offsets = np.append(starts, len(values)).astype(np.int32)
@@ -48,7 +73,7 @@ def by_document(packed: DataFrame) -> DataFrame:
     """``doc_id`` and all its ``features``, from rows that ``homeward`` packed."""
 
     def gathered(rows: pa.Table) -> pa.Table:
-        docs, features = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "features"))
+        features, docs, _ = unpacked(rows)
         order = np.argsort(docs, kind="stable")
         ids, starts = np.unique(docs[order], return_index=True)
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "features": list_array(features[order], starts)})
@@ -86,11 +111,8 @@ def shared_features(
                 yield from _packed((features % np.uint64(buckets)).astype(np.int64), False, features, ids, buckets)
 
     def matched(sent: pa.Table) -> pa.Table:
-        known = sent.column("known").to_numpy()
-        sizes = pa.compute.list_value_length(sent.column("features")).to_numpy()
-        features = sent.column("features").combine_chunks().flatten().to_numpy().view(np.uint64)
-        docs = sent.column("docs").combine_chunks().flatten().to_numpy()
-        known = np.repeat(known, sizes)
+        features, docs, known = unpacked(sent)
+        features = features.view(np.uint64)
         order = np.flatnonzero(~known)
         order = order[np.argsort(features[order], kind="stable")]
         own = features[order]
@@ -106,16 +128,22 @@ def shared_features(
 def _packed(
     bucket: np.ndarray, known: bool, features: np.ndarray, ids: np.ndarray, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each bucket; the documents stand in order, which compresses well."""
+    """One row for each bucket; each document stands in it once, with its number of features."""
     if len(bucket):
         order = np.lexsort((ids, bucket))
-        present, starts = np.unique(bucket[order], return_index=True)
+        bucket, features, ids = bucket[order], features[order], ids[order]
+        present, starts = np.unique(bucket, return_index=True)
+        new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (bucket[1:] != bucket[:-1])))
+        counts = np.diff(np.append(new, len(ids)))
+        cut = lambda values, at: pa.array([squeezed(part) for part in np.split(values, at[1:])], pa.binary())
+        firsts = np.searchsorted(new, starts)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(present, pa.int32()),
                 pa.array(np.full(len(present), known)),
-                list_array(features[order], starts),
-                list_array(ids[order], starts),
+                cut(features, starts),
+                cut(ids[new], firsts),
+                cut(counts, firsts),
             ],
-            names=["bucket", "known", "features", "docs"],
+            names=["bucket", "known", "features", "docs", "counts"],
         )
