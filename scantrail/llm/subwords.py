@@ -40,7 +40,8 @@ class SubwordEncoder:
     """Encodes texts as the library does when it adds no special tokens. Where a text
     itself spells one, that is its id.
 
-    Parts of up to ``longest`` characters are remembered until there are ``most``.
+    Parts of up to ``longest`` characters are remembered until there are ``most``; then only
+    those of the latest texts are.
     """
 
     def __init__(self, path: str, most: int = 400_000, longest: int = 40):
@@ -58,12 +59,14 @@ class SubwordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null is empty."""
         parts = [PARTS.findall(text) if text else [] for text in texts]
-        new = list(set().union(*parts).difference(self.known))
+        present = set().union(*parts)
+        new = list(present.difference(self.known))
         for start in range(0, len(new), 10_000):
             self._learn(new[start : start + 10_000])
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, some)), np.uint32) for some in parts]
         if len(self.known) > self.most:
-            self.known.clear()
+            # Those of the latest texts stay, as frequent parts are among them.
+            self.known = {part: self.known[part] for part in present}
         for part in new:
             if len(part) > self.longest:
                 self.known.pop(part, None)

@@ -81,6 +81,13 @@ def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_parts_of_the_latest_texts_stay_known():
+    coder = SubwordEncoder(tokenizer_file("byte_bpe_50k.json"), most=3)
+    coder.encode(["one two"])
+    coder.encode(["three two four"])
+    assert set(coder.known) == {"three", " two", " four"}
+
+
 def test_texts_cut_in_parts_have_the_ids_of_whole_texts():
     coder = SubwordEncoder(tokenizer_file("byte_bpe_50k.json"), most=500)
     plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
